@@ -77,3 +77,11 @@ def checkpoint_dir(spark: SparkSession) -> str:
         sc.setCheckpointDir(path)
         path = sc.getCheckpointDir()
     return path
+
+
+def ensure_checkpoint_dir(spark: SparkSession, fallback: str) -> str:
+    """Use the configured checkpoint folder, or ``fallback`` where none is set (tests, local runs)."""
+    sc = spark.sparkContext
+    if not sc.getCheckpointDir() and not spark.conf.get("spark.checkpoint.dir", None):
+        sc.setCheckpointDir(fallback)
+    return checkpoint_dir(spark)
