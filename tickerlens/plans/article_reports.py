@@ -10,6 +10,42 @@ from tickerlens.operators import entities as E
 from tickerlens.plans.context import Inputs
 
 
+_VALID_CAPTURES = "url IS NOT NULL AND host IS NOT NULL AND attempt >= 1 AND fetched_at IS NOT NULL"
+
+# Reference SQL (DuckDB, tables as views): valid fetch attempts, one per (url, attempt).
+CAPTURE_SCAN_SQL = f"""
+SELECT DISTINCT ON (url, attempt) url, host, attempt, fetched_at, status, html, error
+FROM captures WHERE {_VALID_CAPTURES}
+"""
+
+# Reference SQL: each URL's first successful attempt within five tries.
+FIRST_SUCCESSFUL_CAPTURE_SQL = f"""
+SELECT DISTINCT ON (url) url, attempt, fetched_at, status, html
+FROM captures WHERE {_VALID_CAPTURES} AND error IS NULL AND attempt <= 5
+ORDER BY url, attempt
+"""
+
+# Reference SQL: URLs by the attempt of their first success within five tries.
+CAPTURE_ATTEMPT_HISTOGRAM_SQL = f"""
+WITH a AS (SELECT DISTINCT ON (url, attempt) url, attempt, error FROM captures WHERE {_VALID_CAPTURES}),
+f AS (SELECT url, min(attempt) FILTER (WHERE error IS NULL AND attempt <= 5) AS first_success FROM a GROUP BY url)
+SELECT first_success, count(*)::BIGINT AS urls FROM f GROUP BY first_success
+"""
+
+# Reference SQL: fetch reliability per host.
+HOST_FETCH_RELIABILITY_SQL = f"""
+WITH a AS (SELECT DISTINCT ON (url, attempt) * FROM captures WHERE {_VALID_CAPTURES}),
+u AS (
+  SELECT host, url, count(*) AS attempts,
+         min(attempt) FILTER (WHERE error IS NULL AND attempt <= 5) AS fs,
+         count(*) FILTER (WHERE error IS NOT NULL) AS errors
+  FROM a GROUP BY host, url)
+SELECT host, count(*)::BIGINT AS urls, sum(attempts)::BIGINT AS attempts, count(fs)::BIGINT AS fetched,
+       (count(*) - count(fs))::BIGINT AS failed, avg(fs)::DOUBLE AS mean_attempt, sum(errors)::BIGINT AS errors
+FROM u GROUP BY host
+"""
+
+
 def capture_scan(spark: SparkSession, folder: str) -> DataFrame:
     """Valid landed fetch attempts, one per (url, attempt)."""
     return Inputs.of(spark, folder).attempts()

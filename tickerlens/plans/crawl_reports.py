@@ -14,6 +14,29 @@ from tickerlens.operators import listings as L
 from tickerlens.plans.context import Inputs
 
 
+# Reference SQL (DuckDB, tables as views): distinct providers with their URL slug.
+PROVIDER_CATALOG_SQL = """
+SELECT DISTINCT provider, provider_url,
+       regexp_extract(regexp_extract(provider_url, '^[^:/?#]+://[^/?#]*([^?#]*)', 1), '[^/]*$') AS slug
+FROM providers
+"""
+
+# Reference SQL: slug of each distinct provider URL.
+PROVIDER_SLUG_SQL = """
+SELECT DISTINCT provider_url,
+       regexp_extract(regexp_extract(provider_url, '^[^:/?#]+://[^/?#]*([^?#]*)', 1), '[^/]*$') AS slug
+FROM providers
+"""
+
+# Reference SQL: valid listing pages, one per (crawl_id, page_no).
+LISTING_SCAN_SQL = """
+SELECT DISTINCT ON (crawl_id, page_no) crawl_id, provider, page_no, url, fetched_at, load_timeout, html
+FROM listings
+WHERE crawl_id IS NOT NULL AND provider IS NOT NULL AND page_no >= 0 AND url IS NOT NULL
+  AND fetched_at IS NOT NULL AND load_timeout IS NOT NULL
+"""
+
+
 def provider_catalog(spark: SparkSession, folder: str) -> DataFrame:
     """Providers a run covers, once each, with the slug their link manifest is named by."""
     p = Inputs.of(spark, folder).table("providers")

@@ -12,6 +12,36 @@ from tickerlens.plans.context import Inputs
 from tickerlens.schemas import SECURITY_DESCRIPTIVE_COLUMNS
 
 
+_PRESENT = " AND ".join(
+    f"coalesce({c}, '') NOT IN ('', 'NA', 'N/A')" for c in SECURITY_DESCRIPTIVE_COLUMNS
+)
+_MATCH_NAME = r"replace(regexp_replace(security_name, '(?s)[ \t\n\v\f\r]*-.*', ''), 'Incorporated', 'Inc')"
+
+# Reference SQL (DuckDB, tables as views): complete securities rows.
+SECURITIES_COMPLETE_SQL = f"""
+SELECT symbol, {", ".join(SECURITY_DESCRIPTIVE_COLUMNS)}
+FROM securities WHERE symbol IS NOT NULL AND {_PRESENT}
+"""
+
+# Reference SQL: clean securities dictionary with match names.
+SECURITIES_LOAD_SQL = f"""
+SELECT symbol, security_name, {_MATCH_NAME} AS match_name
+FROM securities WHERE symbol IS NOT NULL AND {_PRESENT}
+"""
+
+# Reference SQL: match name of every named security.
+NORMALIZE_SECURITY_NAME_SQL = f"""
+SELECT symbol, security_name, {_MATCH_NAME} AS match_name
+FROM securities WHERE security_name IS NOT NULL
+"""
+
+# Reference SQL: matching key of every dictionary organisation.
+NORMALIZE_ORG_NAME_SQL = """
+SELECT DISTINCT entity AS organization, replace(entity, 'Incorporated', 'Inc') AS org_key
+FROM gazetteer WHERE entity_type = 'ORGANIZATION' AND entity IS NOT NULL
+"""
+
+
 def securities_load(spark: SparkSession, folder: str) -> DataFrame:
     """Clean securities dictionary with the normalised names matching compares against."""
     return Inputs.of(spark, folder).securities()
