@@ -98,16 +98,6 @@ def extract_bodies(pages: DataFrame, keep: list[str], selectors=BODY_SELECTORS,
     return arrow_map(pages, keep, ["html"], run, BODY_OUTPUT)
 
 
-def spread_pages(pages: DataFrame) -> DataFrame:
-    """Spread pages evenly across tasks before the Python parse.
-
-    Large landed files can arrive as few row groups; a round-robin repartition
-    keeps the parse from running in a handful of tasks.
-    """
-    n = int(pages.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return pages.repartition(n)
-
-
 def articles_with_content(bodies: DataFrame) -> DataFrame:
     """Pages whose body text is not NULL and not empty; white space counts as content."""
     return bodies.filter(F.col("content").isNotNull() & (F.length("content") > 0))

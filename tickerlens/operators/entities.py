@@ -77,10 +77,11 @@ def tag_pages(
     """Add ``found``: the page's leftmost-longest dictionary matches with their counts."""
     keep = keep or ["url"]
     entries = dictionary_entries(gazetteer)
-    n_entries = entries.count()
     sc = pages.sparkSession.sparkContext
-    if n_entries <= max_broadcast_entries:
-        bc = sc.broadcast([(r["entity"], r["entity_type"]) for r in entries.collect()])
+    # One bounded fetch both checks the size and, when it fits, brings the dictionary over.
+    head = entries.limit(max_broadcast_entries + 1).collect()
+    if len(head) <= max_broadcast_entries:
+        bc = sc.broadcast([(r["entity"], r["entity_type"]) for r in head])
         token = uuid.uuid4().hex
 
         def run(values):
@@ -88,7 +89,7 @@ def tag_pages(
             return {"found": [_found_rows(d.tag(text)) for text in values[text_col]]}
 
         return arrow_map(pages, keep, [text_col], run, FOUND)
-    return _tag_sharded(pages, entries, keep, text_col, n_entries, max_broadcast_entries)
+    return _tag_sharded(pages, entries, keep, text_col, entries.count(), max_broadcast_entries)
 
 
 OCCURRENCE = T.StructType(

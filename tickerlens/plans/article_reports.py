@@ -116,7 +116,7 @@ def _all_bodies(inp: Inputs) -> DataFrame:
     pages = inp.attempts().filter(F.col("error").isNull() & F.col("html").isNotNull())
     return inp._get(
         "all_bodies",
-        lambda: A.extract_bodies(A.spread_pages(pages), ["url", "attempt", "host"], inp.params.selectors, with_clean=True),
+        lambda: A.extract_bodies(pages, ["url", "attempt", "host"], inp.params.selectors, with_clean=True),
         persist=True,
     )
 

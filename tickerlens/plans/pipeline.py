@@ -116,9 +116,7 @@ def article_frame(
     found nothing) or 'news'.  Persisted: news, rejects and the symbol branch
     all read it.
     """
-    bodies = A.extract_bodies(
-        A.spread_pages(first), ["url", "attempt", "fetched_at"], params.selectors
-    ).drop("clean_content")
+    bodies = A.extract_bodies(first, ["url", "attempt", "fetched_at"], params.selectors).drop("clean_content")
     has_content = F.col("content").isNotNull() & (F.length("content") > 0)
     tagged = E.tag_pages(
         bodies.withColumn("text", F.when(has_content, F.col("content"))),
