@@ -89,7 +89,7 @@ class Inputs:
             )
             links = links.persist(StorageLevel.MEMORY_AND_DISK)
             urls = links.select(F.col("link").alias("url")).distinct()
-            first = P.first_captures_for(self.attempts(), urls, self.params.retry)
+            first = P.first_captures_for(S.valid_captures(self.table("captures")), urls, self.params.retry)
             articles = P.article_frame(first, self.table("gazetteer"), self.securities(), self.params).persist(
                 StorageLevel.MEMORY_AND_DISK
             )
@@ -111,7 +111,8 @@ class Inputs:
 
     def first_captures(self) -> DataFrame:
         return self._get(
-            "first_captures", lambda: A.first_successful_capture(self.attempts(), self.params.retry)
+            "first_captures",
+            lambda: A.first_successful_capture(S.valid_captures(self.table("captures")), self.params.retry),
         )
 
     def securities(self) -> DataFrame:

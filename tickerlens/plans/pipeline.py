@@ -26,7 +26,7 @@ from tickerlens.operators import articles as A
 from tickerlens.operators import entities as E
 from tickerlens.operators import listings as L
 from tickerlens.operators import matching as M
-from tickerlens.sources.tables import scan_captures, scan_listings
+from tickerlens.sources.tables import scan_listings, valid_captures
 
 DEFAULT_RETRY = 5
 DEFAULT_CAPACITY = 1000
@@ -98,7 +98,11 @@ def discover_links(providers: DataFrame, listings: DataFrame, params: Params = P
 
 
 def first_captures_for(attempts: DataFrame, urls: DataFrame | None, retry: int) -> DataFrame:
-    """First successful capture per URL, restricted to the URLs of interest."""
+    """First successful capture per URL, restricted to the URLs of interest.
+
+    ``attempts`` need not be deduplicated: a repeated attempt cannot change a
+    minimum, so the reduction to one row per URL is the only shuffle of pages.
+    """
     if urls is not None:
         attempts = attempts.join(urls, "url", "left_semi")
     return A.first_successful_capture(attempts, retry)
@@ -177,7 +181,7 @@ def run_pipeline(
     """Discover and enrich for every listed provider at once."""
     links, discovery_rej, pages = discover_links(providers, listings, params)
     links = links.persist(StorageLevel.MEMORY_AND_DISK)
-    attempts, _ = scan_captures(captures)
+    attempts = valid_captures(captures)
     urls = links.select(F.col("link").alias("url")).distinct()
     first = first_captures_for(attempts, urls, params.retry)
     secs = M.securities_load(securities)

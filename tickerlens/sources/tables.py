@@ -90,20 +90,31 @@ def scan_listings(listings: DataFrame):
     return pages, quarantine
 
 
-def scan_captures(captures: DataFrame):
-    """Validate landed fetch attempts.
-
-    Returns (attempts, quarantine).  attempts holds one row per valid
-    (url, attempt); repeated copies count once.
-    """
-    checks = [
+def _capture_checks():
+    return [
         (F.col("url").isNotNull(), "null_url"),
         (F.col("host").isNotNull(), "null_host"),
         (F.col("attempt").isNotNull(), "null_attempt"),
         (F.col("attempt") >= 1, "attempt_below_one"),
         (F.col("fetched_at").isNotNull(), "null_fetched_at"),
     ]
-    tagged = captures.withColumn("reason", _reason(checks))
+
+
+def valid_captures(captures: DataFrame) -> DataFrame:
+    """Valid fetch attempts, copies kept: for reductions where a copy cannot change the result."""
+    cond = F.lit(True)
+    for check, _ in _capture_checks():
+        cond = cond & F.coalesce(check, F.lit(False))
+    return captures.filter(cond)
+
+
+def scan_captures(captures: DataFrame):
+    """Validate landed fetch attempts.
+
+    Returns (attempts, quarantine).  attempts holds one row per valid
+    (url, attempt); repeated copies count once.
+    """
+    tagged = captures.withColumn("reason", _reason(_capture_checks()))
     attempts = tagged.filter(F.col("reason").isNull()).drop("reason").dropDuplicates(["url", "attempt"])
     quarantine = tagged.filter(F.col("reason").isNotNull())
     return attempts, quarantine

@@ -302,7 +302,7 @@ def enrich_news_stream(
             .select(*[f.name for f in schemas.LISTINGS.fields])
         )
         links, discovery_rej, _ = P.discover_links(providers, landed, params)
-        attempts, _ = S.scan_captures(captures)
+        attempts = S.valid_captures(captures)
         urls = links.select(F.col("link").alias("url")).distinct()
         first = P.first_captures_for(attempts, urls, params.retry)
         articles = P.article_frame(first, gazetteer, securities, params)
