@@ -33,7 +33,7 @@ from tickerlens.functions.names import name_score
 from tickerlens.schemas import SECURITY_DESCRIPTIVE_COLUMNS
 
 DEFAULT_THRESHOLD = 90
-SEARCH_LEVELS = (90, 75, 60, 45, 30, 15, 1)
+SEARCH_LEVELS = (90, 70, 50, 1)
 
 
 @F.pandas_udf(T.IntegerType())
@@ -118,18 +118,19 @@ def match_threshold(orgs: DataFrame, secs: DataFrame, threshold: int = DEFAULT_T
 def best_symbol(orgs: DataFrame, secs: DataFrame, levels=SEARCH_LEVELS) -> DataFrame:
     """Best-scoring security per organisation with no threshold (see module notes).
 
-    Each level's result and the organisations still open are checkpointed to
-    the session's checkpoint folder, so every level plans against a short,
-    materialised input instead of the whole history of earlier levels.
+    The organisations still open are checkpointed to the session's checkpoint
+    folder at every level, so each level plans against a short, materialised
+    input instead of the whole history of earlier levels; each level's best
+    pairs are computed once while that checkpoint is written and kept cached.
     """
     from tickerlens.session import checkpoint_dir
 
     checkpoint_dir(orgs.sparkSession)
     remaining = orgs.select("org_key").distinct().checkpoint()
-    secs = secs.select("symbol", "match_name").checkpoint()
+    secs = secs.select("symbol", "match_name").persist()
     found = []
     for t in sorted(set(levels), reverse=True):
-        best = best_of(fuzzy_name_join(remaining, secs, t)).checkpoint()
+        best = best_of(fuzzy_name_join(remaining, secs, t)).persist()
         found.append(best)
         remaining = remaining.join(best.select("org_key"), "org_key", "left_anti").checkpoint()
     top = secs.agg(F.max("symbol").alias("symbol")).filter(F.col("symbol").isNotNull())

@@ -88,11 +88,9 @@ class Inputs:
                 self.table("providers"), self.table("listings"), self.params, pages=pages
             )
             links = links.persist(StorageLevel.MEMORY_AND_DISK)
-            urls = links.select(F.col("link").alias("url")).distinct()
-            first = P.first_captures_for(S.valid_captures(self.table("captures")), urls, self.params.retry)
-            articles = P.article_frame(first, self.table("gazetteer"), self.securities(), self.params).persist(
-                StorageLevel.MEMORY_AND_DISK
-            )
+            # One per-URL article frame serves the pipeline and every report;
+            # URLs no link points at simply find no partner in the join.
+            articles = self.articles()
             news, link_rej = P.enrich_news(links, articles)
             res = P.RunResult(
                 links=links,
