@@ -104,12 +104,17 @@ def predict(model, pairs: DataFrame) -> DataFrame:
     return scored.withColumn("p_match", vector_to_array("probability")[1]).drop("features", "rawPrediction", "probability", "prediction")
 
 
+def trained_matcher(judgments: DataFrame, secs: DataFrame):
+    """(model, train, held_out) from reviewers' labels."""
+    labelled = training_pairs(judgments, secs)
+    train, held = split_by_key(labelled)
+    return fit_matcher(train), train, held
+
+
 def learned_name_matcher(spark: SparkSession, folder: str) -> DataFrame:
     """Match probability for organisation-symbol candidates, learned from reviewers' labels."""
     inp = Inputs.of(spark, folder)
-    labelled = training_pairs(inp.table("match_judgments"), inp.securities())
-    train, _ = split_by_key(labelled)
-    model = fit_matcher(train)
+    model, _, _ = trained_matcher(inp.table("match_judgments"), inp.securities())
     candidates = M.candidate_pairs(inp.org_keys(), inp.securities(), CANDIDATE_THRESHOLD)
     candidates = candidates.withColumn("_s", M.score_names("org_key", "match_name")).filter(
         F.col("_s") >= CANDIDATE_THRESHOLD
