@@ -225,3 +225,29 @@ def test_approx_reports_within_stated_error(spark, folder):
     for s, c in counts.items():
         if c > kth + 0.01 * n:
             assert s in top
+
+
+def test_duplicate_article_bodies(spark, folder):
+    import hashlib
+
+    arts, _ = model.articles(folder)
+    groups = defaultdict(list)
+    for url, a in arts.items():
+        if a["status"] != "no_content":
+            groups[hashlib.sha256(a["content"].encode("utf-8")).hexdigest()].append((url, a["cap"]["fetched_at"]))
+    want = {h: (len(v), min(u for u, _ in v)) for h, v in groups.items() if len(v) >= 2}
+    got = {r.body_sha256: (r.urls, r.first_url) for r in news_reports.duplicate_article_bodies(spark, folder).collect()}
+    assert got == want
+
+
+def test_provider_daily_links(spark, folder):
+    links, _, pages = model.discover(folder)
+    kept = {(p["crawl_id"], p["page_no"]): (p["provider"], p["fetched_at"].date()) for p in pages if p["kept"]}
+    want = defaultdict(lambda: [0, 0])
+    for key, (prov, day) in kept.items():
+        want[(prov, day)][0] += 1
+    for l in links:
+        prov, day = kept[(l["crawl_id"], l["page_no"])]
+        want[(prov, day)][1] += 1
+    got = {(r.provider, r.day): [r.pages, r.links] for r in news_reports.provider_daily_links(spark, folder).collect()}
+    assert got == dict(want)

@@ -205,3 +205,46 @@ def provider_funnel(spark: SparkSession, folder: str) -> DataFrame:
         "provider",
         *[_zero(c) for c in ("crawls", "pages", "kept_pages", "items", "links", "fetched", "with_content", "news", "with_symbols")],
     )
+
+
+def duplicate_article_bodies(spark: SparkSession, folder: str) -> DataFrame:
+    """Article bodies published under more than one URL (syndicated copies).
+
+    Pages are each URL's first successful capture with non-empty body text.
+    Bodies are grouped by the SHA-256 of their text, so only a fixed-size key
+    is shuffled, and a group's URLs are counted, never collected.
+    """
+    arts = Inputs.of(spark, folder).articles().filter(F.col("status") != "no_content")
+    keyed = arts.select(
+        "url",
+        "fetched_at",
+        F.sha2("content", 256).alias("body_sha256"),
+        F.length("content").alias("chars"),
+        F.try_parse_url("url", F.lit("HOST")).alias("host"),
+    )
+    groups = keyed.groupBy("body_sha256").agg(
+        F.first("chars").alias("chars"),
+        F.count(F.lit(1)).alias("urls"),
+        F.countDistinct("host").alias("hosts"),
+        F.min("url").alias("first_url"),
+        F.min("fetched_at").alias("first_fetched"),
+    )
+    return groups.filter(F.col("urls") >= 2)
+
+
+def provider_daily_links(spark: SparkSession, folder: str) -> DataFrame:
+    """Per provider and UTC day: kept listing pages fetched that day and the links first sighted on them."""
+    inp = Inputs.of(spark, folder)
+    res = inp.run()
+    kept = res.pages.filter(F.col("kept")).select("provider", "crawl_id", "page_no", F.to_date("fetched_at").alias("day"))
+    pages = kept.groupBy("provider", "day").agg(F.count(F.lit(1)).alias("pages"))
+    links = res.links.join(kept, ["provider", "crawl_id", "page_no"]).groupBy("provider", "day").agg(
+        F.count(F.lit(1)).alias("links"), F.countDistinct("link").alias("distinct_links")
+    )
+    return pages.join(links, ["provider", "day"], "left").select(
+        "provider",
+        "day",
+        "pages",
+        F.coalesce("links", F.lit(0)).cast("long").alias("links"),
+        F.coalesce("distinct_links", F.lit(0)).cast("long").alias("distinct_links"),
+    )
