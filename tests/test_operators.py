@@ -230,3 +230,23 @@ def test_plans_have_no_cartesian_product_or_row_udf(spark):
     plan = M.fuzzy_name_join(orgs, secs)._jdf.queryExecution().executedPlan().toString()
     assert "CartesianProduct" not in plan
     assert "BatchEvalPython" not in plan
+
+
+def test_fused_parse_and_tag_equals_sharded_path(spark):
+    rnd = random.Random(9)
+    words = ["Acme Inc.", "Beta Group", "Port Alder", "Dana Reed", "and", "x", "AcmeX", ","]
+    gaz = [("Acme Inc.", "ORGANIZATION"), ("Acme", "ORGANIZATION"), ("Beta Group", "ORGANIZATION"),
+           ("Port Alder", "LOCATION"), ("Dana Reed", "PERSON"), ("Dana Reed", "ORGANIZATION")]
+    pages = []
+    for i in range(30):
+        body = " ".join(rnd.choice(words) for _ in range(25))
+        sel = rnd.choice(['class="body"', 'id="story"', 'class="none"'])
+        pages.append((f"u{i}", i, f'<div {sel}>{body}<script>Acme Inc.</script></div>'))
+    df = spark.createDataFrame(pages, "url string, attempt int, html string")
+    g = spark.createDataFrame(gaz, "entity string, entity_type string")
+
+    def rows(max_entries):
+        out = E.extract_and_tag(df, g, A.BODY_SELECTORS, ["url", "attempt"], max_entries).collect()
+        return sorted((r.url, r.selector, r.content, tuple(map(tuple, r.found))) for r in out)
+
+    assert rows(1_000_000) == rows(2)

@@ -92,6 +92,62 @@ def tag_pages(
     return _tag_sharded(pages, entries, keep, text_col, entries.count(), max_broadcast_entries)
 
 
+BODY_AND_FINDINGS = T.StructType(
+    [
+        T.StructField("selector", T.StringType()),
+        T.StructField("content", T.StringType()),
+        T.StructField("found", T.ArrayType(FOUND_ITEM)),
+    ]
+)
+
+
+def extract_and_tag(
+    pages: DataFrame,
+    gazetteer: DataFrame,
+    selectors,
+    keep: list[str],
+    max_broadcast_entries: int = DEFAULT_MAX_BROADCAST_ENTRIES,
+) -> DataFrame:
+    """Choose each page's body, extract its text and tag it, in one pass over the HTML.
+
+    Adds selector, content and found.  With a dictionary that fits the
+    broadcast bound, parsing and tagging share one Arrow-batched Python stage,
+    so a page's text never travels back to the JVM and out again; otherwise the
+    bodies are extracted first and tagged with the sharded dictionary.
+    """
+    from tickerlens.functions.html import choose_body
+    from tickerlens.operators.articles import extract_bodies
+
+    entries = dictionary_entries(gazetteer)
+    head = entries.limit(max_broadcast_entries + 1).collect()
+    if len(head) > max_broadcast_entries:
+        bodies = extract_bodies(pages, keep, selectors).drop("clean_content")
+        has_content = F.col("content").isNotNull() & (F.length("content") > 0)
+        return _tag_sharded(
+            bodies.withColumn("text", F.when(has_content, F.col("content"))),
+            entries,
+            keep + ["selector", "content"],
+            "text",
+            entries.count(),
+            max_broadcast_entries,
+        )
+    bc = pages.sparkSession.sparkContext.broadcast([(r["entity"], r["entity_type"]) for r in head])
+    token = uuid.uuid4().hex
+    sels = tuple(selectors)
+
+    def run(values):
+        d = _compiled(bc, token)
+        out = {"selector": [], "content": [], "found": []}
+        for html in values["html"]:
+            sel, content, _ = choose_body(html, sels)
+            out["selector"].append(sel)
+            out["content"].append(content)
+            out["found"].append(_found_rows(d.tag(content)) if content else [])
+        return out
+
+    return arrow_map(pages, keep, ["html"], run, BODY_AND_FINDINGS)
+
+
 OCCURRENCE = T.StructType(
     [
         T.StructField("occ", T.ArrayType(T.StructType([

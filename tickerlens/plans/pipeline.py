@@ -120,15 +120,10 @@ def article_frame(
     found nothing) or 'news'.  Persisted: news, rejects and the symbol branch
     all read it.
     """
-    bodies = A.extract_bodies(first, ["url", "attempt", "fetched_at"], params.selectors).drop("clean_content")
-    has_content = F.col("content").isNotNull() & (F.length("content") > 0)
-    tagged = E.tag_pages(
-        bodies.withColumn("text", F.when(has_content, F.col("content"))),
-        gazetteer,
-        keep=["url", "attempt", "fetched_at", "selector", "content"],
-        text_col="text",
-        max_broadcast_entries=params.max_broadcast_entries,
+    tagged = E.extract_and_tag(
+        first, gazetteer, params.selectors, ["url", "attempt", "fetched_at"], params.max_broadcast_entries
     )
+    has_content = F.col("content").isNotNull() & (F.length("content") > 0)
     status = (
         F.when(~has_content, F.lit("no_content"))
         .when(F.size("found") == 0, F.lit("no_entities"))
