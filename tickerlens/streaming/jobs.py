@@ -257,6 +257,23 @@ def read_links(spark: SparkSession, output: str) -> DataFrame:
 
 
 # -- news enrichment as listings arrive -----------------------------------------------
+ARTICLE_COLUMNS = ["url", "attempt", "fetched_at", "status", "content", "nes", "symbols"]
+
+
+def _static_articles(spark: SparkSession, inputs: str, path: str, params: P.Params) -> DataFrame:
+    """Per-URL article frame of the static fetch attempts, built once and stored at ``path``.
+
+    Every micro-batch joins its links with this table instead of re-reading
+    and re-parsing the fetch attempts.  A complete earlier build (Spark's
+    success marker present) is reused after a restart.
+    """
+    if not store.path_exists(spark, f"{path}/_SUCCESS"):
+        first = A.first_successful_capture(S.valid_captures(S.read_captures(spark, inputs)), params.retry)
+        securities = M.securities_load(S.read_securities(spark, inputs))
+        built = P.article_frame(first, S.read_gazetteer(spark, inputs), securities, params)
+        built.select(*ARTICLE_COLUMNS).write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path).select(*ARTICLE_COLUMNS)
+
 def enrich_news_stream(
     spark: SparkSession,
     source: str,
@@ -268,16 +285,16 @@ def enrich_news_stream(
 ):
     """Keep ``output``/news and ``output``/rejects equal to a batch run over all pages landed so far.
 
-    Each micro-batch is landed under ``output``/landed (overwriting its own
-    batch partition, so a replay lands it once); the crawls it touches are
-    then rebuilt from every landed page of those crawls and replace their
-    previous rows in the news and reject stores.
+    The fetch attempts, securities and dictionary are static: their per-URL
+    article frame is built once under ``output``/articles.  Each micro-batch
+    is landed under ``output``/landed (overwriting its own batch partition, so
+    a replay lands it once); the crawls it touches are then rebuilt from every
+    landed page of those crawls, joined with the article frame, and replace
+    their previous rows in the news and reject stores.
     """
     params = params or P.Params()
     providers = S.read_providers(spark, inputs)
-    captures = S.read_captures(spark, inputs)
-    securities = M.securities_load(S.read_securities(spark, inputs))
-    gazetteer = S.read_gazetteer(spark, inputs)
+    articles = _static_articles(spark, inputs, f"{output}/articles", params)
     landed_path = f"{output}/landed"
     landed_schema = T.StructType(list(schemas.LISTINGS.fields) + [
         T.StructField(store.BUCKET, T.IntegerType()), T.StructField("batch_id", T.LongType())
@@ -302,10 +319,6 @@ def enrich_news_stream(
             .select(*[f.name for f in schemas.LISTINGS.fields])
         )
         links, discovery_rej, _ = P.discover_links(providers, landed, params)
-        attempts = S.valid_captures(captures)
-        urls = links.select(F.col("link").alias("url")).distinct()
-        first = P.first_captures_for(attempts, urls, params.retry)
-        articles = P.article_frame(first, gazetteer, securities, params)
         news, link_rej = P.enrich_news(links, articles)
         rejects = discovery_rej.unionByName(link_rej).select(*schemas.REJECT_COLUMNS)
         store.merge_into(sp, f"{output}/news", news, schemas.NEWS_KEY, bucket_keys=["crawl_id"], replace=touched, replace_on=["crawl_id"])
