@@ -105,3 +105,11 @@ def news_reports_lines(spark, folder):
     from tickerlens.plans import crawl_reports
 
     return crawl_reports.link_manifest_export(spark, folder).collect()
+
+
+def test_json_append_round_trip_keeps_null_versus_empty(spark, scratch):
+    news = _news_rows(spark)
+    path = os.path.join(scratch, "news-json")
+    store.append_table(news, path, fmt="json")
+    back = store.read_table_at(spark, path, schemas.NEWS, fmt="json")
+    assert _as_set(back) == _as_set(news)

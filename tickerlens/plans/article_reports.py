@@ -114,7 +114,7 @@ def retry_budget_curve(spark: SparkSession, folder: str, max_retry: int = 8) ->
 
 def _all_bodies(inp: Inputs) -> DataFrame:
     pages = inp.attempts().filter(F.col("error").isNull() & F.col("html").isNotNull())
-    return inp._get(
+    return inp.cached(
         "all_bodies",
         lambda: A.extract_bodies(pages, ["url", "attempt", "host"], inp.params.selectors, with_clean=True),
         persist=True,

@@ -42,7 +42,8 @@ class Inputs:
             _CACHE[key] = inst
         return inst
 
-    def _get(self, name, build, persist=False):
+    def cached(self, name, build, persist=False):
+        """The frame built by ``build`` under ``name``, built once per folder and session."""
         df = self._frames.get(name)
         if df is None:
             df = build()
@@ -53,16 +54,16 @@ class Inputs:
 
     # -- raw tables ------------------------------------------------------
     def table(self, name: str) -> DataFrame:
-        return self._get(f"raw:{name}", lambda: S.read_table(self.spark, self.folder, name))
+        return self.cached(f"raw:{name}", lambda: S.read_table(self.spark, self.folder, name))
 
     # -- listings ----------------------------------------------------------
     def listing_pages(self) -> DataFrame:
         """Valid distinct listing pages (HTML included)."""
-        return self._get("listing_pages", lambda: S.scan_listings(self.table("listings"))[0])
+        return self.cached("listing_pages", lambda: S.scan_listings(self.table("listings"))[0])
 
     def budgeted_pages(self) -> DataFrame:
         """All valid pages parsed, flagged and budgeted; no provider filter."""
-        return self._get(
+        return self.cached(
             "budgeted_pages",
             lambda: L.pages_within_budget(
                 L.repeated_pages(L.parse_listing_pages(self.listing_pages())), self.params.retry
@@ -72,7 +73,7 @@ class Inputs:
 
     def all_sightings(self) -> DataFrame:
         """Anchored items on every page (no budget), as link sightings."""
-        return self._get(
+        return self.cached(
             "all_sightings",
             lambda: L.sightings(L.listing_items(self.budgeted_pages()), self.params.root, self.params.prefix),
         )
@@ -105,20 +106,20 @@ class Inputs:
     # -- captures and articles -----------------------------------------------
     def attempts(self) -> DataFrame:
         """Valid distinct fetch attempts."""
-        return self._get("attempts", lambda: S.scan_captures(self.table("captures"))[0])
+        return self.cached("attempts", lambda: S.scan_captures(self.table("captures"))[0])
 
     def first_captures(self) -> DataFrame:
-        return self._get(
+        return self.cached(
             "first_captures",
             lambda: A.first_successful_capture(S.valid_captures(self.table("captures")), self.params.retry),
         )
 
     def securities(self) -> DataFrame:
-        return self._get("securities", lambda: M.securities_load(self.table("securities")), persist=True)
+        return self.cached("securities", lambda: M.securities_load(self.table("securities")), persist=True)
 
     def articles(self) -> DataFrame:
         """Per-URL article frame over every URL's first successful capture."""
-        return self._get(
+        return self.cached(
             "articles",
             lambda: P.article_frame(self.first_captures(), self.table("gazetteer"), self.securities(), self.params),
             persist=True,
@@ -129,16 +130,16 @@ class Inputs:
         return self.articles().filter(F.col("status") == "news")
 
     def org_keys(self) -> DataFrame:
-        return self._get(
+        return self.cached(
             "org_keys",
             lambda: E.organization_mentions(self.tagged_pages()).select("org_key").distinct(),
             persist=True,
         )
 
     def matches(self) -> DataFrame:
-        return self._get(
+        return self.cached(
             "matches", lambda: M.match_threshold(self.org_keys(), self.securities(), self.params.threshold), persist=True
         )
 
     def best_symbols(self) -> DataFrame:
-        return self._get("best_symbols", lambda: M.best_symbol(self.org_keys(), self.securities()), persist=True)
+        return self.cached("best_symbols", lambda: M.best_symbol(self.org_keys(), self.securities()), persist=True)

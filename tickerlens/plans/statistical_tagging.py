@@ -131,11 +131,7 @@ def _trained(inp: Inputs):
         model, to_name = fit_tagger(train)
         return {"spans": spans, "labelled": labelled, "test": test, "model": model, "to_name": to_name}
 
-    cached = inp._frames.get("statistical_tagger")
-    if cached is None:
-        cached = build()
-        inp._frames["statistical_tagger"] = cached
-    return cached
+    return inp.cached("statistical_tagger", build)
 
 
 def statistical_entity_tagging(spark: SparkSession, folder: str) -> DataFrame:

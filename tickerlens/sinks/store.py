@@ -48,17 +48,18 @@ def _list(spark: SparkSession, path: str):
 
 
 # -- append store --------------------------------------------------------------
-def append_table(df: DataFrame, path: str) -> None:
-    """Append rows as a new batch of Parquet files; no key, no merge.
+def append_table(df: DataFrame, path: str, fmt: str = "parquet") -> None:
+    """Append rows as a new batch of files (Parquet by default, or JSON lines); no key, no merge.
 
     Files become visible only when the job commits, so a failed write raises
-    and leaves no partial batch behind.
+    and leaves no partial batch behind.  Both formats keep a NULL array apart
+    from an empty one and a map column as a map.
     """
-    df.write.mode("append").parquet(path)
+    df.write.mode("append").format(fmt).save(path)
 
 
-def read_table_at(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
-    return spark.read.schema(schema).parquet(path).select(*[f.name for f in schema.fields])
+def read_table_at(spark: SparkSession, path: str, schema: T.StructType, fmt: str = "parquet") -> DataFrame:
+    return spark.read.schema(schema).format(fmt).load(path).select(*[f.name for f in schema.fields])
 
 
 # -- keyed merge store ---------------------------------------------------------

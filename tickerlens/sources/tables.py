@@ -15,9 +15,13 @@ from pyspark.sql import functions as F
 from tickerlens import schemas
 
 
-def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """Read ``<folder>/<name>.parquet`` with the table's fixed schema."""
-    return spark.read.schema(schemas.TABLES[name]).parquet(os.path.join(folder, f"{name}.parquet"))
+def read_table(spark: SparkSession, folder: str, name: str, fmt: str = "parquet") -> DataFrame:
+    """Read ``<folder>/<name>.<fmt>`` with the table's fixed schema.
+
+    ``fmt`` is any file source Spark reads with a schema: parquet (the
+    default), orc or json (one JSON object per line).
+    """
+    return spark.read.schema(schemas.TABLES[name]).format(fmt).load(os.path.join(folder, f"{name}.{fmt}"))
 
 
 def read_providers(spark, folder):
