@@ -281,6 +281,9 @@ def pagination_chain(parsed: DataFrame, max_pages: int = 100) -> DataFrame:
         SELECT crawl_id, page_no, chain_no FROM chain
         """
     )
+    # The query above is resolved when it is created, so its helper views can go.
+    spark.catalog.dropTempView(start_view)
+    spark.catalog.dropTempView(ptr_view)
     pages = parsed.select("crawl_id", "page_no", "url", "fetched_at")
     return chain.join(pages, ["crawl_id", "page_no"]).select(
         "crawl_id", F.col("chain_no").cast("int").alias("chain_no"), "url", "fetched_at"
