@@ -65,24 +65,26 @@ def securities_load(raw: DataFrame, cut_pattern: str = C.SHARE_DESCRIPTION_PATTE
 def candidate_pairs(orgs: DataFrame, secs: DataFrame, threshold: int) -> DataFrame:
     """All (org_key, symbol, match_name) pairs that can reach ``threshold``; a superset, never loses one.
 
-    Each organisation is paired with the dictionary's distinct name lengths
-    inside its feasible band (a broadcast of at most one row per name length),
-    then equi-joined with the dictionary on length.
+    Each organisation is exploded into the name lengths inside its feasible
+    band, clamped to the dictionary's shortest and longest name (scalar
+    subqueries), and equi-joined with the dictionary on length.
     """
     if threshold < 1:
         raise ValueError("threshold must be at least 1 for pruned matching")
     c = 2 * threshold - 1
     w = 400 - c
     s = secs.select("symbol", "match_name").withColumn("lb", F.length("match_name"))
-    lengths = s.select("lb").distinct()
+    shortest = s.agg(F.min("lb")).scalar()
+    longest = s.agg(F.max("lb")).scalar()
     o = (
         orgs.select("org_key")
         .withColumn("la", F.length("org_key"))
-        .withColumn("lo", F.expr(f"div(la * {c} + {w - 1}, {w})"))
-        .withColumn("hi", F.expr(f"div(la * {w}, {c})"))
+        .withColumn("lo", F.greatest(F.expr(f"div(la * {c} + {w - 1}, {w})").cast("int"), shortest))
+        .withColumn("hi", F.least(F.expr(f"div(la * {w}, {c})").cast("int"), longest))
     )
-    feasible = o.join(F.broadcast(lengths), (F.col("lb") >= F.col("lo")) & (F.col("lb") <= F.col("hi")))
-    pairs = feasible.select("org_key", "la", "lb").join(s, "lb")
+    lengths = F.when(F.col("lo") <= F.col("hi"), F.sequence("lo", "hi")).otherwise(F.array().cast("array<int>"))
+    feasible = o.select("org_key", "la", F.explode(lengths).alias("lb"))
+    pairs = feasible.join(s, "lb")
     bound = F.expr(f"div((la + lb) * {200 - c}, 200)")
     return pairs.withColumn("bound", bound).filter(
         F.expr("levenshtein(org_key, match_name, bound)") >= 0
@@ -133,9 +135,9 @@ def best_symbol(orgs: DataFrame, secs: DataFrame, levels=SEARCH_LEVELS) -> DataF
         best = best_of(fuzzy_name_join(remaining, secs, t)).persist()
         found.append(best)
         remaining = remaining.join(best.select("org_key"), "org_key", "left_anti").checkpoint()
-    top = secs.agg(F.max("symbol").alias("symbol")).filter(F.col("symbol").isNotNull())
-    zero = remaining.withColumn("_k", F.lit(1)).join(F.broadcast(top.withColumn("_k", F.lit(1))), "_k").select(
-        "org_key", "symbol", F.lit(0).alias("score")
+    greatest = secs.agg(F.max("symbol")).scalar()
+    zero = remaining.select("org_key", greatest.alias("symbol"), F.lit(0).alias("score")).filter(
+        F.col("symbol").isNotNull()
     )
     out = zero
     for best in found:
