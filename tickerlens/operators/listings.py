@@ -11,7 +11,6 @@ earlier acceptances, is a sorted streaming pass that holds at most
 
 from __future__ import annotations
 
-import uuid
 from collections import deque
 
 import pyarrow as pa
@@ -254,37 +253,38 @@ def pagination_chain(parsed: DataFrame, max_pages: int = 100) -> DataFrame:
     """Order each crawl's pages by following next-page links from its earliest fetched page.
 
     Recorded page numbers are not trusted.  Each page's successor is found once
-    by an equi-join (``next_page_pointers``); the chain is then walked with a
-    recursive common table expression, one join per step, all crawls at once.
-    A page with no HTML has no successor, so the chain stops there; it also
-    stops after ``max_pages`` pages.
+    by an equi-join (``next_page_pointers``); a page with no HTML has no
+    successor, so the chain stops there, and it also stops after ``max_pages``
+    pages.  The chain is then walked by pointer doubling: after round k every
+    page 2^k steps down the chain is known, and the positions reached so far
+    double, so ceil(log2(max_pages)) rounds of two joins cover the chain for
+    all crawls at once.  Each round is checkpointed to the session's checkpoint
+    folder, keeping plans short whatever the chain length.
     """
-    spark = parsed.sparkSession
+    from tickerlens.session import checkpoint_dir
+
+    checkpoint_dir(parsed.sparkSession)
     start = parsed.groupBy("crawl_id").agg(F.min(F.struct("fetched_at", "page_no")).alias("s")).select(
-        "crawl_id", F.col("s.page_no").alias("page_no")
+        "crawl_id", F.col("s.page_no").alias("page_no"), F.lit(0).alias("chain_no")
     )
-    ptr = next_page_pointers(parsed).persist()
-    start = start.persist()
-    tag = uuid.uuid4().hex
-    start_view, ptr_view = f"chain_start_{tag}", f"chain_ptr_{tag}"
-    start.createOrReplaceTempView(start_view)
-    ptr.createOrReplaceTempView(ptr_view)
-    chain = spark.sql(
-        f"""
-        WITH RECURSIVE chain(crawl_id, page_no, chain_no) AS (
-          SELECT crawl_id, page_no, 0 FROM {start_view}
-          UNION ALL
-          SELECT c.crawl_id, p.nxt_page, c.chain_no + 1
-          FROM chain c JOIN {ptr_view} p ON c.crawl_id = p.crawl_id AND c.page_no = p.cur_page
-          WHERE c.chain_no + 1 < {int(max_pages)}
+    jump = next_page_pointers(parsed).select("crawl_id", F.col("cur_page").alias("page_no"), F.col("nxt_page").alias("to_page"))
+    reached = start.checkpoint()
+    jump = jump.checkpoint()
+    step = 1
+    while step < max_pages:
+        moved = (
+            reached.join(jump, ["crawl_id", "page_no"])
+            .select("crawl_id", F.col("to_page").alias("page_no"), (F.col("chain_no") + step).alias("chain_no"))
+            .filter(F.col("chain_no") < max_pages)
         )
-        SELECT crawl_id, page_no, chain_no FROM chain
-        """
-    )
-    # The query above is resolved when it is created, so its helper views can go.
-    spark.catalog.dropTempView(start_view)
-    spark.catalog.dropTempView(ptr_view)
+        reached = reached.unionByName(moved).checkpoint()
+        step *= 2
+        if step < max_pages:
+            a, b = jump.alias("a"), jump.alias("b")
+            jump = a.join(
+                b, (F.col("a.crawl_id") == F.col("b.crawl_id")) & (F.col("a.to_page") == F.col("b.page_no"))
+            ).select(F.col("a.crawl_id").alias("crawl_id"), F.col("a.page_no").alias("page_no"), F.col("b.to_page").alias("to_page")).checkpoint()
     pages = parsed.select("crawl_id", "page_no", "url", "fetched_at")
-    return chain.join(pages, ["crawl_id", "page_no"]).select(
+    return reached.join(pages, ["crawl_id", "page_no"]).select(
         "crawl_id", F.col("chain_no").cast("int").alias("chain_no"), "url", "fetched_at"
     )
