@@ -74,13 +74,12 @@ def candidate_pairs(orgs: DataFrame, secs: DataFrame, threshold: int) -> DataFra
     c = 2 * threshold - 1
     w = 400 - c
     s = secs.select("symbol", "match_name").withColumn("lb", F.length("match_name"))
-    shortest = s.agg(F.min("lb")).scalar()
-    longest = s.agg(F.max("lb")).scalar()
+    span = s.agg(F.struct(F.min("lb").alias("shortest"), F.max("lb").alias("longest"))).scalar()
     o = (
         orgs.select("org_key")
         .withColumn("la", F.length("org_key"))
-        .withColumn("lo", F.greatest(F.expr(f"div(la * {c} + {w - 1}, {w})").cast("int"), shortest))
-        .withColumn("hi", F.least(F.expr(f"div(la * {w}, {c})").cast("int"), longest))
+        .withColumn("lo", F.greatest(F.expr(f"div(la * {c} + {w - 1}, {w})").cast("int"), span["shortest"]))
+        .withColumn("hi", F.least(F.expr(f"div(la * {w}, {c})").cast("int"), span["longest"]))
     )
     lengths = F.when(F.col("lo") <= F.col("hi"), F.sequence("lo", "hi")).otherwise(F.array().cast("array<int>"))
     feasible = o.select("org_key", "la", F.explode(lengths).alias("lb"))
