@@ -250,3 +250,23 @@ def test_fused_parse_and_tag_equals_sharded_path(spark):
         return sorted((r.url, r.selector, r.content, tuple(map(tuple, r.found))) for r in out)
 
     assert rows(1_000_000) == rows(2)
+
+
+def test_scans_quarantine_invalid_rows_and_keep_one_copy(spark):
+    from tickerlens.sources import tables as S
+
+    listing_rows = [
+        (1, "p", 0, "u", T0, False, "<p>"),
+        (1, "p", 0, "u", T0, False, "<p>"),
+        (None, "p", 1, "u", T0, False, None),
+        (2, "p", -1, "u", T0, False, None),
+        (3, None, 0, "u", T0, None, None),
+    ]
+    pages, quarantine = S.scan_listings(spark.createDataFrame(listing_rows, S.schemas.LISTINGS))
+    assert pages.count() == 1
+    assert sorted(r.reason for r in quarantine.collect()) == ["negative_page_no", "null_crawl_id", "null_provider"]
+    capture_rows = [("u", "h", 1, T0, 200, "<p>", None), ("u", "h", 1, T0, 200, "<p>", None),
+                    ("u", "h", 0, T0, None, None, "x"), ("v", None, 1, T0, None, None, "x")]
+    attempts, quarantine = S.scan_captures(spark.createDataFrame(capture_rows, S.schemas.CAPTURES))
+    assert attempts.count() == 1
+    assert sorted(r.reason for r in quarantine.collect()) == ["attempt_below_one", "null_host"]

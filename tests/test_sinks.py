@@ -86,6 +86,11 @@ def test_full_run_writes_everything_and_reruns_identically(spark, scratch):
     assert first == _as_set(news_reports.enrich_news(spark, folder))
     assert sorted(map(tuple, run.stored_rejects(spark, out).collect()), key=str) == rejects
     assert _visible(os.path.join(out, "manifests")) == manifests
+    odd_out = os.path.join(scratch, "odd-run")
+    run.full_news_run(spark, os.path.join(data_root(), "odd"), odd_out)
+    for name in ("listings", "captures"):
+        quarantined = spark.read.parquet(os.path.join(odd_out, "quarantine", name))
+        assert "reason" in quarantined.columns and quarantined.filter("reason IS NULL").count() == 0
     assert {m: open(os.path.join(out, "manifests", m), encoding="utf-8").read() for m in manifests} == texts
     lines = {}
     for r in news_reports_lines(spark, folder):

@@ -7,7 +7,9 @@ once, and writes under ``output``:
 * ``news/``: the enriched news table (Parquet), replaced on every run;
 * ``rejects/``: the reject ledger, replaced on every run;
 * ``manifests/<slug>.txt``: one link manifest per provider (latest crawl);
-* ``empty_providers/``: listed providers that gave no link.
+* ``empty_providers/``: listed providers that gave no link;
+* ``quarantine/listings`` and ``quarantine/captures``: landed rows that failed
+  validation, with the reason.
 
 Every output is a function of the inputs, so running the job again on the
 same inputs leaves every output unchanged.
@@ -33,10 +35,12 @@ def full_news_run(spark: SparkSession, inputs: str, output: str, params: P.Param
     """Run discovery and enrichment over ``inputs`` and store news, rejects and manifests in ``output``."""
     params = params or P.Params()
     providers = S.read_providers(spark, inputs)
+    listings = S.read_listings(spark, inputs)
+    captures = S.read_captures(spark, inputs)
     res = P.run_pipeline(
         providers,
-        S.read_listings(spark, inputs),
-        S.read_captures(spark, inputs),
+        listings,
+        captures,
         S.read_securities(spark, inputs),
         S.read_gazetteer(spark, inputs),
         params,
@@ -50,6 +54,10 @@ def full_news_run(spark: SparkSession, inputs: str, output: str, params: P.Param
     listed = P.listed_providers(providers)
     empty = listed.join(res.links.select("provider").distinct(), "provider", "left_anti")
     empty.write.mode("overwrite").option("partitionOverwriteMode", "static").parquet(f"{output}/empty_providers")
+    for name, quarantined in (("listings", S.scan_listings(listings)[1]), ("captures", S.scan_captures(captures)[1])):
+        quarantined.write.mode("overwrite").option("partitionOverwriteMode", "static").parquet(
+            f"{output}/quarantine/{name}"
+        )
     return store.read_table_at(spark, f"{output}/news", schemas.NEWS)
 
 
