@@ -49,3 +49,15 @@ def test_results_do_not_depend_on_partitions_or_batches(spark):
         spark.conf.set("spark.sql.shuffle.partitions", old_parts)
         spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", old_batch)
     assert base == other
+
+
+def test_matching_plans_use_hash_joins_only(spark):
+    from tickerlens.operators import matching as M
+
+    secs = spark.createDataFrame([("A", "Acme Inc"), ("B", "Beta Group"), ("C", "Gamma Holdings")],
+                                 "symbol string, match_name string")
+    orgs = spark.createDataFrame([("Acme Inc.",), ("Beta",), ("Zeta Corp",)], "org_key string")
+    for df in (M.fuzzy_name_join(orgs, secs), M.best_symbol(orgs, secs)):
+        plan = _plan(df)
+        assert "BroadcastNestedLoopJoin" not in plan
+        assert "CartesianProduct" not in plan
