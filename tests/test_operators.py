@@ -270,3 +270,26 @@ def test_scans_quarantine_invalid_rows_and_keep_one_copy(spark):
     attempts, quarantine = S.scan_captures(spark.createDataFrame(capture_rows, S.schemas.CAPTURES))
     assert attempts.count() == 1
     assert sorted(r.reason for r in quarantine.collect()) == ["attempt_below_one", "null_host"]
+
+
+def test_raw_securities_file_reads_as_strings(spark, scratch):
+    import os
+
+    from tickerlens.sources import tables as S
+
+    # Made-up listing file for the test, in the exchange's pipe-delimited layout.
+    text = (
+        "Symbol|Security Name|Market Category|Test Issue|Financial Status|Round Lot Size|ETF|NextShares\n"
+        "AAA|Acme Incorporated - Common Stock|Q|N|N|100|N|N\n"
+        "BBB|Beta Inc - Common Stock|NA|N|N|100|N|N\n"
+        "CCC|Tri-Star Mining Inc - Common Stock|Q|N|N|100|N|N\n"
+        "File Creation Time: 0108202700:00||||||\n"
+    )
+    path = os.path.join(scratch, "listed.txt")
+    with open(path, "w", encoding="utf-8") as fh:
+        fh.write(text)
+    raw = S.read_securities_file(spark, path)
+    assert raw.columns[:3] == ["symbol", "security_name", "market_category"]
+    assert all(t == "string" for _, t in raw.dtypes)
+    out = sorted((r.symbol, r.match_name) for r in M.securities_load(raw).collect())
+    assert out == [("AAA", "Acme Inc"), ("CCC", "Tri")]

@@ -8,6 +8,7 @@ the rejected row together with the reason it was set aside.
 from __future__ import annotations
 
 import os
+import re
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -48,15 +49,22 @@ def read_match_judgments(spark, folder):
     return read_table(spark, folder, "match_judgments")
 
 
+def snake_case(name: str) -> str:
+    """``Security Name`` -> ``security_name``; ``NextShares`` -> ``next_shares``; ``ETF`` -> ``etf``."""
+    spaced = re.sub(r"(?<=[a-z0-9])(?=[A-Z])", " ", name.strip())
+    return re.sub(r"[^0-9a-zA-Z]+", "_", spaced).strip("_").lower()
+
+
 def read_securities_file(spark: SparkSession, path: str) -> DataFrame:
     """Read an exchange listing file: pipe-delimited text with a header, symbol first.
 
     Every column is read as a string; header names are turned into
-    snake_case (``Security Name`` becomes ``security_name``).
+    snake_case (``Security Name`` becomes ``security_name``, ``NextShares``
+    becomes ``next_shares``).
     """
     raw = spark.read.options(sep="|", header=True, inferSchema=False, quote="", escape="").csv(path)
     cols = raw.columns
-    renamed = [F.col(f"`{c}`").cast("string").alias(c.strip().lower().replace(" ", "_")) for c in cols]
+    renamed = [F.col(f"`{c}`").cast("string").alias(snake_case(c)) for c in cols]
     out = raw.select(*renamed)
     first = out.columns[0]
     if first != "symbol":
