@@ -286,46 +286,49 @@ def enrich_news_stream(
     """Keep ``output``/news and ``output``/rejects equal to a batch run over all pages landed so far.
 
     The fetch attempts, securities and dictionary are static: their per-URL
-    article frame is built once under ``output``/articles.  Each micro-batch
-    is landed under ``output``/landed (overwriting its own batch partition, so
-    a replay lands it once); the crawls it touches are then rebuilt from every
-    landed page of those crawls, joined with the article frame, and replace
-    their previous rows in the news and reject stores.
+    article frame is built once under ``output``/articles.  Each micro-batch's
+    valid pages are parsed once and landed, parsed, under ``output``/landed
+    (overwriting the batch's own partition, so a replay lands it once).  The
+    crawls a batch touches are then rebuilt from every landed page of those
+    crawls (narrow parsed rows: strikes, repeats and the first sighting of each
+    link), joined with the article frame, and replace their previous rows in
+    the news and reject stores.
     """
     params = params or P.Params()
     providers = S.read_providers(spark, inputs)
+    listed = P.listed_providers(providers)
     articles = _static_articles(spark, inputs, f"{output}/articles", params)
     landed_path = f"{output}/landed"
-    landed_schema = T.StructType(list(schemas.LISTINGS.fields) + [
-        T.StructField(store.BUCKET, T.IntegerType()), T.StructField("batch_id", T.LongType())
-    ])
 
     def process(batch: DataFrame, batch_id: int):
         sp = batch.sparkSession
-        batch = batch.persist()
+        pages, _ = S.scan_listings(batch)
+        parsed = L.parse_listing_pages(pages).persist()
         (
-            batch.withColumn(store.BUCKET, store.bucket_of(["crawl_id"]))
+            parsed.withColumn(store.BUCKET, store.bucket_of(["crawl_id"]))
             .withColumn("batch_id", F.lit(batch_id).cast("long"))
             .write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
             .partitionBy(store.BUCKET, "batch_id")
             .parquet(landed_path)
         )
-        touched = batch.select("crawl_id").filter(F.col("crawl_id").isNotNull()).distinct()
+        touched = parsed.select("crawl_id").distinct()
         landed = (
-            sp.read.schema(landed_schema)
-            .parquet(landed_path)
+            sp.read.parquet(landed_path)
             .join(F.broadcast(touched.withColumn(store.BUCKET, store.bucket_of(["crawl_id"]))), [store.BUCKET, "crawl_id"], "left_semi")
-            .select(*[f.name for f in schemas.LISTINGS.fields])
+            .drop(store.BUCKET, "batch_id")
+            .dropDuplicates(["crawl_id", "page_no"])
+            .join(F.broadcast(listed), "provider", "left_semi")
         )
-        links, discovery_rej, _ = P.discover_links(providers, landed, params)
+        budgeted = L.pages_within_budget(L.repeated_pages(landed), params.retry)
+        links, discovery_rej, _ = P.discover_links(providers, None, params, pages=budgeted)
         news, link_rej = P.enrich_news(links, articles)
         rejects = discovery_rej.unionByName(link_rej).select(*schemas.REJECT_COLUMNS)
         store.merge_into(sp, f"{output}/news", news, schemas.NEWS_KEY, bucket_keys=["crawl_id"], replace=touched, replace_on=["crawl_id"])
         store.merge_into(
             sp, f"{output}/rejects", rejects, schemas.REJECT_COLUMNS, bucket_keys=["crawl_id"], replace=touched, replace_on=["crawl_id"]
         )
-        batch.unpersist()
+        parsed.unpersist()
 
     stream = table_stream(spark, source, "listings", max_files)
     return _run(stream.writeStream.foreachBatch(process), checkpoint)
