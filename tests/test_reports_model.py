@@ -1,5 +1,6 @@
 """Reports agree with brute-force computations from the row-by-row model."""
 
+import datetime as dt
 import os
 from collections import defaultdict
 
@@ -251,3 +252,20 @@ def test_provider_daily_links(spark, folder):
         want[(prov, day)][1] += 1
     got = {(r.provider, r.day): [r.pages, r.links] for r in news_reports.provider_daily_links(spark, folder).collect()}
     assert got == dict(want)
+
+
+def test_symbol_daily_mentions_in_utc_days(spark, folder):
+    arts, _ = model.articles(folder)
+    want = defaultdict(set)
+    for url, a in arts.items():
+        if a["status"] == "news" and a["symbols"]:
+            day = a["cap"]["fetched_at"].astimezone(dt.timezone.utc).date()
+            for s in set(a["symbols"]):
+                want[(s, day)].add(url)
+    old = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "America/Los_Angeles")
+    try:
+        got = {(r.symbol, r.day): r.pages for r in news_reports.symbol_daily_mentions(spark, folder).collect()}
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", old)
+    assert got == {k: len(v) for k, v in want.items()}

@@ -10,6 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from conftest import data_root
+from tickerlens.functions import columns as C
 from tickerlens.operators import listings as L
 from tickerlens.plans import article_reports, crawl_reports, news_reports
 from tickerlens.plans.context import Inputs
@@ -103,7 +104,7 @@ def test_crawl_counts_stream_equals_batch(spark, scratch, folder):
         lambda src, out, ck: jobs.crawl_counts_stream(spark, src, out, ck, max_files=1),
     )
     pages = Inputs.of(spark, folder).budgeted_pages()
-    want = pages.groupBy("provider", F.date_trunc("hour", "fetched_at").alias("hour")).agg(
+    want = pages.groupBy("provider", C.utc_hour("fetched_at").alias("hour")).agg(
         F.count(F.lit(1)).alias("pages"), F.count_if("empty").alias("empty"), F.sum("n_items").cast("long").alias("items")
     )
     cols = ["provider", "hour", "pages", "empty", "items"]

@@ -57,3 +57,18 @@ def is_missing(col) -> Column:
 def sorted_struct_array_field(arr, field: str) -> Column:
     """Project one field out of an array of structs."""
     return F.transform(_c(arr), lambda x: x[field])
+
+
+_MICROS_PER_DAY = 86_400_000_000
+_MICROS_PER_HOUR = 3_600_000_000
+
+
+def utc_day(ts) -> Column:
+    """Calendar date of an instant in UTC, whatever the session time zone."""
+    return F.date_from_unix_date(F.floor(F.unix_micros(_c(ts)) / F.lit(_MICROS_PER_DAY)).cast("int"))
+
+
+def utc_hour(ts) -> Column:
+    """An instant truncated to the start of its UTC hour, whatever the session time zone."""
+    micros = F.floor(F.unix_micros(_c(ts)) / F.lit(_MICROS_PER_HOUR)) * F.lit(_MICROS_PER_HOUR)
+    return F.timestamp_micros(micros.cast("long"))

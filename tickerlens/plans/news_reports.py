@@ -94,7 +94,7 @@ def symbol_coverage(spark: SparkSession, folder: str) -> DataFrame:
 
 def daily_mentions_of(pages: DataFrame) -> DataFrame:
     """(symbol, day, pages) from pages with (url, fetched_at, symbols)."""
-    occ = pages.select("url", F.to_date("fetched_at").alias("day"), F.explode(F.array_distinct("symbols")).alias("symbol"))
+    occ = pages.select("url", C.utc_day("fetched_at").alias("day"), F.explode(F.array_distinct("symbols")).alias("symbol"))
     return occ.groupBy("symbol", "day").agg(F.countDistinct("url").alias("pages"))
 
 
@@ -236,7 +236,7 @@ def provider_daily_links(spark: SparkSession, folder: str) -> DataFrame:
     """Per provider and UTC day: kept listing pages fetched that day and the links first sighted on them."""
     inp = Inputs.of(spark, folder)
     res = inp.run()
-    kept = res.pages.filter(F.col("kept")).select("provider", "crawl_id", "page_no", F.to_date("fetched_at").alias("day"))
+    kept = res.pages.filter(F.col("kept")).select("provider", "crawl_id", "page_no", C.utc_day("fetched_at").alias("day"))
     pages = kept.groupBy("provider", "day").agg(F.count(F.lit(1)).alias("pages"))
     links = res.links.join(kept, ["provider", "crawl_id", "page_no"]).groupBy("provider", "day").agg(
         F.count(F.lit(1)).alias("links"), F.countDistinct("link").alias("distinct_links")

@@ -107,7 +107,7 @@ def crawl_counts_stream(spark: SparkSession, source: str, output: str, checkpoin
     pages = _valid_listings(table_stream(spark, source, "listings", max_files)).dropDuplicates(["crawl_id", "page_no"])
     parsed = L.parse_listing_pages(pages)
     empty = (~F.col("has_html")) | (F.col("n_items") == 0)
-    counts = parsed.groupBy("provider", F.date_trunc("hour", "fetched_at").alias("hour")).agg(
+    counts = parsed.groupBy("provider", C.utc_hour("fetched_at").alias("hour")).agg(
         F.count(F.lit(1)).alias("pages"),
         F.count_if(empty).alias("empty"),
         F.sum("n_items").cast("long").alias("items"),
@@ -375,7 +375,7 @@ def symbol_mentions_stream(
         articles = P.article_frame(batch, gazetteer, securities, params)
         rows = articles.select(
             "url",
-            F.to_date("fetched_at").alias("day"),
+            C.utc_day("fetched_at").alias("day"),
             F.when(F.col("status") == "news", F.col("symbols")).alias("symbols"),
         )
         store.merge_into(batch.sparkSession, output, rows, ["url"])
