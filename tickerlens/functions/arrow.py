@@ -38,6 +38,9 @@ def arrow_map(df: DataFrame, keep: list[str], inputs: list[str], fn, outputs: T.
     ``fn`` receives a dict of column name -> list of Python values and returns
     a dict of output name -> list of values, one per input row.
     """
+    from tickerlens.session import ship_package
+
+    ship_package(df.sparkSession)
     keep_fields = [df.schema[c] for c in keep]
     out_schema = T.StructType(keep_fields + list(outputs.fields))
     out_types = [(f.name, to_arrow_type(f.dataType)) for f in outputs.fields]

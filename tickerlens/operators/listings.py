@@ -199,6 +199,9 @@ def links_recent_dedup(sighted: DataFrame, capacity: int = 1000) -> DataFrame:
     streaming pass per partition carries each crawl's memory across Arrow
     batches, so memory stays bounded by ``capacity`` however long a crawl is.
     """
+    from tickerlens.session import ship_package
+
+    ship_package(sighted.sparkSession)
     ordered = (
         sighted.select(*LINK_COLUMNS)
         .repartition("crawl_id")

@@ -92,6 +92,9 @@ def candidate_pairs(orgs: DataFrame, secs: DataFrame, threshold: int) -> DataFra
 
 def fuzzy_name_join(orgs: DataFrame, secs: DataFrame, threshold: int = DEFAULT_THRESHOLD) -> DataFrame:
     """Every (org_key, symbol) whose name score is at least ``threshold``, organisation first."""
+    from tickerlens.session import ship_package
+
+    ship_package(orgs.sparkSession)
     return (
         candidate_pairs(orgs, secs, threshold)
         .withColumn("score", score_names("org_key", "match_name"))

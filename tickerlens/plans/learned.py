@@ -29,6 +29,7 @@ from tickerlens.functions import columns as C
 from tickerlens.operators import matching as M
 from tickerlens.plans.context import Inputs
 from tickerlens.plans.match_reports import latest_labels
+from tickerlens.session import ship_package
 
 # Corporate suffix words dropped from core names.
 SUFFIX_WORDS = (
@@ -49,6 +50,7 @@ def core_name(col) -> F.Column:
 
 def pair_features(pairs: DataFrame, org="org_key", name="match_name") -> DataFrame:
     """Add the similarity features of (org, name) pairs."""
+    ship_package(pairs.sparkSession)
     out = (
         pairs.withColumn("_co", core_name(F.col(org)))
         .withColumn("_cn", core_name(F.col(name)))

@@ -10,6 +10,7 @@ from tickerlens.operators import entities as E
 from tickerlens.operators import matching as M
 from tickerlens.plans.context import Inputs
 from tickerlens.schemas import SECURITY_DESCRIPTIVE_COLUMNS
+from tickerlens.session import ship_package
 
 
 _PRESENT = " AND ".join(
@@ -172,6 +173,7 @@ def latest_labels(judgments: DataFrame) -> DataFrame:
 
 def labelled_scores(judgments: DataFrame, secs: DataFrame) -> DataFrame:
     """Latest label of each pair with the rule's score (NULL when the symbol is not listed)."""
+    ship_package(judgments.sparkSession)
     labels = latest_labels(judgments)
     return labels.join(secs.select("symbol", "match_name"), "symbol", "left").withColumn(
         "score", M.score_names(C.normalize_org_name("organization"), F.col("match_name"))

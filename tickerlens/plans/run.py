@@ -26,7 +26,7 @@ from tickerlens import schemas
 from tickerlens.plans import pipeline as P
 from tickerlens.plans.context import Inputs
 from tickerlens.plans.crawl_reports import manifest_lines
-from tickerlens.session import checkpoint_dir
+from tickerlens.session import checkpoint_dir, ship_package
 from tickerlens.sinks import store
 from tickerlens.sources import tables as S
 
@@ -34,6 +34,7 @@ from tickerlens.sources import tables as S
 def full_news_run(spark: SparkSession, inputs: str, output: str, params: P.Params | None = None) -> DataFrame:
     """Run discovery and enrichment over ``inputs`` and store news, rejects and manifests in ``output``."""
     params = params or P.Params()
+    ship_package(spark)
     providers = S.read_providers(spark, inputs)
     listings = S.read_listings(spark, inputs)
     captures = S.read_captures(spark, inputs)
