@@ -54,11 +54,6 @@ def is_missing(col) -> Column:
     return c.isNull() | c.isin("", "NA", "N/A")
 
 
-def sorted_struct_array_field(arr, field: str) -> Column:
-    """Project one field out of an array of structs."""
-    return F.transform(_c(arr), lambda x: x[field])
-
-
 _MICROS_PER_DAY = 86_400_000_000
 _MICROS_PER_HOUR = 3_600_000_000
 

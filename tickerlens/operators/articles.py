@@ -101,7 +101,3 @@ def extract_bodies(pages: DataFrame, keep: list[str], selectors=BODY_SELECTORS,
 def articles_with_content(bodies: DataFrame) -> DataFrame:
     """Pages whose body text is not NULL and not empty; white space counts as content."""
     return bodies.filter(F.col("content").isNotNull() & (F.length("content") > 0))
-
-
-def articles_without_content(bodies: DataFrame) -> DataFrame:
-    return bodies.filter(F.col("content").isNull() | (F.length("content") == 0))

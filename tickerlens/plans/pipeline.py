@@ -29,7 +29,6 @@ from tickerlens.operators import matching as M
 from tickerlens.sources.tables import scan_listings, valid_captures
 
 DEFAULT_RETRY = 5
-DEFAULT_CAPACITY = 1000
 
 
 @dataclass

@@ -91,9 +91,3 @@ def news_store_upsert(spark: SparkSession, folder: str) -> DataFrame:
 
 def stored_rejects(spark: SparkSession, output: str) -> DataFrame:
     return store.read_table_at(spark, f"{output}/rejects", schemas.REJECTS)
-
-
-def stored_manifest(spark: SparkSession, output: str, file: str) -> DataFrame:
-    """Lines of one stored manifest file, with their line numbers."""
-    text = spark.read.option("lineSep", "\n").text(f"{output}/manifests/{file}")
-    return text.select(F.col("value").alias("line"))
