@@ -135,3 +135,37 @@ def test_symbol_mentions_stream_equals_batch(spark, scratch, folder):
     got = sorted(tuple(r[c] for c in cols) for r in jobs.read_symbol_daily(spark, out).collect())
     want = sorted(tuple(r[c] for c in cols) for r in news_reports.symbol_daily_mentions(spark, folder).collect())
     assert got == want
+
+
+def test_link_dedup_stream_stops_waiting_for_a_missing_page(spark, scratch):
+    import datetime as dt
+
+    from tickerlens import schemas
+
+    t0 = dt.datetime(2026, 1, 1, tzinfo=dt.timezone.utc)
+
+    def page(crawl, page_no, links, at):
+        # Made-up listing page for the test.
+        items = "".join(f'<div class="txt"><a href="/news/{x}">{x}</a></div>' for x in links)
+        return (crawl, "p", page_no, f"u{page_no}", at, False, f"<ul>{items}</ul>")
+
+    src = os.path.join(scratch, "src", "listings")
+    os.makedirs(src)
+    schema = pq.read_schema(os.path.join(data_root(), "sf0.001", "listings.parquet"))
+    names = [f.name for f in schemas.LISTINGS.fields]
+    batches = [
+        [page(1, 0, ["a", "b"], t0), page(1, 2, ["a", "c"], t0 + dt.timedelta(minutes=2))],
+        [page(2, 0, ["z"], t0 + dt.timedelta(days=10))],
+        [page(3, 0, ["y"], t0 + dt.timedelta(days=11))],
+    ]
+    now = time.time() - 100
+    for i, rows in enumerate(batches):
+        path = os.path.join(src, f"part-{i}.parquet")
+        pq.write_table(pa.Table.from_pylist([dict(zip(names, r)) for r in rows], schema=schema), path)
+        os.utime(path, (now + i, now + i))
+    out, ck = os.path.join(scratch, "out"), os.path.join(scratch, "ck")
+    jobs.link_dedup_stream(spark, os.path.join(scratch, "src"), out, ck, max_files=1, max_wait="1 day")
+    got = sorted((r.crawl_id, r.page_no, r.link) for r in jobs.read_links(spark, out).collect())
+    root = "http://markets.example/news/"
+    assert (1, 0, root + "a") in got and (1, 0, root + "b") in got
+    assert (1, 2, root + "c") in got and (1, 2, root + "a") not in got

@@ -180,7 +180,8 @@ DEDUP_STATE = T.StructType(
 
 
 def _page_rows(parsed: DataFrame, root: str, prefix: str) -> DataFrame:
-    """One marker row per page (position -1) plus one row per anchored item."""
+    """One marker row per page (position -1) plus one row per anchored item, with the page's fetch time."""
+    times = parsed.select("crawl_id", "page_no", "fetched_at")
     marker = parsed.select(
         "crawl_id",
         "provider",
@@ -189,40 +190,68 @@ def _page_rows(parsed: DataFrame, root: str, prefix: str) -> DataFrame:
         F.lit(None).cast("string").alias("link"),
         F.lit(None).cast("string").alias("title"),
         F.lit(None).cast("string").alias("date"),
+        "fetched_at",
     )
-    items = L.sightings(L.listing_items(parsed), root, prefix).select(*[f.name for f in LINK_ROW.fields])
-    return marker.unionByName(items)
+    items = (
+        L.sightings(L.listing_items(parsed), root, prefix)
+        .select(*[f.name for f in LINK_ROW.fields])
+        .join(times, ["crawl_id", "page_no"])
+    )
+    return marker.unionByName(items).withColumn("fetched_us", F.unix_micros("fetched_at"))
+
+
+_UNIT_MICROS = {"second": 10**6, "minute": 60 * 10**6, "hour": 3600 * 10**6, "day": 86400 * 10**6, "week": 7 * 86400 * 10**6}
+
+
+def interval_micros(interval: str) -> int:
+    """Microseconds in an interval written like '2 days' or '36 hours'."""
+    amount, unit = interval.split()
+    return int(float(amount) * _UNIT_MICROS[unit.lower().rstrip("s")])
 
 
-def _dedup_state_fn(capacity: int):
+def _dedup_state_fn(capacity: int, wait_us: int | None):
+    """State: next page expected, the FIFO memory, and pages waiting for an earlier one."""
+    columns = [f.name for f in LINK_ROW.fields]
+
+    def accept(crawl, page, items, memory, out):
+        for pos in sorted(items):
+            provider, link, title, date = items[pos]
+            if memory.offer(link):
+                out.append((crawl, provider, page, pos, link, title, date))
+
     def fn(key, pdfs: Iterator[pd.DataFrame], state):
+        crawl = key[0]
         if state.exists:
             next_page, memory_json, pending_json = state.get
             memory = L.RecentLinks(capacity, json.loads(memory_json))
             pending = {
-                int(k): {int(pos): item for pos, item in items.items()} for k, items in json.loads(pending_json).items()
+                int(k): [v[0], {int(pos): item for pos, item in v[1].items()}] for k, v in json.loads(pending_json).items()
             }
         else:
             next_page, memory, pending = 0, L.RecentLinks(capacity), {}
-        for pdf in pdfs:
-            for row in pdf.itertuples(index=False):
-                page = int(row.page_no)
-                if page < next_page:
-                    continue
-                items = pending.setdefault(page, {})
-                if row.position >= 0:
-                    items[int(row.position)] = [row.provider, row.link, row.title, row.date]
         out = []
-        crawl = key[0]
-        while next_page in pending:
-            items = pending.pop(next_page)
-            for pos in sorted(items):
-                provider, link, title, date = items[pos]
-                if memory.offer(link):
-                    out.append((crawl, provider, next_page, pos, link, title, date))
-            next_page += 1
+        if state.hasTimedOut:
+            # The missing page never came within the wait: take the held pages in page order.
+            for page in sorted(pending):
+                accept(crawl, page, pending[page][1], memory, out)
+                next_page = page + 1
+            pending = {}
+        else:
+            for pdf in pdfs:
+                for row in pdf.itertuples(index=False):
+                    page = int(row.page_no)
+                    if page < next_page:
+                        continue
+                    entry = pending.setdefault(page, [int(row.fetched_us), {}])
+                    if row.position >= 0:
+                        entry[1][int(row.position)] = [row.provider, row.link, row.title, row.date]
+            while next_page in pending:
+                accept(crawl, next_page, pending.pop(next_page)[1], memory, out)
+                next_page += 1
         state.update((next_page, json.dumps(memory.snapshot()), json.dumps({str(k): v for k, v in pending.items()})))
-        yield pd.DataFrame(out, columns=[f.name for f in LINK_ROW.fields])
+        if pending and wait_us is not None:
+            state.setTimeoutTimestamp((max(v[0] for v in pending.values()) + wait_us) // 1000)
+        yield pd.DataFrame(out, columns=columns)
 
     return fn
 
@@ -236,18 +265,29 @@ def link_dedup_stream(
     root: str = C.DEFAULT_ROOT,
     prefix: str = C.DEFAULT_PREFIX,
     max_files: int = 1,
+    max_wait: str | None = None,
 ):
     """Emit sightings accepted by each crawl's recent-link memory to a Parquet sink at ``output``.
 
     Keyed state per crawl holds the next expected page number, the last
     ``capacity`` accepted links and any pages that arrived ahead of a gap.
     A crawl's pages are numbered from 0 by visit, so a page is processed only
-    once all earlier pages of its crawl have been.
+    once all earlier pages of its crawl have been.  With ``max_wait`` (an
+    interval such as '2 days') the job stops waiting for a missing page once
+    the event-time watermark on the pages' fetch time has passed the held
+    pages by that much, and takes the held pages in page order; without it the
+    result never depends on how late a page arrives.
     """
     parsed = L.parse_listing_pages(_valid_listings(table_stream(spark, source, "listings", max_files)))
     rows = _page_rows(parsed, root, prefix)
+    wait_us = None
+    timeout = GroupStateTimeout.NoTimeout
+    if max_wait is not None:
+        rows = rows.withWatermark("fetched_at", max_wait)
+        wait_us = interval_micros(max_wait)
+        timeout = GroupStateTimeout.EventTimeTimeout
     accepted = rows.groupBy("crawl_id").applyInPandasWithState(
-        _dedup_state_fn(capacity), LINK_ROW, DEDUP_STATE, "append", GroupStateTimeout.NoTimeout
+        _dedup_state_fn(capacity, wait_us), LINK_ROW, DEDUP_STATE, "append", timeout
     )
     return _run(accepted.writeStream.format("parquet").option("path", output).outputMode("append"), checkpoint)
 
