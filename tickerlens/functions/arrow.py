@@ -13,6 +13,7 @@ from pyspark.sql import types as T
 
 
 def to_arrow_type(dt: T.DataType) -> pa.DataType:
+    """Arrow type of a Spark type, for the output batches of an Arrow map stage."""
     if isinstance(dt, T.StringType):
         return pa.string()
     if isinstance(dt, T.IntegerType):

@@ -72,10 +72,12 @@ def name_score(a: str | None, b: str | None) -> int | None:
 
 
 def length_feasible(threshold: int, shorter: int, longer: int) -> bool:
+    """Whether names of these lengths can still reach ``threshold``."""
     c = 2 * threshold - 1
     return (400 - c) * shorter >= c * longer
 
 
 def edit_bound(threshold: int, total_length: int) -> int:
+    """Largest edit distance a pair of total length ``total_length`` can have and still reach ``threshold``."""
     c = 2 * threshold - 1
     return (200 - c) * total_length // 200

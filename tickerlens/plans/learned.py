@@ -42,6 +42,7 @@ TRAIN_FRACTION = 0.7
 
 
 def core_name(col) -> F.Column:
+    """Case-folded name with punctuation and corporate suffix words removed."""
     c = F.lower(col)
     c = F.regexp_replace(c, r"[^\p{L}\p{N}]+", " ")
     c = F.regexp_replace(c, r"\b(" + "|".join(SUFFIX_WORDS) + r")\b", " ")
@@ -96,12 +97,14 @@ def training_pairs(judgments: DataFrame, secs: DataFrame) -> DataFrame:
 
 
 def fit_matcher(train: DataFrame):
+    """Fit the logistic regression on labelled pairs."""
     assembler = VectorAssembler(inputCols=FEATURES, outputCol="features")
     lr = LogisticRegression(featuresCol="features", labelCol="label", maxIter=100, regParam=0.01)
     return Pipeline(stages=[assembler, lr]).fit(pair_features(train))
 
 
 def predict(model, pairs: DataFrame) -> DataFrame:
+    """Add ``p_match``, the model's match probability, to (org_key, match_name) pairs."""
     scored = model.transform(pair_features(pairs))
     return scored.withColumn("p_match", vector_to_array("probability")[1]).drop("features", "rawPrediction", "probability", "prediction")
 

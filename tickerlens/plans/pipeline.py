@@ -44,6 +44,7 @@ class Params:
 
 
 def listed_providers(providers: DataFrame) -> DataFrame:
+    """Distinct provider values of the providers table."""
     return providers.select("provider").filter(F.col("provider").isNotNull()).distinct()
 
 
@@ -157,6 +158,8 @@ def enrich_news(links: DataFrame, articles: DataFrame):
 
 @dataclass
 class RunResult:
+    """Frames produced by one run: links, news, rejects, parsed pages and the per-URL articles."""
+
     links: DataFrame
     news: DataFrame
     rejects: DataFrame

@@ -90,4 +90,5 @@ def news_store_upsert(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def stored_rejects(spark: SparkSession, output: str) -> DataFrame:
+    """The reject ledger a full run stored under ``output``."""
     return store.read_table_at(spark, f"{output}/rejects", schemas.REJECTS)

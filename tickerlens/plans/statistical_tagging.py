@@ -104,6 +104,7 @@ def _split(df: DataFrame):
 
 
 def fit_tagger(labelled: DataFrame):
+    """Fit the span classifier; returns the model and the stage mapping predictions back to type names."""
     indexer = StringIndexer(inputCol="label_name", outputCol="label", handleInvalid="error")
     tf = HashingTF(inputCol="feats", outputCol="features", numFeatures=NUM_FEATURES, binary=True)
     lr = LogisticRegression(family="multinomial", maxIter=30, regParam=0.0005, elasticNetParam=0.0)

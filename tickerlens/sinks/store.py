@@ -31,6 +31,7 @@ def _fs(spark: SparkSession, path: str):
 
 
 def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether a path exists on the file system that holds it."""
     fs, p = _fs(spark, path)
     return bool(fs.exists(p))
 
@@ -59,11 +60,13 @@ def append_table(df: DataFrame, path: str, fmt: str = "parquet") -> None:
 
 
 def read_table_at(spark: SparkSession, path: str, schema: T.StructType, fmt: str = "parquet") -> DataFrame:
+    """Read a stored table with its fixed schema."""
     return spark.read.schema(schema).format(fmt).load(path).select(*[f.name for f in schema.fields])
 
 
 # -- keyed merge store ---------------------------------------------------------
 def bucket_of(keys: list[str], buckets: int = DEFAULT_BUCKETS):
+    """Hash bucket of a row's key columns in a keyed store."""
     return F.pmod(F.xxhash64(*[F.col(k) for k in keys]), F.lit(buckets)).cast("int")
 
 

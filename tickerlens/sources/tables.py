@@ -26,26 +26,32 @@ def read_table(spark: SparkSession, folder: str, name: str, fmt: str = "parquet"
 
 
 def read_providers(spark, folder):
+    """Providers to crawl."""
     return read_table(spark, folder, "providers")
 
 
 def read_listings(spark, folder):
+    """Landed listing-page visits."""
     return read_table(spark, folder, "listings")
 
 
 def read_captures(spark, folder):
+    """Landed article fetch attempts."""
     return read_table(spark, folder, "captures")
 
 
 def read_securities(spark, folder):
+    """The listed-securities file, as raw strings."""
     return read_table(spark, folder, "securities")
 
 
 def read_gazetteer(spark, folder):
+    """The entity dictionary."""
     return read_table(spark, folder, "gazetteer")
 
 
 def read_match_judgments(spark, folder):
+    """Reviewers' labels of organisation-symbol pairs."""
     return read_table(spark, folder, "match_judgments")
 
 

@@ -120,6 +120,7 @@ def crawl_counts_stream(spark: SparkSession, source: str, output: str, checkpoin
 
 
 def read_crawl_counts(spark: SparkSession, output: str) -> DataFrame:
+    """Hourly counts kept by ``crawl_counts_stream``."""
     return store.read_store(spark, output, CRAWL_COUNTS)
 
 
@@ -155,6 +156,7 @@ def first_capture_stream(
 
 
 def read_first_captures(spark: SparkSession, output: str) -> DataFrame:
+    """First captures kept by ``first_capture_stream``."""
     return store.read_store(spark, output, FIRST_CAPTURE)
 
 
@@ -293,6 +295,7 @@ def link_dedup_stream(
 
 
 def read_links(spark: SparkSession, output: str) -> DataFrame:
+    """Sightings emitted by ``link_dedup_stream``."""
     return spark.read.schema(LINK_ROW).parquet(output)
 
 
@@ -375,10 +378,12 @@ def enrich_news_stream(
 
 
 def read_stream_news(spark: SparkSession, output: str) -> DataFrame:
+    """News kept by ``enrich_news_stream``."""
     return store.read_store(spark, f"{output}/news", schemas.NEWS)
 
 
 def read_stream_rejects(spark: SparkSession, output: str) -> DataFrame:
+    """Rejects kept by ``enrich_news_stream``."""
     return store.read_store(spark, f"{output}/rejects", schemas.REJECTS)
 
 
