@@ -159,12 +159,17 @@ OCCURRENCE = T.StructType(
 
 
 def _tag_sharded(pages, entries, keep, text_col, n_entries, shard_size):
-    """Dictionary too large to broadcast whole: scan once per bounded shard, then resolve per page."""
+    """Dictionary too large to broadcast whole: scan once per bounded shard, then resolve per page.
+
+    The ``keep`` columns must identify a page.
+    """
     sc = pages.sparkSession.sparkContext
     n_shards = -(-n_entries // shard_size)
     sharded = entries.withColumn("shard", F.pmod(F.xxhash64("entity"), F.lit(n_shards)))
+    # A key computed from the page's own key columns, so a recomputed partition
+    # (after a lost executor) gives every page the same key again.
     key = "__page_key"
-    keyed = pages.withColumn(key, F.monotonically_increasing_id()).persist()
+    keyed = pages.withColumn(key, F.to_json(F.struct(*keep))).persist()
     occurrences = None
     for shard in range(n_shards):
         part = sharded.filter(F.col("shard") == shard)
@@ -199,7 +204,7 @@ def _tag_sharded(pages, entries, keep, text_col, n_entries, shard_size):
              "start": [s for s, _ in keep_rows], "length": [n for _, n in keep_rows]}
         )
 
-    chosen = longest.groupBy(key).applyInPandas(resolve, f"{key} long, start int, length int")
+    chosen = longest.groupBy(key).applyInPandas(resolve, f"{key} string, start int, length int")
     texts = keyed.select(key, text_col)
     matched = chosen.join(texts, key).select(
         key, F.substring(F.col(text_col), F.col("start") + 1, F.col("length")).alias("entity")
