@@ -5,12 +5,12 @@ import os
 import re
 
 from conftest import data_root
-from tickerlens.plans import pipeline as P
+from tickerlens.plans import crawl_to_news as P
 from tickerlens.sources import tables as S
 
 
 def _run(spark, folder):
-    return P.run_pipeline(
+    return P.run_crawl_to_news(
         S.read_providers(spark, folder), S.read_listings(spark, folder), S.read_captures(spark, folder),
         S.read_securities(spark, folder), S.read_gazetteer(spark, folder),
     )

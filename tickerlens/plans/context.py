@@ -16,7 +16,7 @@ from tickerlens.operators import articles as A
 from tickerlens.operators import entities as E
 from tickerlens.operators import listings as L
 from tickerlens.operators import matching as M
-from tickerlens.plans import pipeline as P
+from tickerlens.plans import crawl_to_news as P
 from tickerlens.session import ship_package
 from tickerlens.sources import tables as S
 

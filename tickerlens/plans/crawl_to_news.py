@@ -167,7 +167,7 @@ class RunResult:
     articles: DataFrame
 
 
-def run_pipeline(
+def run_crawl_to_news(
     providers: DataFrame,
     listings: DataFrame,
     captures: DataFrame,

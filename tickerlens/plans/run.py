@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickerlens import schemas
-from tickerlens.plans import pipeline as P
+from tickerlens.plans import crawl_to_news as P
 from tickerlens.plans.context import Inputs
 from tickerlens.plans.crawl_reports import manifest_lines
 from tickerlens.session import checkpoint_dir, ship_package
@@ -38,7 +38,7 @@ def full_news_run(spark: SparkSession, inputs: str, output: str, params: P.Param
     providers = S.read_providers(spark, inputs)
     listings = S.read_listings(spark, inputs)
     captures = S.read_captures(spark, inputs)
-    res = P.run_pipeline(
+    res = P.run_crawl_to_news(
         providers,
         listings,
         captures,
