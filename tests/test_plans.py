@@ -61,3 +61,15 @@ def test_matching_plans_use_hash_joins_only(spark):
         plan = _plan(df)
         assert "BroadcastNestedLoopJoin" not in plan
         assert "CartesianProduct" not in plan
+
+
+def test_report_context_releases_its_frames(spark):
+    from tickerlens.plans import news_reports
+    from tickerlens.plans.context import Inputs
+
+    folder = os.path.join(data_root(), "sf0.001")
+    first = news_reports.enrich_news(spark, folder).count()
+    inp = Inputs.of(spark, folder)
+    inp.release()
+    assert Inputs.of(spark, folder) is not inp
+    assert news_reports.enrich_news(spark, folder).count() == first

@@ -52,6 +52,23 @@ class Inputs:
             self._frames[name] = df
         return df
 
+    def release(self) -> None:
+        """Unpersist every frame this context cached and forget it."""
+        for value in self._frames.values():
+            if isinstance(value, P.RunResult):
+                frames = value.__dict__.values()
+            elif isinstance(value, dict):
+                frames = value.values()
+            else:
+                frames = [value]
+            for df in frames:
+                if isinstance(df, DataFrame):
+                    df.unpersist()
+        self._frames.clear()
+        for key, inst in list(_CACHE.items()):
+            if inst is self:
+                del _CACHE[key]
+
     # -- raw tables ------------------------------------------------------
     def table(self, name: str) -> DataFrame:
         return self.cached(f"raw:{name}", lambda: S.read_table(self.spark, self.folder, name))
