@@ -37,21 +37,21 @@ def slice_count(spark: SparkSession) -> int:
     return 8 * int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
-def with_running_start(df: DataFrame, keys: list[str], order: str, value: Column, name: str) -> DataFrame:
+def with_running_start(df: DataFrame, keys: list[str], order: list[str], value: Column, name: str) -> DataFrame:
     """Add ``name``: the sum of ``value`` over the rows before this one that have the same keys.
 
     Rows are ordered by a slice, drawn from a hash of ``order``, and by
-    ``order`` within it; equal runs give equal results.  A key's rows are summed by
+    ``order``, which must tell a key's rows apart, within it; equal runs give equal results.  A key's rows are summed by
     slice first, so a key that holds most of the table is still spread over
     many tasks, and the step over all slices sees one row for each of them.
     ``df`` is read twice and should be a stored table; keys must not be null.
     """
     slices = slice_count(df.sparkSession)
-    cut = df.withColumn("_value", value.cast("long")).withColumn("_slice", F.pmod(F.xxhash64(order), F.lit(slices)))
+    cut = df.withColumn("_value", value.cast("long")).withColumn("_slice", F.pmod(F.xxhash64(*order), F.lit(slices)))
     before = Window.partitionBy(*keys).orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
     totals = cut.groupBy(*keys, "_slice").agg(F.sum("_value").alias("_total"))
     bases = totals.select(*keys, "_slice", F.coalesce(F.sum("_total").over(before), F.lit(0)).alias("_base"))
-    inside = Window.partitionBy(*keys, "_slice").orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
+    inside = Window.partitionBy(*keys, "_slice").orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
     placed = cut.withColumn("_inside", F.coalesce(F.sum("_value").over(inside), F.lit(0)))
     return (
         placed.join(bases, [*keys, "_slice"])
