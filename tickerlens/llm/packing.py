@@ -18,6 +18,7 @@ from collections import defaultdict
 
 import numpy as np
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -40,13 +41,14 @@ Plan = list[tuple[tuple[int, ...], int]]
 def document_pieces(docs: DataFrame, tokenizer: str, end_id: int, capacity: int) -> DataFrame:
     """Cut each document's ids, ``end_id`` after them, into pieces of at most ``capacity``.
 
-    Returns (doc_id, piece, start, length, ids_crc32).  Only longer documents
+    Returns (doc_id, piece, start, length, ids_crc32) and a number that tells
+    every row apart, ``row``.  Only longer documents
     are cut; their first piece takes what full pieces leave.
     """
     shared = share_tokenizer(docs.sparkSession, tokenizer)
 
     def run(batches):
-        encoder = worker_encoder(shared.value)
+        encoder, number = worker_encoder(shared.value), TaskContext.get().partitionId() << 40
         for batch in text_slices(batches, "text"):
             ids, offsets = encoder.encode(*flat_utf8(batch.column("text")))
             raw = memoryview(np.insert(ids, offsets[1:], end_id).astype("<u4")).cast("B")
@@ -59,11 +61,12 @@ def document_pieces(docs: DataFrame, tokenizer: str, end_id: int, capacity: int)
             starts = np.maximum(ends - capacity, 0)
             crc = [zlib.crc32(raw[4 * a : 4 * b]) for a, b in zip(begins[row] + starts, begins[row] + ends, strict=True)]
             yield pa.RecordBatch.from_arrays(
-                [batch.column("doc_id").take(pa.array(row)), pa.array(piece, pa.int32()), pa.array(starts), pa.array(ends - starts), pa.array(crc, pa.int64())],
-                names=["doc_id", "piece", "start", "length", "ids_crc32"],
+                [batch.column("doc_id").take(pa.array(row)), pa.array(piece, pa.int32()), pa.array(starts), pa.array(ends - starts), pa.array(crc, pa.int64()), pa.array(number + np.arange(len(row)))],
+                names=["doc_id", "piece", "start", "length", "ids_crc32", "row"],
             )
+            number += len(row)
 
-    return docs.select("doc_id", "text").mapInArrow(run, "doc_id long, piece int, start long, length long, ids_crc32 long")
+    return docs.select("doc_id", "text").mapInArrow(run, "doc_id long, piece int, start long, length long, ids_crc32 long, row long")
 
 
 def knapsack_values(prices: np.ndarray) -> np.ndarray:
@@ -158,7 +161,7 @@ def plan_packing(counts: np.ndarray) -> Plan:
 
 
 def pack_pieces(pieces: DataFrame, capacity: int) -> DataFrame:
-    """Add ``sequence_id`` and ``offset`` to stored ``pieces`` (doc_id, piece, length and any other columns).
+    """Add ``sequence_id`` and ``offset`` to stored ``pieces`` (length, row and any other columns).
 
     ``pieces`` is read several times.  The driver gathers one row per length.
     """
@@ -190,7 +193,7 @@ def pack_pieces(pieces: DataFrame, capacity: int) -> DataFrame:
                 names=[*names, "sequence_id", "offset"],
             )
 
-    ranked = with_running_start(pieces, ["length"], ["doc_id", "piece"], F.lit(1), "_rank")
+    ranked = with_running_start(pieces, ["length"], ["row"], F.lit(1), "_rank")
     schema = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in pieces.schema)
     return ranked.mapInArrow(run, f"{schema}, sequence_id long, offset long")
 
@@ -201,10 +204,10 @@ def pack_documents(docs: DataFrame, tokenizer: str | None = None, capacity: int
     Returns one row per piece: doc_id, piece, start, length, ids_crc32,
     sequence_id and offset.  A null or empty text is a piece of ``end_id``
     alone; equal texts are packed each for itself; an empty table gives no
-    rows; other columns are ignored.  Rows of one ``doc_id`` are told apart by
-    an id given on reading.
+    rows; other columns are ignored.
     """
-    return pack_pieces(staged(document_pieces(docs, tokenizer or default_tokenizer(), end_id, capacity), "pieces"), capacity)
+    pieces = staged(document_pieces(docs, tokenizer or default_tokenizer(), end_id, capacity), "pieces")
+    return pack_pieces(pieces, capacity).drop("row")
 
 
 def packed_documents(spark: SparkSession, folder: str) -> DataFrame:
