@@ -22,7 +22,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickerlens.llm.buffers import flat_utf8, ranges, text_slices
+from tickerlens.llm.buffers import REPEATING_BYTES, flat_utf8, ranges, text_slices
 from tickerlens.llm.staging import read_table, staged, with_running_start
 from tickerlens.llm.tokens import default_tokenizer, share_tokenizer, worker_encoder
 
@@ -49,7 +49,7 @@ def document_pieces(docs: DataFrame, tokenizer: str, end_id: int, capacity: int)
 
     def run(batches):
         encoder, number = worker_encoder(shared.value), TaskContext.get().partitionId() << 40
-        for batch in text_slices(batches, "text"):
+        for batch in text_slices(batches, "text", REPEATING_BYTES):
             ids, offsets = encoder.encode(*flat_utf8(batch.column("text")))
             raw = memoryview(np.insert(ids, offsets[1:], end_id).astype("<u4")).cast("B")
             sizes = np.diff(offsets) + 1

@@ -23,7 +23,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tickerlens.llm.buffers import SLICE_BYTES, binary_rows, flat_utf8, ranges, text_slices
+from tickerlens.llm.buffers import REPEATING_BYTES, SLICE_BYTES, binary_rows, flat_utf8, ranges, text_slices
 from tickerlens.llm.staging import fresh_folder, read_table, staged
 from tickerlens.llm.tokens import default_tokenizer, share_tokenizer, vocabulary_size, worker_encoder
 
@@ -75,7 +75,7 @@ def token_ids(docs: DataFrame, tokenizer: str, end_id: int) -> DataFrame:
 
     def run(batches):
         encoder = worker_encoder(shared.value)
-        for batch in text_slices(batches, "text"):
+        for batch in text_slices(batches, "text", REPEATING_BYTES):
             ids, offsets = encoder.encode(*flat_utf8(batch.column("text")))
             ids = np.insert(ids, offsets[1:], end_id).astype(kind)
             offsets = offsets + np.arange(len(offsets))

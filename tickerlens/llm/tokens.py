@@ -25,7 +25,7 @@ from tickerlens.llm.buffers import ranges
 TOKENIZER_FILE = "byte_bpe_50k.json"
 
 # Pieces a worker remembers before it starts afresh: bounds its memory.
-REMEMBERED_PIECES = 1_000_000
+REMEMBERED_PIECES = 400_000
 
 
 def default_tokenizer() -> str:

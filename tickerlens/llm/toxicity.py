@@ -21,7 +21,7 @@ import zstandard
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickerlens.llm.buffers import flat_utf8, text_slices
+from tickerlens.llm.buffers import REPEATING_BYTES, flat_utf8, text_slices
 from tickerlens.llm.language import sampled
 from tickerlens.llm.staging import read_table
 
@@ -38,7 +38,7 @@ GRAM_BUCKETS = 1 << 22
 DISTINCT_SHARE = 0.35
 DISTINCT_LEAST = 5.0
 THRESHOLDS = range(1, 9)
-REMEMBERED_WORDS = 1_000_000
+REMEMBERED_WORDS = 300_000
 # Ends every window and both dictionaries.  zstandard starts no match in a
 # block's last bytes and stores blocks that hardly shrink as they are; with an
 # ending that both know, the saving on the word itself shows.
@@ -189,7 +189,7 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     def run(batches):
         model = shared.value
         savings = WordSavings(model)
-        for batch in text_slices(batches, "text"):
+        for batch in text_slices(batches, "text", REPEATING_BYTES):
             sums = features(savings, *flat_utf8(batch.column("text"))) @ model.weights
             scores = 1 / (1 + np.exp(-np.clip(sums, -30, 30)))
             yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(scores)], names=["doc_id", "score"])
