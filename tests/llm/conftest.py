@@ -1,0 +1,30 @@
+import os
+import sys
+import tempfile
+
+import pytest
+
+sys.path.insert(0, os.path.dirname(os.path.dirname(os.path.dirname(os.path.abspath(__file__)))))
+
+DOCUMENTS = "doc_id long, text string, lang string, source string, n_chars long"
+
+
+@pytest.fixture(scope="session")
+def spark():
+    from tickerlens.session import build_session, ensure_checkpoint_dir
+
+    session = build_session("local[4]", app_name="llm-tests", conf={"spark.sql.shuffle.partitions": "4"})
+    session.sparkContext.setLogLevel("ERROR")
+    ensure_checkpoint_dir(session, tempfile.mkdtemp(prefix="llm-test-"))
+    return session
+
+
+@pytest.fixture(scope="session")
+def documents(spark):
+    """Builds a documents table from texts; doc_id counts from 0 and sources alternate."""
+
+    def build(texts):
+        rows = [(i, t, "en", None if i % 5 == 4 else f"s{i % 5}", None if t is None else len(t)) for i, t in enumerate(texts)]
+        return spark.createDataFrame(rows, DOCUMENTS)
+
+    return build

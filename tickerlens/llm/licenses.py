@@ -101,9 +101,12 @@ class NoticeIndex:
                 continue
             # A few words more on either side, for words that were added or left out.
             low, high = max(begin - RUN_WORDS, bounds[text]), min(begin + len(wanted) + RUN_WORDS, bounds[text + 1])
-            share = float(np.isin(wanted, runs[low:high]).mean())
+            there = np.isin(wanted, runs[low:high])
+            share = float(there.mean())
             if share >= CONTAINED:
-                found.append((text, self.names[notice], max(int(begin - bounds[text]), 0), len(wanted) + RUN_WORDS - 1, share))
+                known = int(there.argmax())
+                first = low + int(np.flatnonzero(runs[low:high] == wanted[known])[0]) - known
+                found.append((text, self.names[notice], max(int(first - bounds[text]), 0), len(wanted) + RUN_WORDS - 1, share))
         kept: dict[int, list[tuple]] = {}
         for one in sorted(found, key=lambda f: (f[0], -f[4], -f[3], f[2])):
             others = kept.setdefault(one[0], [])

@@ -35,6 +35,11 @@ BATCH = 16
 # Share of a sequence that configurations fill at least; what is left then goes to the best-fit pass.
 FULL = 0.998
 
+# The plan is made anew with other weights until it is this close to the sum of
+# all lengths, a bound that no packing beats, or has been made so often.
+GOOD = 1.001
+PASSES = 8
+
 Plan = list[tuple[tuple[int, ...], int]]
 
 
@@ -90,7 +95,7 @@ def dearest_filling(prices: np.ndarray, best: np.ndarray, room: int) -> list[int
     return chosen
 
 
-def fractional_configurations(counts: np.ndarray) -> dict[tuple[int, ...], float]:
+def fractional_configurations(counts: np.ndarray, weights: np.ndarray) -> dict[tuple[int, ...], float]:
     """How often to use each configuration, fractions allowed, as long as pieces are left that fill a sequence.
 
     One run of the dynamic program prices a batch of configurations: the
@@ -98,7 +103,7 @@ def fractional_configurations(counts: np.ndarray) -> dict[tuple[int, ...], float
     sequence as well as the dearest of all.
     """
     capacity = len(counts) - 1
-    sizes = np.arange(len(counts), dtype=float)
+    sizes = np.arange(len(counts)) * weights
     left = counts.astype(float)
     plan: dict[tuple[int, ...], float] = defaultdict(float)
     while (left > 0).any():
@@ -151,13 +156,24 @@ def plan_packing(counts: np.ndarray) -> Plan:
     """
     counts = np.asarray(counts, np.int64).copy()
     capacity = len(counts) - 1
-    plan: Plan = [((capacity,), int(counts[capacity]))] if counts[capacity] else []
+    full: Plan = [((capacity,), int(counts[capacity]))] if counts[capacity] else []
     counts[capacity] = 0
-    for configuration, times in fractional_configurations(counts).items():
-        if whole := int(times + 1e-6):
-            plan.append((configuration, whole))
-            np.subtract.at(counts, list(configuration), whole)
-    return plan + best_fit(counts)
+    bound, weights, best = float((counts * np.arange(capacity + 1)).sum()) / capacity, np.ones(capacity + 1), None
+    for _ in range(PASSES):
+        left, plan = counts.copy(), []
+        for configuration, times in fractional_configurations(counts, weights).items():
+            if whole := int(times + 1e-6):
+                plan.append((configuration, whole))
+                np.subtract.at(left, list(configuration), whole)
+        plan += best_fit(left)
+        if best is None or sum(n for _, n in plan) < sum(n for _, n in best):
+            best = plan
+        if sum(n for _, n in best) <= GOOD * bound + 1:
+            break
+        # What found no good place gains weight, to be placed earlier the next time.
+        weights *= np.exp(np.divide(left, counts, out=np.zeros(capacity + 1), where=counts > 0))
+        weights /= weights.max()
+    return full + best
 
 
 def pack_pieces(pieces: DataFrame, capacity: int) -> DataFrame:
