@@ -6,7 +6,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from tickerlens.functions.html import choose_body, collapse_ws, listing_page
-from tickerlens.functions.names import _matched_chars_exact, edit_bound, length_feasible, matched_chars, name_score
+from tickerlens.functions.names import edit_bound, length_feasible, matched_chars, name_score
 from tickerlens.functions.tagging import Dictionary
 from tickerlens.operators.articles import BODY_SELECTORS
 
@@ -120,6 +120,37 @@ def test_name_score_examples():
     assert name_score(None, "x") is None
 
 
+def _longest_block(a: str, alo: int, ahi: int, b: str, blo: int, bhi: int):
+    best_i, best_j, best_k = alo, blo, 0
+    prev: dict[int, int] = {}
+    for i in range(alo, ahi):
+        cur: dict[int, int] = {}
+        ch = a[i]
+        for j in range(blo, bhi):
+            if b[j] == ch:
+                k = prev.get(j - 1, 0) + 1
+                cur[j] = k
+                if k > best_k:
+                    best_i, best_j, best_k = i - k + 1, j - k + 1, k
+        prev = cur
+    return best_i, best_j, best_k
+
+
+def _matched_chars_exact(a: str, b: str) -> int:
+    total = 0
+    stack = [(0, len(a), 0, len(b))]
+    while stack:
+        alo, ahi, blo, bhi = stack.pop()
+        if alo >= ahi or blo >= bhi:
+            continue
+        i, j, k = _longest_block(a, alo, ahi, b, blo, bhi)
+        if k:
+            total += k
+            stack.append((alo, i, blo, j))
+            stack.append((i + k, ahi, j + k, bhi))
+    return total
+
+
 names = st.text(alphabet="abcAB .,-é", max_size=24)
 
 

@@ -269,3 +269,16 @@ def test_symbol_daily_mentions_in_utc_days(spark, folder):
     finally:
         spark.conf.set("spark.sql.session.timeZone", old)
     assert got == {k: len(v) for k, v in want.items()}
+
+
+def test_a_file_that_lands_later_is_read(spark, sf001, scratch):
+    folder = os.path.join(scratch, "landing")
+    os.makedirs(os.path.join(folder, "listings.parquet"))
+    for name in ("providers", "captures", "securities", "gazetteer"):
+        os.symlink(os.path.join(sf001, f"{name}.parquet"), os.path.join(folder, f"{name}.parquet"))
+    listings = spark.read.parquet(os.path.join(sf001, "listings.parquet"))
+    half = listings.filter("crawl_id % 2 = 0")
+    half.write.mode("append").parquet(os.path.join(folder, "listings.parquet"))
+    before = crawl_reports.links_first_seen(spark, folder).count()
+    listings.filter("crawl_id % 2 = 1").write.mode("append").parquet(os.path.join(folder, "listings.parquet"))
+    assert before < crawl_reports.links_first_seen(spark, folder).count() == crawl_reports.links_first_seen(spark, sf001).count()

@@ -118,3 +118,13 @@ def test_json_append_round_trip_keeps_null_versus_empty(spark, scratch):
     store.append_table(news, path, fmt="json")
     back = store.read_table_at(spark, path, schemas.NEWS, fmt="json")
     assert _as_set(back) == _as_set(news)
+
+
+def test_a_group_replaced_by_nothing_leaves_the_store(spark, scratch):
+    path = os.path.join(scratch, "groups")
+    rows = spark.createDataFrame([(g, i) for g in range(20) for i in range(3)], "g int, i int")
+    store.merge_into(spark, path, rows, ["g", "i"], bucket_keys=["g"])
+    gone = spark.createDataFrame([(3,), (4,)], "g int")
+    store.merge_into(spark, path, rows.limit(0), ["g", "i"], bucket_keys=["g"], replace=gone, replace_on=["g"])
+    left = store.read_store(spark, path, rows.schema)
+    assert left.count() == 54 and left.filter("g in (3, 4)").count() == 0

@@ -212,10 +212,10 @@ def listing_page(html: str | None, item_class: str = "txt", next_class: str = "m
         return [], None, None
     page = ParsedPage(html)
     items = []
-    next_href = None
+    next_link = None
     for el in page.elements:
-        if next_href is None and el.tag == "a" and next_class in el.classes:
-            next_href = el.href
+        if next_link is None and el.tag == "a" and next_class in el.classes:
+            next_link = el
         if item_class not in el.classes:
             continue
         anchor = None
@@ -241,4 +241,4 @@ def listing_page(html: str | None, item_class: str = "txt", next_class: str = "m
     else:
         last = items[-1]
         last_title = last["title"] if last["has_anchor"] else ""
-    return items, last_title, next_href
+    return items, last_title, next_link.href if next_link is not None else None

@@ -184,8 +184,11 @@ def top_entities_by_type(spark: SparkSession, folder: str, k: int = 10) -> DataF
 def selector_usage(spark: SparkSession, folder: str) -> DataFrame:
     """Per news host and body selector: pages, and how many came out empty."""
     inp = Inputs.of(spark, folder)
-    firsts = inp.first_captures().select("url", "attempt")
-    bodies = _all_bodies(inp).join(firsts, ["url", "attempt"], "left_semi")
+    fetched = inp.attempts().select("url", "attempt", "host", "error")
+    firsts = A.first_success_attempt(fetched, inp.params.retry).select("url", F.col("first_success").alias("attempt"))
+    # A fetched page without source has no body and still counts.
+    pages = fetched.drop("error").join(firsts, ["url", "attempt"], "left_semi")
+    bodies = pages.join(_all_bodies(inp).drop("host"), ["url", "attempt"], "left")
     return bodies.groupBy("host", "selector").agg(
         F.countDistinct("url").alias("pages"),
         F.count_if(F.col("content").isNull() | (F.length("content") == 0)).alias("empty"),

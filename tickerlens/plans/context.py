@@ -18,6 +18,7 @@ from tickerlens.operators import listings as L
 from tickerlens.operators import matching as M
 from tickerlens.plans import crawl_to_news as P
 from tickerlens.session import ship_package
+from tickerlens.sinks.store import folder_state
 from tickerlens.sources import tables as S
 
 _CACHE: dict = {}
@@ -31,14 +32,18 @@ class Inputs:
         self.folder = folder
         self.params = params or P.Params()
         self._frames: dict[str, DataFrame] = {}
+        self.state: tuple = ()
 
     @classmethod
     def of(cls, spark: SparkSession, folder: str) -> "Inputs":
         ship_package(spark)
-        key = (spark.sparkContext.applicationId, id(spark), folder)
+        key, state = (spark.sparkContext.applicationId, id(spark), folder), folder_state(spark, folder)
         inst = _CACHE.get(key)
-        if inst is None:
+        if inst is None or inst.state != state:
+            if inst is not None:  # files came or went: what was built from the old ones is stale
+                inst.release()
             inst = cls(spark, folder)
+            inst.state = state
             _CACHE[key] = inst
         return inst
 
@@ -100,7 +105,7 @@ class Inputs:
         res = self._frames.get("run")
         if res is None:
             pages = self.budgeted_pages().join(
-                F.broadcast(P.listed_providers(self.table("providers"))), "provider", "left_semi"
+                P.listed_providers(self.table("providers")), "provider", "left_semi"
             )
             links, discovery_rej, pages = P.discover_links(
                 self.table("providers"), self.table("listings"), self.params, pages=pages

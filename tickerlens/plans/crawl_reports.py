@@ -195,7 +195,7 @@ def provider_link_overlap(spark: SparkSession, folder: str) -> DataFrame:
     )
     sa = sizes.select(F.col("provider").alias("provider_a"), F.col("n").alias("na"))
     sb = sizes.select(F.col("provider").alias("provider_b"), F.col("n").alias("nb"))
-    out = shared.join(F.broadcast(sa), "provider_a").join(F.broadcast(sb), "provider_b")
+    out = shared.join(sa, "provider_a").join(sb, "provider_b")
     total = (F.col("na") + F.col("nb") - F.col("shared")).cast("long")
     return out.select(
         "provider_a", "provider_b", "shared", total.alias("total"), (F.col("shared") / total).alias("jaccard")
@@ -219,9 +219,9 @@ def manifest_lines(providers: DataFrame, links: DataFrame, pages: DataFrame) ->
     latest = crawl_start.groupBy("provider").agg(F.max(F.struct("started", "crawl_id")).alias("m")).select(
         "provider", F.col("m.crawl_id").alias("crawl_id")
     )
-    files = providers.select("provider", "provider_url").distinct().select(
-        "provider", F.concat(F.coalesce(C.provider_slug("provider_url"), F.lit("")), F.lit(".txt")).alias("file")
-    )
+    slug = F.coalesce(C.provider_slug("provider_url"), F.lit(""))
+    # Two addresses of one provider may share a slug: its lines still come once.
+    files = providers.select("provider", F.concat(slug, F.lit(".txt")).alias("file")).distinct()
     chosen = links.join(latest, ["provider", "crawl_id"]).join(files, "provider")
     line = F.concat(
         F.coalesce("link", F.lit("")),

@@ -55,7 +55,7 @@ def budgeted_pages(listings: DataFrame, providers: DataFrame | None = None, retr
     """
     pages, _ = scan_listings(listings)
     if providers is not None:
-        pages = pages.join(F.broadcast(listed_providers(providers)), "provider", "left_semi")
+        pages = pages.join(listed_providers(providers), "provider", "left_semi")
     parsed = L.parse_listing_pages(pages)
     return L.pages_within_budget(L.repeated_pages(parsed), retry)
 

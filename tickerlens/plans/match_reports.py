@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from tickerlens.functions import columns as C
 from tickerlens.operators import entities as E
 from tickerlens.operators import matching as M
+from tickerlens.operators.components import connected_components
 from tickerlens.plans.context import Inputs
 from tickerlens.schemas import SECURITY_DESCRIPTIVE_COLUMNS
 from tickerlens.session import ship_package
@@ -131,34 +132,18 @@ def alias_edges(nodes: DataFrame, threshold: int) -> DataFrame:
     return fwd.unionByName(fwd.select(F.col("dst").alias("src"), F.col("src").alias("dst"))).distinct()
 
 
-def connected_components(nodes: DataFrame, edges: DataFrame, node: str = "org_key", max_iter: int = 100) -> DataFrame:
-    """Label each node with the smallest node of its component (min-label propagation).
+def org_alias_groups(spark: SparkSession, folder: str) -> DataFrame:
+    """Alias groups of organisation spellings linked by scores of at least the threshold.
 
-    Each round is one join and one grouped minimum; labels are checkpointed to
-    the session's checkpoint folder every round so lineage stays short.  Stops
-    when no label changes.
+    A group is named by its smallest spelling; a spelling like no other is a
+    group by itself.
     """
-    from tickerlens.session import checkpoint_dir
-
-    checkpoint_dir(nodes.sparkSession)
-    labels = nodes.select(F.col(node).alias("node"), F.col(node).alias("label")).checkpoint()
-    for _ in range(max_iter):
-        spread = edges.join(labels, edges.src == labels.node).select(F.col("dst").alias("node"), "label")
-        new = labels.unionByName(spread).groupBy("node").agg(F.min("label").alias("label")).checkpoint()
-        changed = new.join(labels.withColumnRenamed("label", "old"), "node").filter(
-            F.col("label") != F.col("old")
-        ).limit(1).count()
-        labels = new
-        if changed == 0:
-            break
-    return labels.select(F.col("node").alias(node), F.col("label").alias("group_key"))
-
-
-def org_alias_groups(spark: SparkSession, folder: str) -> DataFrame:
-    """Alias groups of organisation spellings linked by scores of at least the threshold."""
     inp = Inputs.of(spark, folder)
     nodes = inp.org_keys()
-    groups = connected_components(nodes, alias_edges(nodes, inp.params.threshold))
+    linked = connected_components(alias_edges(nodes, inp.params.threshold))
+    groups = nodes.select("org_key").join(linked.withColumnRenamed("node", "org_key"), "org_key", "left").select(
+        "org_key", F.coalesce("component", "org_key").alias("group_key")
+    )
     sizes = groups.groupBy("group_key").agg(F.count(F.lit(1)).alias("group_size"))
     return groups.join(sizes, "group_key").select("org_key", "group_key", "group_size")
 
@@ -184,6 +169,7 @@ def match_threshold_evaluation(spark: SparkSession, folder: str, low: int = 80,
     """Precision and recall of the score rule against reviewers' labels for each threshold."""
     inp = Inputs.of(spark, folder)
     scored = labelled_scores(inp.table("match_judgments"), inp.securities())
+    thresholds = spark.range(low, high + 1).select(F.col("id").cast("int").alias("threshold"))
     per_t = scored.withColumn("threshold", F.explode(F.sequence(F.lit(low), F.lit(high))))
     pred = F.coalesce(F.col("score") >= F.col("threshold"), F.lit(False))
     truth = F.col("is_match")
@@ -193,6 +179,7 @@ def match_threshold_evaluation(spark: SparkSession, folder: str, low: int = 80,
         F.count_if(~pred & truth).alias("fn"),
         F.count_if(~pred & ~truth).alias("tn"),
     )
+    counts = thresholds.join(counts, "threshold", "left").na.fill(0, ["tp", "fp", "fn", "tn"])
     return counts.select(
         F.col("threshold").cast("int").alias("threshold"),
         "tp",

@@ -147,7 +147,7 @@ def news_by_symbol_of(news: DataFrame, firsts: DataFrame, symbol: DataFrame) ->
     """Stored articles whose symbols contain the one symbol in ``symbol`` (a one-row frame)."""
     hits = news.select(
         "crawl_id", "page_no", "position", "link", "title", F.explode(F.array_distinct("symbols")).alias("symbol")
-    ).join(F.broadcast(symbol.select("symbol")), "symbol")
+    ).join(symbol.select("symbol"), "symbol")
     return hits.join(firsts.select(F.col("url").alias("link"), "fetched_at"), "link", "left").select(
         "crawl_id", "page_no", "position", "link", "title", "fetched_at"
     )

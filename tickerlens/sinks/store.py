@@ -43,6 +43,16 @@ def _remove_own(spark: SparkSession, path: str) -> None:
         fs.delete(p, True)
 
 
+def folder_state(spark: SparkSession, folder: str) -> tuple:
+    """Name, size and time of every file in a folder and its subfolders: equal as long as the data is."""
+    fs, p = _fs(spark, folder)
+    files, found = fs.listFiles(p, True), []
+    while files.hasNext():
+        f = files.next()
+        found.append((f.getPath().toString(), f.getLen(), f.getModificationTime()))
+    return tuple(sorted(found))
+
+
 def _list(spark: SparkSession, path: str):
     fs, p = _fs(spark, path)
     return [(s.getPath().getName(), s.getPath().toString(), s.isDirectory()) for s in fs.listStatus(p)]
@@ -61,7 +71,7 @@ def append_table(df: DataFrame, path: str, fmt: str = "parquet") -> None:
 
 def read_table_at(spark: SparkSession, path: str, schema: T.StructType, fmt: str = "parquet") -> DataFrame:
     """Read a stored table with its fixed schema."""
-    return spark.read.schema(schema).format(fmt).load(path).select(*[f.name for f in schema.fields])
+    return spark.read.schema(schema).format(fmt).load(path).select(*[f.name for f in schema.fields]).na.drop("all")
 
 
 # -- keyed merge store ---------------------------------------------------------
@@ -89,21 +99,27 @@ def merge_into(
     and ``replace_on`` their columns, a group's old rows all go even when the
     new input has fewer rows for it.  ``bucket_keys`` chooses the hash bucket
     and must be among ``replace_on`` so a group lives in one bucket.
+
+    Every bucket that is touched is rewritten, one that loses all its rows too:
+    each gets a row without values, which readers leave out.  The merged
+    buckets are first written in full to a staging folder.  It is removed once
+    they are in place; should that last step fail, it stays, and the error names it.
     """
     bucket_keys = bucket_keys or keys
     replace_on = replace_on or keys
     if not set(bucket_keys) <= set(replace_on) or not set(bucket_keys) <= set(keys):
         raise ValueError("bucket_keys must be among both keys and replace_on")
-    incoming = incoming.dropDuplicates(keys).withColumn(BUCKET, bucket_of(bucket_keys, buckets))
+    incoming = incoming.dropDuplicates(keys).withColumn(BUCKET, bucket_of(bucket_keys, buckets)).persist()
     if replace is None:
         replace_keys = incoming.select(*replace_on, BUCKET)
     else:
         replace_keys = replace.select(*replace_on).distinct().withColumn(BUCKET, bucket_of(bucket_keys, buckets))
     if path_exists(spark, path):
         touched = replace_keys.select(BUCKET).unionByName(incoming.select(BUCKET)).distinct()
-        existing = spark.read.schema(incoming.schema).parquet(path).join(F.broadcast(touched), BUCKET, "left_semi")
+        stored = spark.read.schema(incoming.schema).parquet(path).na.drop("all", subset=keys)
+        existing = stored.join(touched, BUCKET, "left_semi")
         kept = existing.join(replace_keys.select(*replace_on), replace_on, "left_anti")
-        merged = kept.unionByName(incoming)
+        merged = kept.unionByName(incoming).unionByName(touched, allowMissingColumns=True)
     else:
         merged = incoming
     staging = f"{path}/_staging-{uuid.uuid4().hex}"
@@ -116,14 +132,17 @@ def merge_into(
             .partitionBy(BUCKET)
             .parquet(path)
         )
+    except Exception as error:
+        raise RuntimeError(f"buckets of {path} were not all replaced; their merged rows are in {staging}") from error
     finally:
-        _remove_own(spark, staging)
+        incoming.unpersist()
+    _remove_own(spark, staging)
 
 
 def read_store(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     """Rows of a keyed store, without its bucket column."""
     full = T.StructType(list(schema.fields) + [T.StructField(BUCKET, T.IntegerType())])
-    return spark.read.schema(full).parquet(path).select(*[f.name for f in schema.fields])
+    return spark.read.schema(full).parquet(path).select(*[f.name for f in schema.fields]).na.drop("all")
 
 
 # -- link manifests ------------------------------------------------------------

@@ -358,10 +358,10 @@ def enrich_news_stream(
         touched = parsed.select("crawl_id").distinct()
         landed = (
             sp.read.parquet(landed_path)
-            .join(F.broadcast(touched.withColumn(store.BUCKET, store.bucket_of(["crawl_id"]))), [store.BUCKET, "crawl_id"], "left_semi")
+            .join(touched.withColumn(store.BUCKET, store.bucket_of(["crawl_id"])), [store.BUCKET, "crawl_id"], "left_semi")
             .drop(store.BUCKET, "batch_id")
             .dropDuplicates(["crawl_id", "page_no"])
-            .join(F.broadcast(listed), "provider", "left_semi")
+            .join(listed, "provider", "left_semi")
         )
         budgeted = L.pages_within_budget(L.repeated_pages(landed), params.retry)
         links, discovery_rej, _ = P.discover_links(providers, None, params, pages=budgeted)
