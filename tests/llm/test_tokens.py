@@ -9,6 +9,7 @@ import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
+from document_tables import documents
 from tickerlens.llm import packing, token_files
 from tickerlens.llm.buffers import flat_utf8
 from tickerlens.llm.staging import fresh_folder
