@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 
 from conftest import data_root
 from tickerlens import schemas
-from tickerlens.plans import news_reports, run
+from tickerlens.plans import crawl_reports, news_reports, run
 from tickerlens.sinks import store
 
 
@@ -93,10 +93,13 @@ def test_full_run_writes_everything_and_reruns_identically(spark, scratch):
         assert "reason" in quarantined.columns and quarantined.filter("reason IS NULL").count() == 0
     assert {m: open(os.path.join(out, "manifests", m), encoding="utf-8").read() for m in manifests} == texts
     lines = {}
-    for r in news_reports_lines(spark, folder):
+    for r in run.link_manifest_export(spark, folder).collect():
         lines.setdefault(r.file, []).append((r.line_no, r.line))
     for name, rows in lines.items():
         assert texts[name] == "".join(line for _, line in sorted(rows))
+    assert all(texts[name] == "" for name in set(texts) - set(lines))
+    empty = {r.provider: r.crawls for r in spark.read.parquet(os.path.join(out, "empty_providers")).collect()}
+    assert empty == {r.provider: r.crawls for r in crawl_reports.empty_providers(spark, folder).collect()}
     for text in texts.values():
         for line in text.splitlines(keepends=True):
             assert line.endswith(" \n") and "| " in line
@@ -106,12 +109,6 @@ def _visible(path):
     return sorted(n for n in os.listdir(path) if not n.startswith((".", "_")))
 
 
-def news_reports_lines(spark, folder):
-    from tickerlens.plans import crawl_reports
-
-    return crawl_reports.link_manifest_export(spark, folder).collect()
-
-
 def test_json_append_round_trip_keeps_null_versus_empty(spark, scratch):
     news = _news_rows(spark)
     path = os.path.join(scratch, "news-json")
@@ -128,3 +125,25 @@ def test_a_group_replaced_by_nothing_leaves_the_store(spark, scratch):
     store.merge_into(spark, path, rows.limit(0), ["g", "i"], bucket_keys=["g"], replace=gone, replace_on=["g"])
     left = store.read_store(spark, path, rows.schema)
     assert left.count() == 54 and left.filter("g in (3, 4)").count() == 0
+
+
+def test_manifests_hold_the_latest_crawl_of_all_providers_that_share_a_file(spark, scratch):
+    providers = spark.createDataFrame(
+        [("a", "http://x.example/n/a"), ("a", "http://x.example/m/a"), ("b", "http://x.example/b"), ("c", "http://y.example/b"), ("d", "http://y.example/d")],
+        "provider string, provider_url string",
+    )
+    pages = spark.sql(
+        "SELECT * FROM VALUES ('a', 1L, timestamp'2026-01-01'), ('a', 2L, timestamp'2026-01-02'), ('b', 3L, timestamp'2026-01-03'),"
+        " ('c', 4L, timestamp'2026-01-03') AS t(provider, crawl_id, fetched_at)"
+    )
+    links = spark.createDataFrame(
+        [("a", 1, 0, 0, "old", "t", None), ("b", 3, 0, 0, "lost", "t", None), ("c", 4, 0, 1, "k2", "", " d"), ("c", 4, 0, 0, "k1", "t", None)],
+        "provider string, crawl_id long, page_no int, position int, link string, title string, date string",
+    )
+    files = crawl_reports.manifest_files(providers, pages)
+    os.makedirs(scratch, exist_ok=True)
+    with open(os.path.join(scratch, "a.txt"), "w") as earlier:
+        earlier.write("old| t| \n")
+    store.write_manifests(files, crawl_reports.manifest_lines(files, links), scratch)
+    texts = {n: open(os.path.join(scratch, n), encoding="utf-8").read() for n in _visible(scratch)}
+    assert texts == {"a.txt": "", "b.txt": "k1| t| \nk2| | d \n"}

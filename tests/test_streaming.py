@@ -1,5 +1,6 @@
 """Streaming jobs equal their batch counterparts, across late rows, repeats and restarts."""
 
+import datetime as dt
 import os
 import random
 import time
@@ -137,35 +138,30 @@ def test_symbol_mentions_stream_equals_batch(spark, scratch, folder):
     assert got == want
 
 
-def test_link_dedup_stream_stops_waiting_for_a_missing_page(spark, scratch):
-    import datetime as dt
-
+def test_link_dedup_stream_is_corrected_when_a_missing_page_arrives(spark, scratch):
     from tickerlens import schemas
 
     t0 = dt.datetime(2026, 1, 1, tzinfo=dt.timezone.utc)
 
-    def page(crawl, page_no, links, at):
+    def page(crawl, page_no, links):
         # Made-up listing page for the test.
         items = "".join(f'<div class="txt"><a href="/news/{x}">{x}</a></div>' for x in links)
-        return (crawl, "p", page_no, f"u{page_no}", at, False, f"<ul>{items}</ul>")
+        return (crawl, "p", page_no, f"u{page_no}", t0, False, f"<ul>{items}</ul>")
 
-    src = os.path.join(scratch, "src", "listings")
-    os.makedirs(src)
+    src = os.path.join(scratch, "src")
+    os.makedirs(os.path.join(src, "listings"))
     schema = pq.read_schema(os.path.join(data_root(), "sf0.001", "listings.parquet"))
     names = [f.name for f in schemas.LISTINGS.fields]
-    batches = [
-        [page(1, 0, ["a", "b"], t0), page(1, 2, ["a", "c"], t0 + dt.timedelta(minutes=2))],
-        [page(2, 0, ["z"], t0 + dt.timedelta(days=10))],
-        [page(3, 0, ["y"], t0 + dt.timedelta(days=11))],
-    ]
-    now = time.time() - 100
-    for i, rows in enumerate(batches):
-        path = os.path.join(src, f"part-{i}.parquet")
-        pq.write_table(pa.Table.from_pylist([dict(zip(names, r)) for r in rows], schema=schema), path)
-        os.utime(path, (now + i, now + i))
     out, ck = os.path.join(scratch, "out"), os.path.join(scratch, "ck")
-    jobs.link_dedup_stream(spark, os.path.join(scratch, "src"), out, ck, max_files=1, max_wait="1 day")
-    got = sorted((r.crawl_id, r.page_no, r.link) for r in jobs.read_links(spark, out).collect())
-    root = "http://markets.example/news/"
-    assert (1, 0, root + "a") in got and (1, 0, root + "b") in got
-    assert (1, 2, root + "c") in got and (1, 2, root + "a") not in got
+
+    def land(number, rows):
+        path = os.path.join(src, "listings", f"part-{number}.parquet")
+        pq.write_table(pa.Table.from_pylist([dict(zip(names, r)) for r in rows], schema=schema), path)
+        jobs.link_dedup_stream(spark, src, out, ck, capacity=2)
+        got = jobs.read_links(spark, out).collect()
+        return sorted((r.crawl_id, r.page_no, r.link.rsplit("/", 1)[1]) for r in got)
+
+    assert land(0, [page(1, 0, "a"), page(1, 2, "b"), page(1, 3, "ac")]) == [(1, 0, "a"), (1, 2, "b"), (1, 3, "c")]
+    assert land(1, [page(2, 5, "z")]) == [(1, 0, "a"), (1, 2, "b"), (1, 3, "c"), (2, 5, "z")]
+    # Page 1 pushes 'a' out of the memory: 'b' is no longer new on page 2, and 'a' is on page 3.
+    assert land(2, [page(1, 1, "bd")]) == [(1, 0, "a"), (1, 1, "b"), (1, 1, "d"), (1, 3, "a"), (1, 3, "c"), (2, 5, "z")]

@@ -163,12 +163,10 @@ class RecentLinks:
 
     __slots__ = ("capacity", "order", "members")
 
-    def __init__(self, capacity: int, links=()):
+    def __init__(self, capacity: int):
         self.capacity = capacity
         self.order = deque()
         self.members: dict[str, int] = {}
-        for link in links:
-            self._push(link)
 
     def _push(self, link):
         self.order.append(link)
@@ -188,9 +186,6 @@ class RecentLinks:
         self._push(link)
         return True
 
-    def snapshot(self):
-        return list(self.order)
-
 
 def links_recent_dedup(sighted: DataFrame, capacity: int = 1000) -> DataFrame:
     """Accept a sighting unless its link is among the last ``capacity`` accepted in its crawl.

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from tickerlens.functions import columns as C
 from tickerlens.operators import listings as L
 from tickerlens.plans.context import Inputs
+from tickerlens.plans.crawl_to_news import listed_providers
 
 
 # Reference SQL (DuckDB, tables as views): distinct providers with their URL slug.
@@ -148,19 +149,24 @@ def discover_links(spark: SparkSession, folder: str) -> DataFrame:
     return Inputs.of(spark, folder).run().links
 
 
-def empty_providers(spark: SparkSession, folder: str) -> DataFrame:
-    """Listed providers that yielded no link in any crawl, with their number of crawls."""
-    inp = Inputs.of(spark, folder)
-    listed = inp.table("providers").select("provider").filter(F.col("provider").isNotNull()).distinct()
-    with_links = inp.run().links.select("provider").distinct()
-    crawls = inp.listing_pages().groupBy("provider").agg(F.countDistinct("crawl_id").alias("crawls"))
+def providers_without_links(providers: DataFrame, links: DataFrame, pages: DataFrame) -> DataFrame:
+    """Listed providers with no row in ``links``, with their number of crawls in ``pages``."""
+    crawls = pages.groupBy("provider").agg(F.countDistinct("crawl_id").alias("crawls"))
     return (
-        listed.join(with_links, "provider", "left_anti")
+        listed_providers(providers)
+        .join(links.select("provider").distinct(), "provider", "left_anti")
         .join(crawls, "provider", "left")
         .select("provider", F.coalesce("crawls", F.lit(0)).cast("long").alias("crawls"))
     )
 
 
+def empty_providers(spark: SparkSession, folder: str) -> DataFrame:
+    """Listed providers that yielded no link in any crawl, with their number of crawls."""
+    inp = Inputs.of(spark, folder)
+    res = inp.run()
+    return providers_without_links(inp.table("providers"), res.links, res.pages)
+
+
 def cross_provider_links(spark: SparkSession, folder: str) -> DataFrame:
     """Links listed by more than one provider (syndicated stories)."""
     inp = Inputs.of(spark, folder)
@@ -208,21 +214,22 @@ def approx_distinct_links(spark: SparkSession, folder: str, rsd: float = 0.01) -
     return links.groupBy("provider").agg(F.approx_count_distinct("link", rsd).cast("double").alias("distinct_links"))
 
 
-def manifest_lines(providers: DataFrame, links: DataFrame, pages: DataFrame) -> DataFrame:
-    """Lines of each provider's link manifest, for its latest crawl only.
+def manifest_files(providers: DataFrame, pages: DataFrame) -> DataFrame:
+    """(file, provider, crawl_id): each link manifest and the one crawl it holds.
 
-    A provider's file is named by its URL's slug plus '.txt'.  The latest crawl
-    is the one whose first page was fetched last (ties to the greater crawl_id).
-    Each line is ``link| title|date `` and a newline, with no escaping.
+    A file is named by a provider URL's slug plus '.txt'.  It holds the crawl
+    whose first page was fetched last (ties to the greater crawl_id), among all
+    crawls of the providers whose URLs give that name.
     """
-    crawl_start = pages.groupBy("provider", "crawl_id").agg(F.min("fetched_at").alias("started"))
-    latest = crawl_start.groupBy("provider").agg(F.max(F.struct("started", "crawl_id")).alias("m")).select(
-        "provider", F.col("m.crawl_id").alias("crawl_id")
-    )
     slug = F.coalesce(C.provider_slug("provider_url"), F.lit(""))
-    # Two addresses of one provider may share a slug: its lines still come once.
     files = providers.select("provider", F.concat(slug, F.lit(".txt")).alias("file")).distinct()
-    chosen = links.join(latest, ["provider", "crawl_id"]).join(files, "provider")
+    crawls = pages.groupBy("provider", "crawl_id").agg(F.min("fetched_at").alias("started"))
+    latest = crawls.join(files, "provider").groupBy("file").agg(F.max(F.struct("started", "crawl_id", "provider")).alias("m"))
+    return latest.select("file", "m.provider", "m.crawl_id")
+
+
+def manifest_lines(files: DataFrame, links: DataFrame) -> DataFrame:
+    """Lines of the link manifests in ``files``: ``link| title|date `` and a newline, with no escaping."""
     line = F.concat(
         F.coalesce("link", F.lit("")),
         F.lit("| "),
@@ -232,11 +239,6 @@ def manifest_lines(providers: DataFrame, links: DataFrame, pages: DataFrame) ->
         F.lit(" \n"),
     )
     w = Window.partitionBy("file").orderBy("page_no", "position")
-    return chosen.select("file", F.row_number().over(w).cast("int").alias("line_no"), line.alias("line"), "provider")
-
-
-def link_manifest_export(spark: SparkSession, folder: str) -> DataFrame:
-    """Lines of the per-provider link manifests."""
-    inp = Inputs.of(spark, folder)
-    res = inp.run()
-    return manifest_lines(inp.table("providers"), res.links, res.pages).select("file", "line_no", "line")
+    return links.join(files, ["provider", "crawl_id"]).select(
+        "file", F.row_number().over(w).cast("int").alias("line_no"), line.alias("line")
+    )

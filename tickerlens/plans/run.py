@@ -6,8 +6,9 @@ once, and writes under ``output``:
 
 * ``news/``: the enriched news table (Parquet), replaced on every run;
 * ``rejects/``: the reject ledger, replaced on every run;
-* ``manifests/<slug>.txt``: one link manifest per provider (latest crawl);
-* ``empty_providers/``: listed providers that gave no link;
+* ``manifests/<slug>.txt``: one link manifest per provider (latest crawl; empty
+  if that crawl gave no link);
+* ``empty_providers/``: listed providers that gave no link, with their crawls;
 * ``quarantine/listings`` and ``quarantine/captures``: landed rows that failed
   validation, with the reason.
 
@@ -24,8 +25,9 @@ from pyspark.sql import functions as F
 
 from tickerlens import schemas
 from tickerlens.plans import crawl_to_news as P
+from tickerlens.plans import news_reports
 from tickerlens.plans.context import Inputs
-from tickerlens.plans.crawl_reports import manifest_lines
+from tickerlens.plans.crawl_reports import manifest_files, manifest_lines, providers_without_links
 from tickerlens.session import checkpoint_dir, ship_package
 from tickerlens.sinks import store
 from tickerlens.sources import tables as S
@@ -46,19 +48,16 @@ def full_news_run(spark: SparkSession, inputs: str, output: str, params: P.Param
         S.read_gazetteer(spark, inputs),
         params,
     )
-    res.news.write.mode("overwrite").option("partitionOverwriteMode", "static").parquet(f"{output}/news")
-    res.rejects.select(*schemas.REJECT_COLUMNS).write.mode("overwrite").option(
-        "partitionOverwriteMode", "static"
-    ).parquet(f"{output}/rejects")
-    lines = manifest_lines(providers, res.links, res.pages)
-    store.write_manifests(lines, f"{output}/manifests")
-    listed = P.listed_providers(providers)
-    empty = listed.join(res.links.select("provider").distinct(), "provider", "left_anti")
-    empty.write.mode("overwrite").option("partitionOverwriteMode", "static").parquet(f"{output}/empty_providers")
-    for name, quarantined in (("listings", S.scan_listings(listings)[1]), ("captures", S.scan_captures(captures)[1])):
-        quarantined.write.mode("overwrite").option("partitionOverwriteMode", "static").parquet(
-            f"{output}/quarantine/{name}"
-        )
+    files = manifest_files(providers, res.pages)
+    store.write_manifests(files, manifest_lines(files, res.links), f"{output}/manifests")
+    for name, rows in (
+        ("news", res.news),
+        ("rejects", res.rejects.select(*schemas.REJECT_COLUMNS)),
+        ("empty_providers", providers_without_links(providers, res.links, res.pages)),
+        ("quarantine/listings", S.scan_listings(listings)[1]),
+        ("quarantine/captures", S.scan_captures(captures)[1]),
+    ):
+        rows.write.mode("overwrite").option("partitionOverwriteMode", "static").parquet(f"{output}/{name}")
     return store.read_table_at(spark, f"{output}/news", schemas.NEWS)
 
 
@@ -89,6 +88,23 @@ def news_store_upsert(spark: SparkSession, folder: str) -> DataFrame:
     return store.read_store(spark, path, schemas.NEWS)
 
 
+def link_manifest_export(spark: SparkSession, folder: str) -> DataFrame:
+    """Write one link manifest per provider and return the lines written."""
+    inp = Inputs.of(spark, folder)
+    res = inp.run()
+    files = manifest_files(inp.table("providers"), res.pages)
+    lines = manifest_lines(files, res.links)
+    store.write_manifests(files, lines, f"{output_folder(spark, 'manifests')}/manifests")
+    return lines
+
+
+def reject_ledger(spark: SparkSession, folder: str) -> DataFrame:
+    """Store every dropped page, item and link with its stage and reason, and read the ledger back."""
+    output = output_folder(spark, "rejects")
+    store.append_table(news_reports.reject_ledger(spark, folder), f"{output}/rejects")
+    return stored_rejects(spark, output)
+
+
 def stored_rejects(spark: SparkSession, output: str) -> DataFrame:
     """The reject ledger a full run stored under ``output``."""
     return store.read_table_at(spark, f"{output}/rejects", schemas.REJECTS)

@@ -153,12 +153,12 @@ def _rename_options(spark, option):
     return arr
 
 
-def write_manifests(lines: DataFrame, out_dir: str) -> list[str]:
-    """Overwrite one text file per manifest name with its lines in ``line_no`` order.
+def write_manifests(files: DataFrame, lines: DataFrame, out_dir: str) -> list[str]:
+    """Overwrite one text file per row of ``files`` (file) with its lines in ``line_no`` order.
 
     ``lines`` has (file, line_no, line); each line already ends with a newline.
     Each file's lines are written by one task, then moved to ``out_dir/<file>``.
-    Returns the file names written.
+    A file without lines is left empty.  Returns the file names written.
     """
     spark = lines.sparkSession
     staging = f"{out_dir}/_staging-{uuid.uuid4().hex}"
@@ -188,6 +188,11 @@ def write_manifests(lines: DataFrame, out_dir: str) -> list[str]:
                 raise RuntimeError(f"expected one part file for manifest {target_name}, found {len(parts)}")
             fc.rename(jvm.org.apache.hadoop.fs.Path(parts[0]), target, _rename_options(spark, overwrite))
             written.append(target_name)
+        for row in files.select("file").distinct().toLocalIterator():
+            if row.file not in written:
+                fs, target = _fs(spark, f"{out_dir}/{row.file}")
+                fs.create(target, True).close()
+                written.append(row.file)
     finally:
         _remove_own(spark, staging)
     return written

@@ -12,9 +12,8 @@ duplicates its rows.
   provider; copies of a page are dropped however far apart they arrive.
 * ``first_capture_stream``: each URL's first successful attempt within the
   retry limit; a late earlier attempt replaces a later one.
-* ``link_dedup_stream``: the crawler's bounded recent-link memory carried per
-  crawl across micro-batches with ``applyInPandasWithState``; pages are taken
-  in page order even when they arrive out of order.
+* ``link_dedup_stream``: the sightings accepted by each crawl's bounded
+  recent-link memory, corrected when a page arrives late.
 * ``enrich_news_stream``: each micro-batch of listing pages is landed, and the
   crawls it touches are re-derived from everything landed so far, so late or
   repeated pages give the same news as one batch run.
@@ -24,14 +23,9 @@ duplicates its rows.
 
 from __future__ import annotations
 
-import json
-from collections.abc import Iterator
-
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
-from pyspark.sql.streaming.state import GroupStateTimeout
 
 from tickerlens import schemas
 from tickerlens.functions import columns as C
@@ -160,6 +154,32 @@ def read_first_captures(spark: SparkSession, output: str) -> DataFrame:
     return store.read_store(spark, output, FIRST_CAPTURE)
 
 
+# -- landed pages -----------------------------------------------------------------
+def _land_pages(parsed: DataFrame, path: str, batch_id: int) -> DataFrame:
+    """Land a micro-batch's parsed pages under ``path`` and return every landed page of the crawls it touches.
+
+    The batch overwrites its own partition, so a replay lands it once.  Pages
+    lie in hash buckets of their crawl: only touched buckets are read back.
+    """
+    stored = parsed.withColumn(store.BUCKET, store.bucket_of(["crawl_id"])).withColumn(
+        "batch_id", F.lit(batch_id).cast("long")
+    )
+    (
+        stored.write.mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic")
+        .partitionBy(store.BUCKET, "batch_id")
+        .parquet(path)
+    )
+    touched = stored.select(store.BUCKET, "crawl_id").distinct()
+    return (
+        parsed.sparkSession.read.schema(stored.schema)
+        .parquet(path)
+        .join(touched, [store.BUCKET, "crawl_id"], "left_semi")
+        .drop(store.BUCKET, "batch_id")
+        .dropDuplicates(["crawl_id", "page_no"])
+    )
+
+
 # -- recent-link memory across micro-batches ------------------------------------------
 LINK_ROW = T.StructType(
     [
@@ -172,90 +192,6 @@ LINK_ROW = T.StructType(
         T.StructField("date", T.StringType()),
     ]
 )
-DEDUP_STATE = T.StructType(
-    [
-        T.StructField("next_page", T.IntegerType()),
-        T.StructField("memory", T.StringType()),
-        T.StructField("pending", T.StringType()),
-    ]
-)
-
-
-def _page_rows(parsed: DataFrame, root: str, prefix: str) -> DataFrame:
-    """One marker row per page (position -1) plus one row per anchored item, with the page's fetch time."""
-    times = parsed.select("crawl_id", "page_no", "fetched_at")
-    marker = parsed.select(
-        "crawl_id",
-        "provider",
-        "page_no",
-        F.lit(-1).alias("position"),
-        F.lit(None).cast("string").alias("link"),
-        F.lit(None).cast("string").alias("title"),
-        F.lit(None).cast("string").alias("date"),
-        "fetched_at",
-    )
-    items = (
-        L.sightings(L.listing_items(parsed), root, prefix)
-        .select(*[f.name for f in LINK_ROW.fields])
-        .join(times, ["crawl_id", "page_no"])
-    )
-    return marker.unionByName(items).withColumn("fetched_us", F.unix_micros("fetched_at"))
-
-
-_UNIT_MICROS = {"second": 10**6, "minute": 60 * 10**6, "hour": 3600 * 10**6, "day": 86400 * 10**6, "week": 7 * 86400 * 10**6}
-
-
-def interval_micros(interval: str) -> int:
-    """Microseconds in an interval written like '2 days' or '36 hours'."""
-    amount, unit = interval.split()
-    return int(float(amount) * _UNIT_MICROS[unit.lower().rstrip("s")])
-
-
-def _dedup_state_fn(capacity: int, wait_us: int | None):
-    """State: next page expected, the FIFO memory, and pages waiting for an earlier one."""
-    columns = [f.name for f in LINK_ROW.fields]
-
-    def accept(crawl, page, items, memory, out):
-        for pos in sorted(items):
-            provider, link, title, date = items[pos]
-            if memory.offer(link):
-                out.append((crawl, provider, page, pos, link, title, date))
-
-    def fn(key, pdfs: Iterator[pd.DataFrame], state):
-        crawl = key[0]
-        if state.exists:
-            next_page, memory_json, pending_json = state.get
-            memory = L.RecentLinks(capacity, json.loads(memory_json))
-            pending = {
-                int(k): [v[0], {int(pos): item for pos, item in v[1].items()}] for k, v in json.loads(pending_json).items()
-            }
-        else:
-            next_page, memory, pending = 0, L.RecentLinks(capacity), {}
-        out = []
-        if state.hasTimedOut:
-            # The missing page never came within the wait: take the held pages in page order.
-            for page in sorted(pending):
-                accept(crawl, page, pending[page][1], memory, out)
-                next_page = page + 1
-            pending = {}
-        else:
-            for pdf in pdfs:
-                for row in pdf.itertuples(index=False):
-                    page = int(row.page_no)
-                    if page < next_page:
-                        continue
-                    entry = pending.setdefault(page, [int(row.fetched_us), {}])
-                    if row.position >= 0:
-                        entry[1][int(row.position)] = [row.provider, row.link, row.title, row.date]
-            while next_page in pending:
-                accept(crawl, next_page, pending.pop(next_page)[1], memory, out)
-                next_page += 1
-        state.update((next_page, json.dumps(memory.snapshot()), json.dumps({str(k): v for k, v in pending.items()})))
-        if pending and wait_us is not None:
-            state.setTimeoutTimestamp((max(v[0] for v in pending.values()) + wait_us) // 1000)
-        yield pd.DataFrame(out, columns=columns)
-
-    return fn
 
 
 def link_dedup_stream(
@@ -267,36 +203,40 @@ def link_dedup_stream(
     root: str = C.DEFAULT_ROOT,
     prefix: str = C.DEFAULT_PREFIX,
     max_files: int = 1,
-    max_wait: str | None = None,
 ):
-    """Emit sightings accepted by each crawl's recent-link memory to a Parquet sink at ``output``.
-
-    Keyed state per crawl holds the next expected page number, the last
-    ``capacity`` accepted links and any pages that arrived ahead of a gap.
-    A crawl's pages are numbered from 0 by visit, so a page is processed only
-    once all earlier pages of its crawl have been.  With ``max_wait`` (an
-    interval such as '2 days') the job stops waiting for a missing page once
-    the event-time watermark on the pages' fetch time has passed the held
-    pages by that much, and takes the held pages in page order; without it the
-    result never depends on how late a page arrives.
+    """Keep the sightings accepted by each crawl's recent-link memory in ``output``/links.
+
+    What the memory accepts depends on all earlier pages of the crawl, and a
+    page may arrive after later ones.  Each micro-batch therefore lands its
+    pages, parsed, under ``output``/landed, takes the crawls it touches once
+    more in page order, holding ``capacity`` links per crawl, and replaces
+    their stored rows.  A missing page holds nothing back; when it arrives, the
+    crawl's rows are corrected.
     """
-    parsed = L.parse_listing_pages(_valid_listings(table_stream(spark, source, "listings", max_files)))
-    rows = _page_rows(parsed, root, prefix)
-    wait_us = None
-    timeout = GroupStateTimeout.NoTimeout
-    if max_wait is not None:
-        rows = rows.withWatermark("fetched_at", max_wait)
-        wait_us = interval_micros(max_wait)
-        timeout = GroupStateTimeout.EventTimeTimeout
-    accepted = rows.groupBy("crawl_id").applyInPandasWithState(
-        _dedup_state_fn(capacity, wait_us), LINK_ROW, DEDUP_STATE, "append", timeout
-    )
-    return _run(accepted.writeStream.format("parquet").option("path", output).outputMode("append"), checkpoint)
+
+    def process(batch: DataFrame, batch_id: int):
+        pages, _ = S.scan_listings(batch)
+        parsed = L.parse_listing_pages(pages).persist()
+        landed = _land_pages(parsed, f"{output}/landed", batch_id)
+        accepted = L.links_recent_dedup(L.sightings(L.listing_items(landed), root, prefix), capacity)
+        store.merge_into(
+            batch.sparkSession,
+            f"{output}/links",
+            accepted,
+            ["crawl_id", "page_no", "position"],
+            bucket_keys=["crawl_id"],
+            replace=parsed.select("crawl_id"),
+            replace_on=["crawl_id"],
+        )
+        parsed.unpersist()
+
+    stream = table_stream(spark, source, "listings", max_files)
+    return _run(stream.writeStream.foreachBatch(process), checkpoint)
 
 
 def read_links(spark: SparkSession, output: str) -> DataFrame:
-    """Sightings emitted by ``link_dedup_stream``."""
-    return spark.read.schema(LINK_ROW).parquet(output)
+    """Sightings kept by ``link_dedup_stream``."""
+    return store.read_store(spark, f"{output}/links", LINK_ROW)
 
 
 # -- news enrichment as listings arrive -----------------------------------------------
@@ -317,6 +257,7 @@ def _static_articles(spark: SparkSession, inputs: str, path: str, params: P.Para
         built.select(*ARTICLE_COLUMNS).write.mode("overwrite").parquet(path)
     return spark.read.parquet(path).select(*ARTICLE_COLUMNS)
 
+
 def enrich_news_stream(
     spark: SparkSession,
     source: str,
@@ -347,22 +288,8 @@ def enrich_news_stream(
         sp = batch.sparkSession
         pages, _ = S.scan_listings(batch)
         parsed = L.parse_listing_pages(pages).persist()
-        (
-            parsed.withColumn(store.BUCKET, store.bucket_of(["crawl_id"]))
-            .withColumn("batch_id", F.lit(batch_id).cast("long"))
-            .write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy(store.BUCKET, "batch_id")
-            .parquet(landed_path)
-        )
         touched = parsed.select("crawl_id").distinct()
-        landed = (
-            sp.read.parquet(landed_path)
-            .join(touched.withColumn(store.BUCKET, store.bucket_of(["crawl_id"])), [store.BUCKET, "crawl_id"], "left_semi")
-            .drop(store.BUCKET, "batch_id")
-            .dropDuplicates(["crawl_id", "page_no"])
-            .join(listed, "provider", "left_semi")
-        )
+        landed = _land_pages(parsed, landed_path, batch_id).join(listed, "provider", "left_semi")
         budgeted = L.pages_within_budget(L.repeated_pages(landed), params.retry)
         links, discovery_rej, _ = P.discover_links(providers, None, params, pages=budgeted)
         news, link_rej = P.enrich_news(links, articles)
