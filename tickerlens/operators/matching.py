@@ -4,11 +4,15 @@ The exact score (see ``tickerlens.functions.names``) is Python, so it is only
 computed for pairs that can still reach the threshold.  Two lossless JVM-side
 filters come first:
 
-1. Length band.  A pair reaches threshold t only if
-   (400 - c) * shorter >= c * longer with c = 2t - 1.  Each organisation is
-   exploded into its feasible security-name lengths and equi-joined on length,
-   so Spark plans a hash join (broadcast when the dictionary side is small,
-   shuffled otherwise) instead of a nested loop.
+1. Shared piece.  A pair reaches threshold t only if
+   (400 - c) * shorter >= c * longer with c = 2t - 1, and at most
+   k = (200 - c) * T // 200 characters of both names, T long together, stay
+   unmatched.  Each of them spoils at most one piece of the security's name,
+   so of k + 1 pieces one lies unchanged in the organisation's name, shifted
+   by no more than the unmatched characters allow.  Names are equi-joined on
+   length, piece number and piece.  Where pieces would be shorter than
+   ``SHORTEST_PIECE`` (short names, low thresholds) they select too little,
+   and one empty piece leaves the length alone as the key.
 2. Edit bound.  The matched blocks form a common subsequence, so the edit
    distance is at most T - 2M; a pair reaching t has
    ``levenshtein <= (200 - c) * T // 200``, checked with Spark's bounded
@@ -34,6 +38,7 @@ from tickerlens.schemas import SECURITY_DESCRIPTIVE_COLUMNS
 
 DEFAULT_THRESHOLD = 90
 SEARCH_LEVELS = (90, 70, 50, 1)
+SHORTEST_PIECE = 3
 
 
 @F.pandas_udf(T.IntegerType())
@@ -62,12 +67,24 @@ def securities_load(raw: DataFrame, cut_pattern: str = C.SHARE_DESCRIPTION_PATTE
     )
 
 
+def _piece_bounds(c: int):
+    """Pieces of a security name of length ``lb`` as an array of (no, start, size)."""
+    most_unmatched = f"div((lb + div(lb * {400 - c}, {c})) * {200 - c}, 200)"
+    pieces = f"IF(div(lb, {most_unmatched} + 1) >= {SHORTEST_PIECE}, {most_unmatched} + 1, 0)"
+    bounds = f"""
+        IF({pieces} = 0, array(struct(0L AS no, 0L AS start, 0L AS size)),
+           transform(sequence(0L, greatest({pieces}, 1) - 1),
+                     i -> struct(i AS no, div(i * lb, {pieces}) AS start, div((i + 1) * lb, {pieces}) - div(i * lb, {pieces}) AS size)))
+    """
+    return F.expr(bounds)
+
+
 def candidate_pairs(orgs: DataFrame, secs: DataFrame, threshold: int) -> DataFrame:
     """All (org_key, symbol, match_name) pairs that can reach ``threshold``; a superset, never loses one.
 
     Each organisation is exploded into the name lengths inside its feasible
     band, clamped to the dictionary's shortest and longest name (scalar
-    subqueries), and equi-joined with the dictionary on length.
+    subqueries), and into what may be an unchanged piece of such a name.
     """
     if threshold < 1:
         raise ValueError("threshold must be at least 1 for pruned matching")
@@ -75,6 +92,9 @@ def candidate_pairs(orgs: DataFrame, secs: DataFrame, threshold: int) -> DataFra
     w = 400 - c
     s = secs.select("symbol", "match_name").withColumn("lb", F.length("match_name"))
     span = s.agg(F.struct(F.min("lb").alias("shortest"), F.max("lb").alias("longest"))).scalar()
+    named = s.select("symbol", "match_name", "lb", F.explode(_piece_bounds(c)).alias("p")).select(
+        "symbol", "match_name", "lb", "p.no", F.expr("substring(match_name, int(p.start + 1), int(p.size))").alias("piece")
+    )
     o = (
         orgs.select("org_key")
         .withColumn("la", F.length("org_key"))
@@ -82,12 +102,24 @@ def candidate_pairs(orgs: DataFrame, secs: DataFrame, threshold: int) -> DataFra
         .withColumn("hi", F.least(F.expr(f"div(la * {w}, {c})").cast("int"), span["longest"]))
     )
     lengths = F.when(F.col("lo") <= F.col("hi"), F.sequence("lo", "hi")).otherwise(F.array().cast("array<int>"))
-    feasible = o.select("org_key", "la", F.explode(lengths).alias("lb"))
-    pairs = feasible.join(s, "lb")
-    bound = F.expr(f"div((la + lb) * {200 - c}, 200)")
-    return pairs.withColumn("bound", bound).filter(
-        F.expr("levenshtein(org_key, match_name, bound)") >= 0
-    ).select("org_key", "symbol", "match_name")
+    feasible = o.select("org_key", "la", F.explode(lengths).alias("lb")).withColumn(
+        "bound", F.expr(f"div((la + lb) * {200 - c}, 200)")
+    )
+    # Unmatched characters before a piece shift it right in the organisation's name, or left.
+    shifted = """
+        filter(sequence(p.start - greatest(div(bound + lb - la, 2), 0), p.start + greatest(div(bound + la - lb, 2), 0)),
+               at -> at >= 0 AND at + p.size <= la)
+    """
+    found = f"IF(p.size = 0, array(''), array_distinct(transform({shifted}, at -> substring(org_key, int(at + 1), int(p.size)))))"
+    pieces = feasible.select("*", F.explode(_piece_bounds(c)).alias("p")).select(
+        "org_key", "bound", "lb", "p.no", F.explode(F.expr(found)).alias("piece")
+    )
+    return (
+        pieces.join(named, ["lb", "no", "piece"])
+        .filter(F.expr("levenshtein(org_key, match_name, bound)") >= 0)
+        .select("org_key", "symbol", "match_name")
+        .distinct()
+    )
 
 
 def fuzzy_name_join(orgs: DataFrame, secs: DataFrame, threshold: int = DEFAULT_THRESHOLD) -> DataFrame:
