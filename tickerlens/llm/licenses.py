@@ -6,10 +6,14 @@ with those of the notices' windows, one band for each hash.  A notice that
 keeps any five words in a row is retrieved with certainty, and one whose best
 window shares half of its runs with a chance of 0.94.  Around each hit the
 notice's runs are then looked for exactly, and what share is there decides.
+Notices of a few words, and SPDX tags, are too short for windows; a pattern
+reads them.
 """
 
 from __future__ import annotations
 
+import re
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -18,28 +22,168 @@ from tickerlens.llm.buffers import flat_utf8, text_slices
 from tickerlens.llm.shingles import mix, shingle_hashes, word_hashes
 from tickerlens.llm.staging import read_table
 
-# Notices as their licences word them, by SPDX identifier.
+_BSD_CONDITIONS = (
+    "Redistribution and use in source and binary forms, with or without modification, are permitted provided that the following conditions are met: "
+    "1. Redistributions of source code must retain the above copyright notice, this list of conditions and the following disclaimer. "
+    "2. Redistributions in binary form must reproduce the above copyright notice, this list of conditions and the following disclaimer "
+    "in the documentation and/or other materials provided with the distribution. "
+)
+_BSD_NAMES = (
+    "3. Neither the name of the copyright holder nor the names of its contributors may be used to endorse or promote products derived "
+    "from this software without specific prior written permission. "
+)
+_BSD_DISCLAIMER = (
+    'THIS SOFTWARE IS PROVIDED BY THE COPYRIGHT HOLDERS AND CONTRIBUTORS "AS IS" AND ANY EXPRESS OR IMPLIED WARRANTIES, INCLUDING, BUT NOT '
+    "LIMITED TO, THE IMPLIED WARRANTIES OF MERCHANTABILITY AND FITNESS FOR A PARTICULAR PURPOSE ARE DISCLAIMED. IN NO EVENT SHALL THE COPYRIGHT "
+    "HOLDER OR CONTRIBUTORS BE LIABLE FOR ANY DIRECT, INDIRECT, INCIDENTAL, SPECIAL, EXEMPLARY, OR CONSEQUENTIAL DAMAGES (INCLUDING, BUT NOT "
+    "LIMITED TO, PROCUREMENT OF SUBSTITUTE GOODS OR SERVICES; LOSS OF USE, DATA, OR PROFITS; OR BUSINESS INTERRUPTION) HOWEVER CAUSED AND ON ANY "
+    "THEORY OF LIABILITY, WHETHER IN CONTRACT, STRICT LIABILITY, OR TORT (INCLUDING NEGLIGENCE OR OTHERWISE) ARISING IN ANY WAY OUT OF THE USE OF "
+    "THIS SOFTWARE, EVEN IF ADVISED OF THE POSSIBILITY OF SUCH DAMAGE."
+)
+
+# Version 3 of the GNU licences names its sibling here; as a passage of its own it is not taken for a notice of that one.
+_COMBINED = (
+    "Notwithstanding any other provision of this License, you have permission to link or combine any covered work with a work licensed "
+    "under version 3 of the GNU {} into a single combined work, and to convey the resulting work."
+)
+
+
+def _gnu(kind: str, version: str, date: str, thing: str = "program") -> tuple[str, ...]:
+    """The file header of a GNU licence, and how its full text begins."""
+    return (
+        f"This {thing} is free software: you can redistribute it and/or modify it under the terms of the GNU {kind} as published by "
+        f"the Free Software Foundation, either version {version} of the License, or (at your option) any later version.",
+        f"This {thing} is free software; you can redistribute it and/or modify it under the terms of the GNU {kind} "
+        f"version {version} as published by the Free Software Foundation.",
+        f"GNU {kind} Version {version}, {date}",
+    )
+
+
+def _creative_commons(name: str) -> tuple[str, ...]:
+    """The usual sentence for a Creative Commons licence, and how its full text begins."""
+    return (
+        f"licensed under a Creative Commons {name} 4.0 International License",
+        f"By exercising the Licensed Rights (defined below), You accept and agree to be bound by the terms and conditions of this "
+        f"Creative Commons {name} 4.0 International Public License",
+    )
+
+
+# Notices as their licences word them, by SPDX identifier: short licences in full, file headers, and the
+# passages by which the full texts of long licences are known.
 NOTICES = {
     "MIT": (
+        "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated documentation files "
+        '(the "Software"), to deal in the Software without restriction, including without limitation the rights to use, copy, modify, merge, '
+        "publish, distribute, sublicense, and/or sell copies of the Software, and to permit persons to whom the Software is furnished to do so, "
+        "subject to the following conditions: The above copyright notice and this permission notice shall be included in all copies or "
+        'substantial portions of the Software. THE SOFTWARE IS PROVIDED "AS IS", WITHOUT WARRANTY OF ANY KIND, EXPRESS OR IMPLIED, INCLUDING '
+        "BUT NOT LIMITED TO THE WARRANTIES OF MERCHANTABILITY, FITNESS FOR A PARTICULAR PURPOSE AND NONINFRINGEMENT. IN NO EVENT SHALL THE "
+        "AUTHORS OR COPYRIGHT HOLDERS BE LIABLE FOR ANY CLAIM, DAMAGES OR OTHER LIABILITY, WHETHER IN AN ACTION OF CONTRACT, TORT OR OTHERWISE, "
+        "ARISING FROM, OUT OF OR IN CONNECTION WITH THE SOFTWARE OR THE USE OR OTHER DEALINGS IN THE SOFTWARE.",
         "Released under the MIT License.",
         "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated documentation files",
     ),
     "Apache-2.0": (
+        'Licensed under the Apache License, Version 2.0 (the "License"); you may not use this file except in compliance with the License. '
+        "You may obtain a copy of the License at http://www.apache.org/licenses/LICENSE-2.0 Unless required by applicable law or agreed to in "
+        'writing, software distributed under the License is distributed on an "AS IS" BASIS, WITHOUT WARRANTIES OR CONDITIONS OF ANY KIND, either '
+        "express or implied. See the License for the specific language governing permissions and limitations under the License.",
         "Licensed under the Apache License, Version 2.0.",
         "you may not use this file except in compliance with the License. You may obtain a copy of the License at",
+        "Apache License Version 2.0, January 2004 http://www.apache.org/licenses/",
+    ),
+    "GPL-2.0": ("licensed under the GNU General Public License, version 2.", *_gnu("General Public License", "2", "June 1991")),
+    "GPL-3.0": (
+        "licensed under the GNU General Public License, version 3.",
+        *_gnu("General Public License", "3", "29 June 2007"),
+        _COMBINED.format("Affero General Public License"),
+    ),
+    "LGPL-2.1": (
+        "licensed under the GNU Lesser General Public License, version 2.1.",
+        *_gnu("Lesser General Public License", "2.1", "February 1999", "library"),
+        *_gnu("Lesser General Public License", "2.1", "February 1999"),
+    ),
+    "LGPL-3.0": (
+        "licensed under the GNU Lesser General Public License, version 3.",
+        *_gnu("Lesser General Public License", "3", "29 June 2007", "library"),
+        *_gnu("Lesser General Public License", "3", "29 June 2007"),
+    ),
+    "AGPL-3.0": (
+        "licensed under the GNU Affero General Public License, version 3.",
+        *_gnu("Affero General Public License", "3", "19 November 2007"),
+        _COMBINED.format("General Public License"),
     ),
-    "GPL-2.0": ("licensed under the GNU General Public License, version 2.",),
-    "GPL-3.0": ("licensed under the GNU General Public License, version 3.",),
-    "LGPL-3.0": ("licensed under the GNU Lesser General Public License, version 3.",),
-    "AGPL-3.0": ("licensed under the GNU Affero General Public License, version 3.",),
-    "BSD-3-Clause": ("Redistribution and use in source and binary forms, with or without modification, are permitted provided that the following conditions are met",),
-    "MPL-2.0": ("This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0.",),
-    "ISC": ("Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted",),
-    "CC-BY-4.0": ("Licensed under CC BY 4.0.", "licensed under a Creative Commons Attribution 4.0 International License"),
-    "CC-BY-SA-4.0": ("Licensed under CC BY-SA 4.0.", "licensed under a Creative Commons Attribution-ShareAlike 4.0 International License"),
-    "CC-BY-NC-4.0": ("Licensed under CC BY-NC 4.0.", "licensed under a Creative Commons Attribution-NonCommercial 4.0 International License"),
-    "Unlicense": ("This is free and unencumbered software released into the public domain",),
+    # The first sentence alone is shared with BSD-2-Clause; where no more of the text is there, it counts for the more common of the two.
+    "BSD-3-Clause": (
+        _BSD_CONDITIONS + _BSD_NAMES + _BSD_DISCLAIMER,
+        _BSD_CONDITIONS + _BSD_NAMES,
+        _BSD_CONDITIONS.partition(":")[0],
+    ),
+    "BSD-2-Clause": (_BSD_CONDITIONS + _BSD_DISCLAIMER, _BSD_CONDITIONS),
+    "MPL-2.0": (
+        "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0. If a copy of the MPL was not distributed with this "
+        "file, You can obtain one at https://mozilla.org/MPL/2.0/.",
+        "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0.",
+        'Mozilla Public License Version 2.0 1. Definitions 1.1. "Contributor" means each individual or legal entity',
+    ),
+    "ISC": (
+        "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted, provided that the "
+        'above copyright notice and this permission notice appear in all copies. THE SOFTWARE IS PROVIDED "AS IS" AND THE AUTHOR DISCLAIMS ALL '
+        "WARRANTIES WITH REGARD TO THIS SOFTWARE INCLUDING ALL IMPLIED WARRANTIES OF MERCHANTABILITY AND FITNESS. IN NO EVENT SHALL THE AUTHOR BE "
+        "LIABLE FOR ANY SPECIAL, DIRECT, INDIRECT, OR CONSEQUENTIAL DAMAGES OR ANY DAMAGES WHATSOEVER RESULTING FROM LOSS OF USE, DATA OR PROFITS, "
+        "WHETHER IN AN ACTION OF CONTRACT, NEGLIGENCE OR OTHER TORTIOUS ACTION, ARISING OUT OF OR IN CONNECTION WITH THE USE OR PERFORMANCE OF THIS "
+        "SOFTWARE.",
+        "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted",
+    ),
+    "CC-BY-4.0": ("Licensed under CC BY 4.0.", *_creative_commons("Attribution")),
+    "CC-BY-SA-4.0": ("Licensed under CC BY-SA 4.0.", *_creative_commons("Attribution-ShareAlike")),
+    "CC-BY-NC-4.0": ("Licensed under CC BY-NC 4.0.", *_creative_commons("Attribution-NonCommercial")),
+    "Unlicense": (
+        "This is free and unencumbered software released into the public domain. Anyone is free to copy, modify, publish, use, compile, sell, or "
+        "distribute this software, either in source code form or as a compiled binary, for any purpose, commercial or non-commercial, and by any means.",
+        "This is free and unencumbered software released into the public domain",
+    ),
+}
+
+
+def _gnu_name(letter: str, word: str, version: str) -> str:
+    long = rf"GNU\s+{word}General\s+Public\s+Licen[cs]e(?:\s+\({letter}GPL\))?"
+    return rf"(?:(?:{long}|(?:GNU\s+)?{letter}GPL){_VERSION}{version}|(?:version\s+|v){version}\s+of\s+the\s+(?:{long}|(?:GNU\s+)?{letter}GPL))"
+
+
+def _commons_name(short: str, long: str) -> str:
+    return rf"(?:CC[\s-]BY{short}[\s-]4\.0|Creative\s+Commons\s+Attribution{long}{_VERSION}4\.0)"
+
+
+# How licences are called in a few words and in SPDX tags.
+_VERSION = r"[\s,-]*(?:version\s*|v\.?\s*)?"
+_LICENSE = r"(?:[\s-]+Licen[cs]e)?"
+NAMES = {
+    "MIT": r"(?:(?:MIT|Expat)(?:[\s/]+(?:X11|Expat))?(?:\s+Licen[cs]es?|(?=\s*(?:$|[^\w\s-]|\n|(?:and|or)\s))))",
+    "Apache-2.0": rf"Apache(?:\s+Software)?{_LICENSE}{_VERSION}2(?:\.0)?",
+    "GPL-2.0": _gnu_name("", "", r"2(?:\.0)?"),
+    "GPL-3.0": _gnu_name("", "", r"3(?:\.0)?"),
+    "LGPL-2.1": _gnu_name("L", r"Lesser\s+", r"2\.1"),
+    "LGPL-3.0": _gnu_name("L", r"Lesser\s+", r"3(?:\.0)?"),
+    "AGPL-3.0": _gnu_name("A", r"Affero\s+", r"3(?:\.0)?"),
+    "BSD-3-Clause": r"(?:BSD[\s-]+(?:3|three)[\s-]+Clause|(?:3|three)[\s-]+Clause\s+BSD|(?:new|modified|revised)\s+BSD)",
+    "BSD-2-Clause": r"(?:BSD[\s-]+(?:2|two)[\s-]+Clause|(?:2|two)[\s-]+Clause\s+BSD|(?:simplified|FreeBSD)\s+BSD)",
+    "MPL-2.0": rf"(?:Mozilla\s+Public\s+Licen[cs]e|MPL){_VERSION}2(?:\.0)?",
+    "ISC": r"ISC(?:\s+Licen[cs]e|(?=\s*(?:$|[^\w\s-]|\n|(?:and|or)\s)))",
+    "CC-BY-4.0": _commons_name("", ""),
+    "CC-BY-SA-4.0": _commons_name("-SA", r"[\s-]+Share[\s-]?Alike"),
+    "CC-BY-NC-4.0": _commons_name("-NC", r"[\s-]+Non-?Commercial"),
+    "Unlicense": r"Unlicense",
 }
+_NAME = "(?:" + "|".join(f"({name})" for name in NAMES.values()) + r")(?:-only|-or-later|\+)?(?!\w|-\w|\.\d)" + _LICENSE
+_SHORT_FORM = re.compile(
+    (
+        r"(?:SPDX-Licen[cs]e-Identifier\s*:|\blicen[cs]e\s*[:=]|\b(?:licen[cs]ed|released|distributed|published|available|provided|shared|covered|governed)"
+        r"\s+(?:under|by))[\s\"'(\[]*(?:(?:the|an?|terms|conditions|and|of)\s+)*" + _NAME
+    ).encode(),
+    re.IGNORECASE,
+)
+_FURTHER_NAME = re.compile((r"[\s,)]*(?:\b(?:and|or)\b|/)[\s(]*(?:the\s+)?" + _NAME).encode(), re.IGNORECASE)
 
 RUN_WORDS = 3
 WINDOW_RUNS = 3  # five words
@@ -84,23 +228,24 @@ class NoticeIndex:
     def find(self, data: np.ndarray, offsets: np.ndarray) -> list[tuple[int, str, int, int, float]]:
         """(text, notice name, first word, words, share of the notice's runs) of every notice in a batch of texts.
 
-        Of notices that overlap, the one with the largest share is given, the longest of equals.
+        Of notices that overlap, the one with most runs in the text is given, and of equals the one with the largest share.
         """
-        words, bounds, _ = word_hashes(_PLAIN[data], offsets)
+        words, bounds, begins = word_hashes(_PLAIN[data], offsets)
+        found = self._short_forms(data, offsets, bounds, begins)
         runs, bounds = shingle_hashes(words, bounds, RUN_WORDS)
         places = set()
         for band, factor in enumerate(_FACTORS):
             hashes = window_hashes(runs, factor)
             for at in np.flatnonzero(self.filters[band][(hashes & np.uint64((1 << _FILTER_BITS) - 1)).astype(np.int64)]).tolist():
                 places.update((notice, at - place) for notice, place in self.bands[band].get(int(hashes[at]), ()))
-        found = []
         for notice, begin in sorted(places):
             wanted = self.runs[notice]
             text = int(np.searchsorted(bounds, max(begin + len(wanted) // 2, 0), side="right")) - 1
             if text >= len(offsets) - 1:
                 continue
-            # A few words more on either side, for words that were added or left out.
-            low, high = max(begin - RUN_WORDS, bounds[text]), min(begin + len(wanted) + RUN_WORDS, bounds[text + 1])
+            # Some words more on either side, for words that were added or left out.
+            spare = RUN_WORDS + len(wanted) // 10
+            low, high = max(begin - spare, bounds[text]), min(begin + len(wanted) + spare, bounds[text + 1])
             there = np.isin(wanted, runs[low:high])
             share = float(there.mean())
             if share >= CONTAINED:
@@ -108,12 +253,24 @@ class NoticeIndex:
                 first = low + int(np.flatnonzero(runs[low:high] == wanted[known])[0]) - known
                 found.append((text, self.names[notice], max(int(first - bounds[text]), 0), len(wanted) + RUN_WORDS - 1, share))
         kept: dict[int, list[tuple]] = {}
-        for one in sorted(found, key=lambda f: (f[0], -f[4], -f[3], f[2])):
+        for one in sorted(found, key=lambda f: (f[0], -round(f[4] * (f[3] - RUN_WORDS + 1)), -f[4], -f[3], f[2])):
             others = kept.setdefault(one[0], [])
             if all(one[2] + one[3] <= o[2] or o[2] + o[3] <= one[2] for o in others):
                 others.append(one)
         return [one for others in kept.values() for one in sorted(others, key=lambda f: f[2])]
 
+    def _short_forms(self, data: np.ndarray, offsets: np.ndarray, bounds: np.ndarray, begins: np.ndarray) -> list[tuple[int, str, int, int, float]]:
+        """Notices of a few words; each licence of "MIT or Apache-2.0" counts."""
+        blob, names, found, wanted = data.tobytes(), list(NAMES), [], set(self.names)
+        for text, (low, high) in enumerate(zip(offsets[:-1].tolist(), offsets[1:].tolist(), strict=True)):
+            for one in _SHORT_FORM.finditer(blob, low, high):
+                while one:
+                    first, end = np.searchsorted(begins, [one.start(), one.end()]).tolist()
+                    if (name := names[one.lastindex - 1]) in wanted:
+                        found.append((text, name, first - int(bounds[text]), end - first, 1.0))
+                    one = _FURTHER_NAME.match(blob, one.end(), high)
+        return found
+
 
 def license_notices(docs: DataFrame, notices: dict[str, tuple[str, ...]] = NOTICES) -> DataFrame:
     """(doc_id, license, first_word, n_words, containment) for each notice in each whole text of ``docs``.
