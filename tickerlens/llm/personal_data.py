@@ -13,7 +13,8 @@ Kinds, each leftmost first and without overlaps inside the kind:
 * ``card``: 14 to 19 digits, single spaces or hyphens between them allowed, that pass the Luhn check;
 * ``phone``: a plus sign and 10 to 15 digits with the usual separators;
 * ``url``: a scheme and what follows it up to white space or a quote;
-* ``account``: the value that follows a word such as IBAN, password or token, and access-key ids.
+* ``account``: the value that follows a word such as account number, password or token, access-key ids,
+  and IBANs anywhere, in groups or not, that have their country's length and pass the mod 97 check.
 """
 
 from __future__ import annotations
@@ -41,12 +42,28 @@ _IP = re.compile(r"([0-9]++)\.([0-9]++)\.([0-9]++)\.([0-9]++)")
 _CARD = re.compile(r"[0-9](?:[\x20-]?[0-9])++")
 _PHONE = re.compile(r"\+[0-9][\x20().0-9-]+[0-9]")
 _ADDRESS = re.compile(r"[^\s\"'<>]+")
-_VALUE = re.compile(r"[\x20]{0,2}[:=#]?[\x20]{0,2}[\"']?([A-Za-z0-9][A-Za-z0-9_/+-]{5,})")
+# Words such as "number" or "is" may stand before the value, which is one unbroken string or groups of eight digits or more.
+_VALUE = re.compile(
+    r"(?:[\x20_-]{0,2}(?:(?i:numbers?|num|no|nr|id|code|key|is|was)\b\.?|\((?i:iban|no\.?|number)\)))*+[\x20]{0,2}[:=#]?[\x20]{0,2}[\"']?"
+    r"((?=(?:[\x20-]?[0-9]){8})[0-9]{2,}(?:[\x20-][0-9]{2,})++(?![A-Za-z0-9_/+-])|[A-Za-z0-9][A-Za-z0-9_/+-]{5,})"
+)
+_IBAN = re.compile(r"[A-Z]{2}[0-9]{2}(?:[\x20-]?[A-Z0-9]){11,30}")
 _KEY_ID = re.compile(r"AKIA[0-9A-Z]{16}(?![0-9A-Za-z])")
 
 # Words that announce an account number or a credential.
 CUES = ("iban", "account", "acct", "passport", "ssn", "password", "passwd", "token", "secret", "api_key", "apikey")
 
+# Characters of an IBAN by country.
+IBAN_LENGTHS = {
+    country: length
+    for length, countries in {
+        15: "NO", 16: "BE", 18: "DK FI FK FO GL NL SD", 19: "MK SI", 20: "AT BA EE KZ LT LU MN XK", 21: "CH HR LI LV",
+        22: "BG BH CR DE GB GE IE ME RS VA", 23: "AE GI IL IQ OM SO TL", 24: "AD CZ ES MD PK RO SA SE SK TN VG", 25: "LY PT ST", 26: "IS TR",
+        27: "BI DJ FR GR IT MC MR SM", 28: "AL AZ BY CY DO GT HU LB NI PL SV", 29: "BR EG PS QA UA", 30: "JO KW MU YE", 31: "MT SC", 32: "LC", 33: "RU",
+    }.items()
+    for country in countries.split()
+}
+
 Span = tuple[str, int, int]
 
 
@@ -71,6 +88,19 @@ def luhn(digits: str) -> bool:
     return (sum(map(int, digits[-1::-2])) + sum(d - 9 * (d > 9) for d in doubled)) % 10 == 0
 
 
+def iban_end(text: str, at: int) -> int | None:
+    """Where the IBAN that begins at ``at`` ends, if there is a valid one."""
+    found, length = _IBAN.match(text, at), IBAN_LENGTHS.get(text[at : at + 2])
+    if not found or not length:
+        return None
+    places = [i for i in range(at, found.end()) if text[i] not in " -"][:length]
+    end = places[-1] + 1
+    if len(places) < length or text[end : end + 1].isalnum():
+        return None
+    code = "".join(text[i] for i in places)
+    return end if int("".join(str(int(c, 36)) for c in code[4:] + code[:4])) % 97 == 1 else None
+
+
 def personal_spans(text: str) -> list[Span]:
     """(kind, start, end) of all personal data in ``text``, in code points, by start and then by kind."""
     spans: list[Span] = []
@@ -78,6 +108,9 @@ def personal_spans(text: str) -> list[Span]:
     for last, (parser, length) in anchors().iter(text):
         at = last - length + 1
         if parser == "number":
+            if at - 2 >= free["account"] and text[at - 2 : at] in IBAN_LENGTHS and not text[at - 3 : at - 2].isalnum() and (end := iban_end(text, at - 2)):
+                free["account"] = end
+                spans.append(("account", at - 2, end))
             if at >= free["ip"]:
                 if found := _IP.match(text, at):
                     free["ip"] = found.end()
