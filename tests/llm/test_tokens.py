@@ -24,9 +24,7 @@ ODD = [
 
 @pytest.fixture(scope="module")
 def tokenizer():
-    found = Tokenizer.from_file(default_tokenizer())
-    found.encode_special_tokens = True
-    return found
+    return Tokenizer.from_file(default_tokenizer())
 
 
 def expected(tokenizer, text, end_id):
@@ -40,6 +38,7 @@ def crc(ids):
 def test_pieces_encode_like_whole_texts(tokenizer):
     rng = random.Random(1)
     texts = ODD + ["".join(rng.choices("ab é\n\t.,'s日1 ", k=60)) for _ in range(500)]
+    texts += ["a<|endoftext|>b", *("".join(rng.choices(["<|endoftext|>", *"ab é\n.,<|"], k=30)) for _ in range(500))]
     with open(default_tokenizer(), encoding="utf-8") as f:
         ids, offsets = TextEncoder(f.read()).encode(*flat_utf8(pa.array(texts)))
     for text, a, b in zip(texts, offsets[:-1], offsets[1:], strict=True):

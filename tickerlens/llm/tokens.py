@@ -6,8 +6,8 @@ a piece, a letter never joins a full stop or comma, and a lone line break
 stands by itself.  Texts are cut at those borders, each distinct piece is
 encoded once by the library, and numpy lays the ids out in text order.  The ids
 equal those of encoding the whole text, at a fraction of the work.  Tokenizers
-of other kinds encode whole texts.  Strings of special tokens in a text are
-ordinary text.
+of other kinds encode whole texts.  The string of a special token in a text
+becomes that token, as the library has it by default.
 """
 
 from __future__ import annotations
@@ -57,6 +57,12 @@ _LETTER = np.array([chr(b).isalpha() and b < 128 for b in range(256)])
 _STOP = np.isin(np.arange(256), np.frombuffer(b".,;:!?", np.uint8))
 
 
+def _stays_whole(token: dict) -> bool:
+    """Whether no cut can part an added token's string or take away white space that belongs to it."""
+    text = token["content"]
+    return not (token.get("lstrip") or token.get("rstrip") or text.isalpha() or any(c.isspace() or c in ".,;:!?" for c in text))
+
+
 @functools.lru_cache(maxsize=1)
 def worker_encoder(tokenizer_json: str) -> TextEncoder:
     """The encoder of this Python worker, kept between tasks with the pieces it knows."""
@@ -71,7 +77,6 @@ class TextEncoder:
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_str(tokenizer_json)
-        self.tokenizer.encode_special_tokens = True
         self.model = self.tokenizer.model
         spec = json.loads(tokenizer_json)
         split = spec.get("pre_tokenizer") or {}
@@ -80,6 +85,7 @@ class TextEncoder:
             and split.get("type") == "ByteLevel"
             and not split.get("add_prefix_space")
             and split.get("use_regex", True)
+            and all(map(_stays_whole, spec.get("added_tokens") or []))
         )
         self._forget()
 
