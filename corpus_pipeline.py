@@ -15,14 +15,13 @@ from tickerlens.llm.mixing import mixed_documents
 from tickerlens.llm.packing import pack_documents
 from tickerlens.llm.personal_data import mask_personal_data
 from tickerlens.llm.staging import staged
-from tickerlens.llm.toxicity import learned_model, score_toxicity
+from tickerlens.llm.toxicity import learned_model, without_toxic
 from tickerlens.session import ship_package
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that the model learned from the folder's labels does not call toxic."""
-    toxic = score_toxicity(docs, learned_model(spark, sf_dir)).filter("score >= 0.5").select("doc_id")
-    return docs.join(staged(toxic, "toxic-ids"), "doc_id", "left_anti").select(*docs.columns)
+    return without_toxic(docs, learned_model(spark, sf_dir))
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

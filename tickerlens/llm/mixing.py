@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickerlens.llm.buffers import flat_utf8, text_slices
-from tickerlens.llm.staging import read_table, staged, with_running_start
+from tickerlens.llm.staging import keyed_rows, read_table, row_key, staged, with_running_start
 
 WORD = r"[^\x20\x09-\x0D]+"
 _WORD = re.compile(WORD)
@@ -151,39 +151,42 @@ def mix_sources(
 ) -> tuple[DataFrame, DataFrame]:
     """Mix ``docs`` (doc_id, source, text) to the sources' weights.
 
-    Returns (sized, spans).  ``sized`` has a row per document: doc_id, size in
+    Returns (sized, spans).  ``sized`` has a row per document: row, doc_id, size in
     words, source_size and target.  ``spans`` has a row for each stretch of a
-    document that a slot of the mix takes: shard, doc_id, pass and the words
-    ``begin`` to ``end`` (exclusive).  Documents without words, null texts
+    document that a slot of the mix takes: shard, row, pass and the words
+    ``begin`` to ``end`` (exclusive).  ``row`` tells documents apart
+    whose ids are equal or null; it is the key from ``keyed_rows``, if ``docs`` has one.  Documents without words, null texts
     included, are never taken; a null source is a source like others; an empty
     table gives no rows.  Equal inputs give equal mixes, however they are
     partitioned.
     """
     words = F.coalesce(F.regexp_count("text", F.lit(WORD)), F.lit(0)).cast("long")
-    sized = staged(docs.select("doc_id", "source", words.alias("size")), "document-sizes")
+    sized = staged(
+        docs.select(row_key(docs).alias("row"), "doc_id", F.xxhash64("text").alias("content"), "source", words.alias("size")), "document-sizes"
+    )
     sources = source_table(sized, cycle, most)
     numbered = sized.join(
         sources.withColumnRenamed("source", "_source"), sized["source"].eqNullSafe(F.col("_source"))
-    ).select("doc_id", "number", "size", "source_size", "target")
-    placed = with_running_start(numbered, ["number"], ["doc_id"], F.col("size"), "start").filter("size > 0")
+    ).select("row", "doc_id", "content", "number", "size", "source_size", "target")
+    placed = with_running_start(numbered, ["number"], ["doc_id", "content"], F.col("size"), "start", ("row",)).filter("size > 0")
     first, last = F.expr(f"start div {block_words}"), F.expr(f"(start + size - 1) div {block_words}")
-    held = placed.select("doc_id", "number", "start", "size", F.explode(F.sequence(first, last)).alias("block"))
+    held = placed.select("row", "number", "start", "size", F.explode(F.sequence(first, last)).alias("block"))
     at = F.col("block") * block_words
     spans = (
         held.join(mixed_slots(sources, block_words, shards, seed), ["number", "block"])
         .withColumn("begin", F.greatest(F.col("start"), at) - F.col("start"))
         .withColumn("end", F.least(F.col("start") + F.col("size"), at + F.col("words")) - F.col("start"))
         .filter("begin < end")
-        .select("shard", "doc_id", "pass", "begin", "end")
+        .select("shard", "row", "pass", "begin", "end")
     )
-    return numbered.drop("number"), spans
+    return numbered.drop("number", "content"), spans
 
 
 def mix_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Per document: its size, its source's size and target, and the words of it that the mix takes."""
     sized, spans = mix_sources(read_table(spark, folder, "documents"))
-    taken = spans.groupBy("doc_id").agg(F.sum(F.col("end") - F.col("begin")).alias("taken"))
-    return sized.join(taken, "doc_id", "left").select(
+    taken = spans.groupBy("row").agg(F.sum(F.col("end") - F.col("begin")).alias("taken"))
+    return sized.join(taken, "row", "left").select(
         "doc_id", "size", "source_size", "target", F.coalesce("taken", F.lit(0)).alias("taken")
     )
 
@@ -195,8 +198,9 @@ def mixed_documents(docs: DataFrame, **options) -> DataFrame:
     is; of others the taken words remain, stretches that do not touch joined by
     a line break.  ``n_chars``, where there is one, follows the text.
     """
-    _, spans = mix_sources(docs, **options)
-    takes = spans.groupBy("doc_id", "pass").agg(F.array_sort(F.collect_list(F.struct("begin", "end"))).alias("_spans"))
+    keyed = keyed_rows(docs, "keyed-documents")
+    _, spans = mix_sources(keyed, **options)
+    takes = spans.groupBy(F.col("row").alias("_row"), "pass").agg(F.array_sort(F.collect_list(F.struct("begin", "end"))).alias("_spans"))
     names = docs.columns
 
     def run(batches):
@@ -207,7 +211,7 @@ def mixed_documents(docs: DataFrame, **options) -> DataFrame:
                 new["n_chars"] = pa.array(map(len, texts), batch.column("n_chars").type)
             yield pa.RecordBatch.from_arrays([new.get(c, batch.column(c)) for c in names], names=names)
 
-    return docs.join(takes.drop("pass"), "doc_id").select(*names, "_spans").mapInArrow(run, docs.schema)
+    return keyed.join(takes.drop("pass"), "_row").select(*names, "_spans").mapInArrow(run, docs.schema)
 
 
 def _cut(text: str, spans: list[dict]) -> str:

@@ -32,16 +32,26 @@ def staged(df: DataFrame, name: str, codec: str = "zstd") -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def row_key(df: DataFrame) -> Column:
+    """The key that ``keyed_rows`` gave each row, or else a new one, which holds only in a table stored with it."""
+    return F.col("_row") if "_row" in df.columns else F.monotonically_increasing_id()
+
+
+def keyed_rows(df: DataFrame, name: str) -> DataFrame:
+    """``df``, stored with a key of its own for each row in ``_row``, so that rows with equal or null ids stay apart."""
+    return staged(df.withColumn("_row", F.monotonically_increasing_id()), name)
+
+
 def slice_count(spark: SparkSession) -> int:
     """Slices to cut a key's rows into: several for each shuffle partition, so that they spread evenly."""
     return 8 * int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
-def with_running_start(df: DataFrame, keys: list[str], order: list[str], value: Column, name: str) -> DataFrame:
+def with_running_start(df: DataFrame, keys: list[str], order: list[str], value: Column, name: str, ties: tuple[str, ...] = ()) -> DataFrame:
     """Add ``name``: the sum of ``value`` over the rows before this one that have the same keys.
 
     Rows are ordered by a slice, drawn from a hash of ``order``, and by
-    ``order``, which must tell a key's rows apart, within it; equal runs give equal results.  A key's rows are summed by
+    ``order`` and ``ties``, which must tell a key's rows apart, within it; equal runs give equal results.  A key's rows are summed by
     slice first, so a key that holds most of the table is still spread over
     many tasks, and the step over all slices sees one row for each of them.
     ``df`` is read twice and should be a stored table; keys must not be null.
@@ -51,7 +61,7 @@ def with_running_start(df: DataFrame, keys: list[str], order: list[str], value:
     before = Window.partitionBy(*keys).orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
     totals = cut.groupBy(*keys, "_slice").agg(F.sum("_value").alias("_total"))
     bases = totals.select(*keys, "_slice", F.coalesce(F.sum("_total").over(before), F.lit(0)).alias("_base"))
-    inside = Window.partitionBy(*keys, "_slice").orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
+    inside = Window.partitionBy(*keys, "_slice").orderBy(*order, *ties).rowsBetween(Window.unboundedPreceding, -1)
     placed = cut.withColumn("_inside", F.coalesce(F.sum("_value").over(inside), F.lit(0)))
     return (
         placed.join(bases, [*keys, "_slice"])

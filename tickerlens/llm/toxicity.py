@@ -197,6 +197,19 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     return docs.select("doc_id", "text").mapInArrow(run, "doc_id long, score double")
 
 
+def without_toxic(docs: DataFrame, model: ToxicityModel) -> DataFrame:
+    """The rows of ``docs`` whose text scores below 0.5, each judged by itself whatever its id."""
+    shared = docs.sparkSession.sparkContext.broadcast(model)
+
+    def run(batches):
+        model = shared.value
+        savings = WordSavings(model)
+        for batch in text_slices(batches, "text", REPEATING_BYTES):
+            yield batch.filter(pa.array(features(savings, *flat_utf8(batch.column("text"))) @ model.weights < 0))
+
+    return docs.mapInArrow(run, docs.schema)
+
+
 def held_out_fold():
     """The fifth of all documents, by a checksum of their id, that no model learns from."""
     return F.pmod(F.crc32(F.col("doc_id").cast("string")), F.lit(5)) == 0
