@@ -18,13 +18,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickerlens.llm.buffers import flat_utf8, text_slices
-from tickerlens.llm.staging import keyed_rows, read_table, row_key, staged, with_running_start
+from tickerlens.llm.staging import free_name, keyed_rows, read_table, row_key, staged, with_running_start
 
 WORD = r"[^\x20\x09-\x0D]+"
 _WORD = re.compile(WORD)
 WEIGHTS = (5, 2, 1)
 BLOCK_WORDS = 256
 SHARDS = 256
+# Slots of a source in a shard that are listed at once; more are listed in parts.
+MOST_SLOTS = 1 << 20
 MOST_REPEATS = 3
 SEED = 20_260_101
 
@@ -117,7 +119,11 @@ def mixed_slots(sources: DataFrame, block_words: int, shards: int, seed: int) ->
     slots = passes * -(-size // block_words) + -(-rest // block_words)
     draws = shard_draws(slots, shards, seed)
     first = np.cumsum(draws, axis=0) - draws
-    runs = [(int(i), int(j), int(first[i, j]), int(draws[i, j])) for i, j in zip(*np.nonzero(draws), strict=True)]
+    runs = [
+        (int(i), int(j), begin, min(int(first[i, j] + draws[i, j]) - begin, MOST_SLOTS))
+        for i, j in zip(*np.nonzero(draws), strict=True)
+        for begin in range(int(first[i, j]), int(first[i, j] + draws[i, j]), MOST_SLOTS)
+    ]
     shared = spark.sparkContext.broadcast((size, goal))
 
     def run(batches):
@@ -136,7 +142,7 @@ def mixed_slots(sources: DataFrame, block_words: int, shards: int, seed: int) ->
                 names=["shard", "number", "pass", "block", "words"],
             )
 
-    drawn = spark.createDataFrame(runs, "shard int, number int, first long, n long").repartition("shard", "number")
+    drawn = spark.createDataFrame(runs, "shard int, number int, first long, n long").repartition("shard", "number", "first")
     each = drawn.select("shard", "number", F.explode(F.sequence("first", F.col("first") + F.col("n") - 1)).alias("ordinal"))
     return each.mapInArrow(run, "shard int, number int, pass long, block long, words long")
 
@@ -148,6 +154,7 @@ def mix_sources(
     block_words: int = BLOCK_WORDS,
     shards: int = SHARDS,
     seed: int = SEED,
+    key: str | None = None,
 ) -> tuple[DataFrame, DataFrame]:
     """Mix ``docs`` (doc_id, source, text) to the sources' weights.
 
@@ -155,18 +162,18 @@ def mix_sources(
     words, source_size and target.  ``spans`` has a row for each stretch of a
     document that a slot of the mix takes: shard, row, pass and the words
     ``begin`` to ``end`` (exclusive).  ``row`` tells documents apart
-    whose ids are equal or null; it is the key from ``keyed_rows``, if ``docs`` has one.  Documents without words, null texts
+    whose ids are equal or null; it is the column ``key``, if one is named.  Documents without words, null texts
     included, are never taken; a null source is a source like others; an empty
     table gives no rows.  Equal inputs give equal mixes, however they are
     partitioned.
     """
     words = F.coalesce(F.regexp_count("text", F.lit(WORD)), F.lit(0)).cast("long")
     sized = staged(
-        docs.select(row_key(docs).alias("row"), "doc_id", F.xxhash64("text").alias("content"), "source", words.alias("size")), "document-sizes"
+        docs.select(row_key(key).alias("row"), "doc_id", F.xxhash64("text").alias("content"), "source", words.alias("size")), "document-sizes"
     )
     sources = source_table(sized, cycle, most)
     numbered = sized.join(
-        sources.withColumnRenamed("source", "_source"), sized["source"].eqNullSafe(F.col("_source"))
+        F.broadcast(sources.withColumnRenamed("source", "_source")), sized["source"].eqNullSafe(F.col("_source"))
     ).select("row", "doc_id", "content", "number", "size", "source_size", "target")
     placed = with_running_start(numbered, ["number"], ["doc_id", "content"], F.col("size"), "start", ("row",)).filter("size > 0")
     first, last = F.expr(f"start div {block_words}"), F.expr(f"(start + size - 1) div {block_words}")
@@ -198,20 +205,21 @@ def mixed_documents(docs: DataFrame, **options) -> DataFrame:
     is; of others the taken words remain, stretches that do not touch joined by
     a line break.  ``n_chars``, where there is one, follows the text.
     """
-    keyed = keyed_rows(docs, "keyed-documents")
-    _, spans = mix_sources(keyed, **options)
-    takes = spans.groupBy(F.col("row").alias("_row"), "pass").agg(F.array_sort(F.collect_list(F.struct("begin", "end"))).alias("_spans"))
+    keyed, key = keyed_rows(docs, "keyed-documents")
+    _, spans = mix_sources(keyed, key=key, **options)
+    taken = free_name(keyed, "taken_spans")
+    takes = spans.groupBy(F.col("row").alias(key), "pass").agg(F.array_sort(F.collect_list(F.struct("begin", "end"))).alias(taken))
     names = docs.columns
 
     def run(batches):
         for batch in text_slices(batches, "text"):
-            texts = [_cut(t, s) for t, s in zip(batch.column("text").to_pylist(), batch.column("_spans").to_pylist(), strict=True)]
+            texts = [_cut(t, s) for t, s in zip(batch.column("text").to_pylist(), batch.column(taken).to_pylist(), strict=True)]
             new = {"text": pa.array(texts, pa.string())}
             if "n_chars" in names:
                 new["n_chars"] = pa.array(map(len, texts), batch.column("n_chars").type)
             yield pa.RecordBatch.from_arrays([new.get(c, batch.column(c)) for c in names], names=names)
 
-    return keyed.join(takes.drop("pass"), "_row").select(*names, "_spans").mapInArrow(run, docs.schema)
+    return keyed.join(takes.select(key, taken), key).select(*names, taken).mapInArrow(run, docs.schema)
 
 
 def _cut(text: str, spans: list[dict]) -> str:

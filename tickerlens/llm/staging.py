@@ -32,19 +32,27 @@ def staged(df: DataFrame, name: str, codec: str = "zstd") -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
-def row_key(df: DataFrame) -> Column:
-    """The key that ``keyed_rows`` gave each row, or else a new one, which holds only in a table stored with it."""
-    return F.col("_row") if "_row" in df.columns else F.monotonically_increasing_id()
+def free_name(df: DataFrame, name: str) -> str:
+    """``name``, with underscores added until no column of ``df`` is called so."""
+    taken = {c.lower() for c in df.columns}
+    while name.lower() in taken:
+        name += "_"
+    return name
 
 
-def keyed_rows(df: DataFrame, name: str) -> DataFrame:
-    """``df``, stored with a key of its own for each row in ``_row``, so that rows with equal or null ids stay apart."""
-    return staged(df.withColumn("_row", F.monotonically_increasing_id()), name)
+def row_key(key: str | None) -> Column:
+    """The key column from ``keyed_rows``, or without one a new key, which holds only in a table stored with it."""
+    return F.col(key) if key else F.monotonically_increasing_id()
 
 
-def slice_count(spark: SparkSession) -> int:
-    """Slices to cut a key's rows into: several for each shuffle partition, so that they spread evenly."""
-    return 8 * int(spark.conf.get("spark.sql.shuffle.partitions"))
+def keyed_rows(df: DataFrame, name: str) -> tuple[DataFrame, str]:
+    """``df``, stored with a key of its own for each row, so that rows with equal or null ids stay apart; and the key's name."""
+    key = free_name(df, "row_key")
+    return staged(df.withColumn(key, F.monotonically_increasing_id()), name), key
+
+
+# Slices that a key's rows are cut into, whatever the cluster: results that depend on the order of rows stay the same on all.
+SLICES = 2_048
 
 
 def with_running_start(df: DataFrame, keys: list[str], order: list[str], value: Column, name: str, ties: tuple[str, ...] = ()) -> DataFrame:
@@ -56,8 +64,7 @@ def with_running_start(df: DataFrame, keys: list[str], order: list[str], value:
     many tasks, and the step over all slices sees one row for each of them.
     ``df`` is read twice and should be a stored table; keys must not be null.
     """
-    slices = slice_count(df.sparkSession)
-    cut = df.withColumn("_value", value.cast("long")).withColumn("_slice", F.pmod(F.xxhash64(*order), F.lit(slices)))
+    cut = df.withColumn("_value", value.cast("long")).withColumn("_slice", F.pmod(F.xxhash64(*order), F.lit(SLICES)))
     before = Window.partitionBy(*keys).orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
     totals = cut.groupBy(*keys, "_slice").agg(F.sum("_value").alias("_total"))
     bases = totals.select(*keys, "_slice", F.coalesce(F.sum("_total").over(before), F.lit(0)).alias("_base"))
