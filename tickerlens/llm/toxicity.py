@@ -28,6 +28,8 @@ from tickerlens.llm.staging import read_table
 # Labelled texts of each kind that the model is fitted on, about; their number
 # and not the corpus bounds what the driver gathers.
 TRAINING_ROWS = 2_500
+# Longer texts are not among them, so that their bytes are bounded too.
+TRAINING_TEXT_BYTES = 50_000
 # Share of them that trains the dictionaries; the others calibrate.
 DICTIONARY_SHARE = 0.6
 DICTIONARY_BYTES = 8_192
@@ -76,7 +78,7 @@ def train_dictionary(own: list[str], other: list[str]) -> bytes:
     """
     shares = []
     for texts in (own, other):
-        seen = np.zeros(GRAM_BUCKETS)
+        seen = np.zeros(GRAM_BUCKETS, np.float32)
         for text in texts:
             seen[np.unique(gram_buckets(spaced(text)))] += 1
         shares.append(seen)
@@ -168,12 +170,12 @@ def fit(texts: list[str], toxic: list[int]) -> ToxicityModel:
 
 
 def labelled_sample(docs: DataFrame, labels: DataFrame) -> tuple[list[str], list[int]]:
-    """About TRAINING_ROWS texts of either kind at most, in an order drawn by hash, with their labels."""
+    """About TRAINING_ROWS texts of either kind at most, none above TRAINING_TEXT_BYTES, in an order drawn by hash, with their labels."""
     spark = docs.sparkSession
     kinds = [sampled(labels.filter(F.col("toxic") == k), F.col("doc_id"), TRAINING_ROWS).select("doc_id", "toxic") for k in (0, 1)]
     # At most a few thousand ids: small enough to send to every task, whatever the corpus.
     chosen = spark.createDataFrame(kinds[0].unionByName(kinds[1]).collect(), "doc_id long, toxic int")
-    rows = docs.select("doc_id", "text").filter(F.col("text").isNotNull()).join(F.broadcast(chosen), "doc_id")
+    rows = docs.select("doc_id", "text").filter(F.octet_length("text") <= TRAINING_TEXT_BYTES).join(F.broadcast(chosen), "doc_id")
     found = sorted((r["h"], r["text"], r["toxic"]) for r in rows.withColumn("h", F.xxhash64("doc_id", F.lit(1))).collect())
     return [t for _, t, _ in found], [k for _, _, k in found]
 
