@@ -36,8 +36,8 @@ class Dictionary:
         self._by_length = None
         if ahocorasick is not None and self.types:
             auto = ahocorasick.Automaton()
-            for entity in self.types:
-                auto.add_word(entity, len(entity))
+            for entity, kinds in self.types.items():
+                auto.add_word(entity, (len(entity), kinds))
             auto.make_automaton()
             self._automaton = auto
         else:
@@ -47,16 +47,16 @@ class Dictionary:
             self._by_length = sorted(by_len.items(), reverse=True)
 
     def occurrences(self, text: str):
-        """Every boundary-valid occurrence as (start, length), overlaps included."""
+        """Every boundary-valid occurrence as (start, length, types), overlaps included."""
         n = len(text)
         if self._automaton is not None:
-            for end, length in self._automaton.iter(text):
+            for end, (length, kinds) in self._automaton.iter(text):
                 start = end - length + 1
                 if start > 0 and is_word_char(text[start - 1]):
                     continue
                 if end + 1 < n and is_word_char(text[end + 1]):
                     continue
-                yield start, length
+                yield start, length, kinds
         elif self._by_length:
             for start in range(n):
                 if start > 0 and is_word_char(text[start - 1]):
@@ -68,27 +68,28 @@ class Dictionary:
                     if stop < n and is_word_char(text[stop]):
                         continue
                     if text[start:stop] in names:
-                        yield start, length
+                        yield start, length, self.types[text[start:stop]]
 
     def tag(self, text: str | None):
         """Leftmost-longest matches as a list of (entity, entity_type, mentions)."""
-        if not text:
-            return []
-        longest: dict[int, int] = {}
-        for start, length in self.occurrences(text):
-            if length > longest.get(start, 0):
-                longest[start] = length
-        counts: dict[str, int] = {}
-        cursor = 0
-        for start in sorted(longest):
-            if start < cursor:
-                continue
-            length = longest[start]
-            entity = text[start : start + length]
-            counts[entity] = counts.get(entity, 0) + 1
-            cursor = start + length
-        found = []
-        for entity, n in counts.items():
-            for entity_type in self.types[entity]:
-                found.append((entity, entity_type, n))
-        return found
+        return leftmost_longest(text, self.occurrences(text)) if text else []
+
+
+def leftmost_longest(text: str, occurrences):
+    """The occurrences that a scan from left to right takes, counted: a list of (entity, entity_type, mentions)."""
+    longest: dict[int, tuple] = {}
+    for start, length, kinds in occurrences:
+        if length > longest.get(start, (0,))[0]:
+            longest[start] = length, kinds
+    counts: dict[str, int] = {}
+    types: dict[str, tuple] = {}
+    cursor = 0
+    for start in sorted(longest):
+        if start < cursor:
+            continue
+        length, kinds = longest[start]
+        entity = text[start : start + length]
+        counts[entity] = counts.get(entity, 0) + 1
+        types[entity] = kinds
+        cursor = start + length
+    return [(entity, entity_type, n) for entity, n in counts.items() for entity_type in types[entity]]

@@ -49,9 +49,14 @@ def successful_attempts(attempts: DataFrame, retry: int | None = None) -> DataFr
     return ok
 
 
-def first_successful_capture(attempts: DataFrame, retry: int = DEFAULT_RETRY, extra: tuple = ()) -> DataFrame:
-    """One row per URL: its successful attempt with the smallest number, among the first ``retry``."""
-    fields = ["attempt", "fetched_at", "status", "html", *extra]
+def first_successful_capture(
+    attempts: DataFrame, retry: int = DEFAULT_RETRY, extra: tuple = (), with_html: bool = True
+) -> DataFrame:
+    """One row per URL: its successful attempt with the smallest number, among the first ``retry``.
+
+    Without HTML only a few narrow columns are read and shuffled.
+    """
+    fields = ["attempt", "fetched_at", "status", *(["html"] if with_html else []), *extra]
     best = (
         successful_attempts(attempts, retry)
         .groupBy("url")

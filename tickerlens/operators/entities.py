@@ -1,11 +1,13 @@
 """Entity tagging with a dictionary, and the per-page entity shapes built from it.
 
-Tagging runs in one Arrow map stage over the pages.  The dictionary is sent
-to executors as a broadcast variable only after its size is checked against
-``max_broadcast_entries``; a larger dictionary is split into shards of that
-size, each page is scanned once per shard for all boundary-valid occurrences,
-and the leftmost-longest choice is then made per page after a shuffle by
-page.  Both paths give the same matches.
+Pages are scanned for the dictionary's entries where they are, in Arrow map
+stages, and never shuffled.  A stage holds a part of the dictionary that is
+bounded by ``max_broadcast_entries``; most dictionaries are one part.  Each
+stage adds the boundary-valid occurrences of its part to those found before,
+and the last one makes the leftmost-longest choice among all of them.
+
+Any other tagger, such as a statistical model, can take the dictionary's
+place: a function from a list of texts to the findings in each.
 
 A page's findings are kept as one array of (entity_type, entity, mentions)
 sorted by type then name, so the map of names by type and the organisation
@@ -16,15 +18,17 @@ shuffle.
 from __future__ import annotations
 
 import uuid
+from collections.abc import Callable
 
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tickerlens.functions.arrow import arrow_map
 from tickerlens.functions.columns import normalize_org_name
-from tickerlens.functions.tagging import Dictionary
+from tickerlens.functions.html import choose_body
+from tickerlens.functions.tagging import Dictionary, leftmost_longest
+from tickerlens.session import checkpoint_dir
 
 FOUND_ITEM = T.StructType(
     [
@@ -35,6 +39,9 @@ FOUND_ITEM = T.StructType(
 )
 FOUND = T.StructType([T.StructField("found", T.ArrayType(FOUND_ITEM))])
 
+# Texts -> the (entity, entity_type, mentions) found in each; sent to the workers and called once per batch.
+Tagger = Callable[[list[str]], list[list[tuple[str, str, int]]]]
+
 ORGANIZATION = "ORGANIZATION"
 DEFAULT_MAX_BROADCAST_ENTRIES = 1_000_000
 
@@ -67,38 +74,69 @@ def _found_rows(found):
     ]
 
 
+OCCURRENCES = T.StructType(
+    [
+        T.StructField("occurrences", T.ArrayType(T.StructType([
+            T.StructField("start", T.IntegerType()),
+            T.StructField("length", T.IntegerType()),
+            T.StructField("types", T.ArrayType(T.StringType())),
+        ]))),
+    ]
+)
+BODY = T.StructType([T.StructField("selector", T.StringType()), T.StructField("content", T.StringType())])
+
+
+def _tag(pages, gazetteer, keep, inputs, read, most, tagger):
+    """``keep`` columns, selector, content and found of pages whose body ``read`` takes from the ``inputs`` columns."""
+    if tagger is not None:
+        def run(values):
+            bodies = read(values)
+            texts = [text for text in bodies["content"] if text]
+            tagged = iter(tagger(texts))
+            return {**bodies, "found": [_found_rows(next(tagged)) if text else [] for text in bodies["content"]]}
+
+        return arrow_map(pages, keep, inputs, run, T.StructType(BODY.fields + FOUND.fields))
+
+    entries = dictionary_entries(gazetteer)
+    parts = max(-(-entries.count() // most), 1)
+    for number in range(parts):
+        part = entries.filter(F.pmod(F.xxhash64("entity"), F.lit(parts)) == number) if parts > 1 else entries
+        bc = pages.sparkSession.sparkContext.broadcast([(r["entity"], r["entity_type"]) for r in part.collect()])
+        token, first, last = uuid.uuid4().hex, number == 0, number == parts - 1
+
+        def run(values, bc=bc, token=token, first=first, last=last):
+            d = _compiled(bc, token)
+            bodies = read(values) if first else {name: values[name] for name in BODY.names}
+            earlier = [[]] * len(bodies["content"]) if first else [[tuple(o.values()) for o in row] for row in values["occurrences"]]
+            both = [[*old, *d.occurrences(text)] if text else [] for text, old in zip(bodies["content"], earlier)]
+            if last:
+                return {**bodies, "found": [_found_rows(leftmost_longest(text, o)) for text, o in zip(bodies["content"], both)]}
+            return {**bodies, "occurrences": [[{"start": s, "length": n, "types": t} for s, n, t in o] for o in both]}
+
+        pages = arrow_map(
+            pages, keep, inputs if first else [*BODY.names, "occurrences"], run, T.StructType(BODY.fields + (FOUND if last else OCCURRENCES).fields)
+        )
+        if not last:  # so that no two parts are held by one executor at once
+            checkpoint_dir(pages.sparkSession)
+            pages = pages.checkpoint()
+    return pages
+
+
 def tag_pages(
     pages: DataFrame,
     gazetteer: DataFrame,
     keep: list[str] | None = None,
     text_col: str = "content",
     max_broadcast_entries: int = DEFAULT_MAX_BROADCAST_ENTRIES,
+    tagger: Tagger | None = None,
 ) -> DataFrame:
     """Add ``found``: the page's leftmost-longest dictionary matches with their counts."""
-    keep = keep or ["url"]
-    entries = dictionary_entries(gazetteer)
-    sc = pages.sparkSession.sparkContext
-    # One bounded fetch both checks the size and, when it fits, brings the dictionary over.
-    head = entries.limit(max_broadcast_entries + 1).collect()
-    if len(head) <= max_broadcast_entries:
-        bc = sc.broadcast([(r["entity"], r["entity_type"]) for r in head])
-        token = uuid.uuid4().hex
-
-        def run(values):
-            d = _compiled(bc, token)
-            return {"found": [_found_rows(d.tag(text)) for text in values[text_col]]}
-
-        return arrow_map(pages, keep, [text_col], run, FOUND)
-    return _tag_sharded(pages, entries, keep, text_col, entries.count(), max_broadcast_entries)
 
+    def read(values):
+        return {"selector": [None] * len(values[text_col]), "content": values[text_col]}
 
-BODY_AND_FINDINGS = T.StructType(
-    [
-        T.StructField("selector", T.StringType()),
-        T.StructField("content", T.StringType()),
-        T.StructField("found", T.ArrayType(FOUND_ITEM)),
-    ]
-)
+    keep = keep or ["url"]
+    return _tag(pages, gazetteer, keep, [text_col], read, max_broadcast_entries, tagger).select(*keep, "found")
 
 
 def extract_and_tag(
@@ -107,117 +145,22 @@ def extract_and_tag(
     selectors,
     keep: list[str],
     max_broadcast_entries: int = DEFAULT_MAX_BROADCAST_ENTRIES,
+    tagger: Tagger | None = None,
+    drop_asides: bool = False,
 ) -> DataFrame:
     """Choose each page's body, extract its text and tag it, in one pass over the HTML.
 
-    Adds selector, content and found.  With a dictionary that fits the
-    broadcast bound, parsing and tagging share one Arrow-batched Python stage,
-    so a page's text never travels back to the JVM and out again; otherwise the
-    bodies are extracted first and tagged with the sharded dictionary.
+    Adds selector, content and found.  Parsing and tagging share an
+    Arrow-batched Python stage, so a page's text does not travel back to the JVM
+    and out again.  With ``drop_asides`` the text leaves out aside blocks.
     """
-    from tickerlens.functions.html import choose_body
-    from tickerlens.operators.articles import extract_bodies
-
-    entries = dictionary_entries(gazetteer)
-    head = entries.limit(max_broadcast_entries + 1).collect()
-    if len(head) > max_broadcast_entries:
-        bodies = extract_bodies(pages, keep, selectors).drop("clean_content")
-        has_content = F.col("content").isNotNull() & (F.length("content") > 0)
-        return _tag_sharded(
-            bodies.withColumn("text", F.when(has_content, F.col("content"))),
-            entries,
-            keep + ["selector", "content"],
-            "text",
-            entries.count(),
-            max_broadcast_entries,
-        )
-    bc = pages.sparkSession.sparkContext.broadcast([(r["entity"], r["entity_type"]) for r in head])
-    token = uuid.uuid4().hex
     sels = tuple(selectors)
 
-    def run(values):
-        d = _compiled(bc, token)
-        out = {"selector": [], "content": [], "found": []}
-        for html in values["html"]:
-            sel, content, _ = choose_body(html, sels)
-            out["selector"].append(sel)
-            out["content"].append(content)
-            out["found"].append(_found_rows(d.tag(content)) if content else [])
-        return out
-
-    return arrow_map(pages, keep, ["html"], run, BODY_AND_FINDINGS)
+    def read(values):
+        chosen = [choose_body(html, sels, drop_asides) for html in values["html"]]
+        return {"selector": [sel for sel, _, _ in chosen], "content": [clean if drop_asides else text for _, text, clean in chosen]}
 
-
-OCCURRENCE = T.StructType(
-    [
-        T.StructField("occ", T.ArrayType(T.StructType([
-            T.StructField("start", T.IntegerType()),
-            T.StructField("length", T.IntegerType()),
-        ]))),
-    ]
-)
-
-
-def _tag_sharded(pages, entries, keep, text_col, n_entries, shard_size):
-    """Dictionary too large to broadcast whole: scan once per bounded shard, then resolve per page.
-
-    The ``keep`` columns must identify a page.
-    """
-    sc = pages.sparkSession.sparkContext
-    n_shards = -(-n_entries // shard_size)
-    sharded = entries.withColumn("shard", F.pmod(F.xxhash64("entity"), F.lit(n_shards)))
-    # A key computed from the page's own key columns, so a recomputed partition
-    # (after a lost executor) gives every page the same key again.
-    key = "__page_key"
-    keyed = pages.withColumn(key, F.to_json(F.struct(*keep))).persist()
-    occurrences = None
-    for shard in range(n_shards):
-        part = sharded.filter(F.col("shard") == shard)
-        bc = sc.broadcast([(r["entity"], r["entity_type"]) for r in part.collect()])
-        token = uuid.uuid4().hex
-
-        def run(values, bc=bc, token=token):
-            d = _compiled(bc, token)
-            return {
-                "occ": [
-                    [{"start": s, "length": n} for s, n in d.occurrences(text)] if text else []
-                    for text in values[text_col]
-                ]
-            }
-
-        occ = arrow_map(keyed, [key], [text_col], run, OCCURRENCE).select(key, F.explode("occ").alias("o"))
-        occurrences = occ if occurrences is None else occurrences.unionByName(occ)
-
-    # Longest occurrence per start, then the left-to-right choice per page.
-    longest = occurrences.groupBy(key, F.col("o.start").alias("start")).agg(F.max("o.length").alias("length"))
-
-    def resolve(pdf: pd.DataFrame) -> pd.DataFrame:
-        pdf = pdf.sort_values("start")
-        keep_rows = []
-        cursor = -1
-        for start, length in zip(pdf["start"].tolist(), pdf["length"].tolist()):
-            if start >= cursor:
-                keep_rows.append((start, length))
-                cursor = start + length
-        return pd.DataFrame(
-            {key: pdf[key].iloc[:1].tolist() * len(keep_rows),
-             "start": [s for s, _ in keep_rows], "length": [n for _, n in keep_rows]}
-        )
-
-    chosen = longest.groupBy(key).applyInPandas(resolve, f"{key} string, start int, length int")
-    texts = keyed.select(key, text_col)
-    matched = chosen.join(texts, key).select(
-        key, F.substring(F.col(text_col), F.col("start") + 1, F.col("length")).alias("entity")
-    )
-    typed = matched.join(entries, "entity")
-    found = typed.groupBy(key, "entity_type", "entity").agg(F.count(F.lit(1)).cast("int").alias("mentions"))
-    per_page = found.groupBy(key).agg(
-        F.array_sort(F.collect_list(F.struct("entity_type", "entity", "mentions"))).alias("found")
-    )
-    return (
-        keyed.join(per_page, key, "left")
-        .select(*keep, F.coalesce("found", F.array().cast(T.ArrayType(FOUND_ITEM))).alias("found"))
-    )
+    return _tag(pages, gazetteer, keep, ["html"], read, max_broadcast_entries, tagger)
 
 
 def entity_mentions(tagged: DataFrame, key: str = "url") -> DataFrame:

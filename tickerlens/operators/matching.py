@@ -187,11 +187,13 @@ def article_symbols(tagged: DataFrame, matches: DataFrame, key: str = "url") ->
     """
     from tickerlens.operators.entities import organization_names
 
-    orgs = tagged.select(key, F.posexplode(organization_names()).alias("pos", "organization")).withColumn(
-        "org_key", C.normalize_org_name("organization")
-    )
-    looked = orgs.join(matches.select("org_key", "symbol"), "org_key", "left")
-    return looked.groupBy(key).agg(
+    return symbols_of(tagged.select(key, F.posexplode(organization_names()).alias("pos", "organization")), matches, [key])
+
+
+def symbols_of(organizations: DataFrame, matches: DataFrame, keys: list[str]) -> DataFrame:
+    """``symbols`` of each article from its ``organizations`` (keys, pos, organization): those matched, in order of pos."""
+    looked = organizations.withColumn("org_key", C.normalize_org_name("organization")).join(matches.select("org_key", "symbol"), "org_key", "left")
+    return looked.groupBy(*keys).agg(
         F.array_compact(
             F.transform(F.array_sort(F.collect_list(F.struct("pos", "symbol"))), lambda x: x["symbol"])
         ).alias("symbols")

@@ -136,6 +136,13 @@ class Inputs:
             lambda: A.first_successful_capture(S.valid_captures(self.table("captures")), self.params.retry),
         )
 
+    def first_fetches(self) -> DataFrame:
+        """Attempt and time of each URL's first successful capture, without its page."""
+        return self.cached(
+            "first_fetches",
+            lambda: A.first_successful_capture(S.valid_captures(self.table("captures")), self.params.retry, with_html=False),
+        )
+
     def securities(self) -> DataFrame:
         return self.cached("securities", lambda: M.securities_load(self.table("securities")), persist=True)
 

@@ -41,6 +41,10 @@ class Params:
     threshold: int = M.DEFAULT_THRESHOLD
     selectors: tuple = A.BODY_SELECTORS
     max_broadcast_entries: int = E.DEFAULT_MAX_BROADCAST_ENTRIES
+    # Takes the entity dictionary's place if given.
+    tagger: E.Tagger | None = None
+    # Leave aside blocks out of article text.
+    drop_asides: bool = False
 
 
 def listed_providers(providers: DataFrame) -> DataFrame:
@@ -121,7 +125,7 @@ def article_frame(
     all read it.
     """
     tagged = E.extract_and_tag(
-        first, gazetteer, params.selectors, ["url", "attempt", "fetched_at"], params.max_broadcast_entries
+        first, gazetteer, params.selectors, ["url", "attempt", "fetched_at"], params.max_broadcast_entries, params.tagger, params.drop_asides
     )
     has_content = F.col("content").isNotNull() & (F.length("content") > 0)
     status = (

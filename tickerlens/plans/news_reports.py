@@ -27,7 +27,7 @@ def link_pages(spark: SparkSession, folder: str) -> DataFrame:
     """Discovered links paired with their first successful capture."""
     inp = Inputs.of(spark, folder)
     links = inp.run().links
-    firsts = inp.first_captures().select(F.col("url").alias("link"), "attempt", "fetched_at")
+    firsts = inp.first_fetches().select(F.col("url").alias("link"), "attempt", "fetched_at")
     return links.join(firsts, "link").select("crawl_id", "page_no", "position", "link", "attempt", "fetched_at")
 
 
@@ -109,10 +109,9 @@ def symbol_cooccurrence(spark: SparkSession, folder: str) -> DataFrame:
     Pairs are formed within one page's distinct symbols, so the work per page
     is bounded by that page's own mentions.
     """
-    pages = Inputs.of(spark, folder).tagged_pages().select("url", F.array_distinct("symbols").alias("s"))
-    a = pages.select("url", F.explode("s").alias("symbol_a"))
-    b = pages.select("url", F.explode("s").alias("symbol_b"))
-    pairs = a.join(b, "url").filter(F.col("symbol_a") < F.col("symbol_b"))
+    pages = Inputs.of(spark, folder).tagged_pages().select(F.array_distinct("symbols").alias("s"))
+    first = pages.select("s", F.explode("s").alias("symbol_a"))
+    pairs = first.select("symbol_a", F.explode(F.filter("s", lambda other: other > F.col("symbol_a"))).alias("symbol_b"))
     return pairs.groupBy("symbol_a", "symbol_b").agg(F.count(F.lit(1)).alias("pages"))
 
 
@@ -160,7 +159,7 @@ def news_by_symbol(spark: SparkSession, folder: str, symbol: str | None = None)
         top = symbol_coverage(spark, folder).orderBy(F.col("pages").desc(), F.col("symbol").asc()).limit(1)
     else:
         top = spark.createDataFrame([(symbol,)], "symbol string")
-    return news_by_symbol_of(inp.run().news, inp.first_captures(), top)
+    return news_by_symbol_of(inp.run().news, inp.first_fetches(), top)
 
 
 def approx_top_symbols(spark: SparkSession, folder: str, k: int = 20) -> DataFrame:

@@ -35,19 +35,27 @@ from tickerlens.sources import tables as S
 
 def full_news_run(spark: SparkSession, inputs: str, output: str, params: P.Params | None = None) -> DataFrame:
     """Run discovery and enrichment over ``inputs`` and store news, rejects and manifests in ``output``."""
-    params = params or P.Params()
+    return store_run(spark, S.read_providers(spark, inputs), S.read_securities(spark, inputs), inputs, output, params or P.Params())
+
+
+def news_run_from_files(
+    spark: SparkSession, provider_list: str, securities_file: str, inputs: str, output: str, params: P.Params | None = None
+) -> DataFrame:
+    """The full run for the providers of a text file and the securities of an exchange's pipe-delimited file.
+
+    The pages and the entity dictionary come from ``inputs``.  Unless ``params``
+    says otherwise, article text leaves out asides.
+    """
+    providers, securities = S.read_provider_list(spark, provider_list), S.read_securities_file(spark, securities_file)
+    return store_run(spark, providers, securities, inputs, output, params or P.Params(drop_asides=True))
+
+
+def store_run(spark: SparkSession, providers: DataFrame, securities: DataFrame, inputs: str, output: str, params: P.Params) -> DataFrame:
+    """Run over the pages in ``inputs`` for ``providers`` and ``securities``, and store all outputs in ``output``."""
     ship_package(spark)
-    providers = S.read_providers(spark, inputs)
     listings = S.read_listings(spark, inputs)
     captures = S.read_captures(spark, inputs)
-    res = P.run_crawl_to_news(
-        providers,
-        listings,
-        captures,
-        S.read_securities(spark, inputs),
-        S.read_gazetteer(spark, inputs),
-        params,
-    )
+    res = P.run_crawl_to_news(providers, listings, captures, securities, S.read_gazetteer(spark, inputs), params)
     files = manifest_files(providers, res.pages)
     store.write_manifests(files, manifest_lines(files, res.links), f"{output}/manifests")
     for name, rows in (

@@ -78,6 +78,18 @@ def read_securities_file(spark: SparkSession, path: str) -> DataFrame:
     return out
 
 
+def read_provider_list(spark: SparkSession, path: str) -> DataFrame:
+    """Providers from a text file of listing URLs, one a line; repeated lines count once.
+
+    A provider is named by the last non-empty segment of its URL's path.  Blank
+    lines and URLs that name none are left out.
+    """
+    url = F.trim("value")
+    path_only = F.rtrim(F.try_parse_url(url, F.lit("PATH")), F.lit("/"))
+    named = spark.read.text(path).select(F.substring_index(path_only, "/", -1).alias("provider"), url.alias("provider_url"))
+    return named.filter(F.length("provider") > 0).distinct()
+
+
 def _reason(checks):
     """First failing check's reason, NULL when all pass."""
     expr = F.lit(None).cast("string")
