@@ -11,6 +11,7 @@ earlier acceptances, is a sorted streaming pass that holds at most
 
 from __future__ import annotations
 
+from bisect import bisect
 from collections import deque
 
 import pyarrow as pa
@@ -130,6 +131,16 @@ def pages_within_budget(flagged: DataFrame, retry: int = 5) -> DataFrame:
     )
 
 
+def budgeted_pages(parsed: DataFrame, retry: int = 5) -> DataFrame:
+    """``parsed`` pages with repeat flags, strikes and the budget cut.
+
+    A crawl's windows run over a few narrow columns; the pages' items are joined
+    back by page.  ``parsed`` is read twice and should be persisted or stored.
+    """
+    flags = pages_within_budget(repeated_pages(parsed.drop("items")), retry)
+    return flags.join(parsed.select("crawl_id", "page_no", "items"), ["crawl_id", "page_no"])
+
+
 def sightings(items: DataFrame, root: str = C.DEFAULT_ROOT, prefix: str = C.DEFAULT_PREFIX) -> DataFrame:
     """Items turned into link sightings: resolved link and byline date."""
     return items.withColumn("link", C.resolve_link("href", root, prefix)).withColumn("date", C.cite_date("cite"))
@@ -159,99 +170,103 @@ def links_first_seen(sighted: DataFrame) -> DataFrame:
 
 
 class RecentLinks:
-    """First-in-first-out memory of the last ``capacity`` accepted links."""
+    """Memory of the last ``capacity`` accepted links of a crawl, of which only repeated links are held.
 
-    __slots__ = ("capacity", "order", "members")
+    Links seen once are always accepted; they count, but need no place.
+    """
+
+    __slots__ = ("capacity", "accepted", "order", "latest")
 
     def __init__(self, capacity: int):
         self.capacity = capacity
+        self.accepted = 0  # repeated links accepted so far
         self.order = deque()
-        self.members: dict[str, int] = {}
-
-    def _push(self, link):
-        self.order.append(link)
-        self.members[link] = self.members.get(link, 0) + 1
-        if len(self.order) > self.capacity:
-            old = self.order.popleft()
-            left = self.members[old] - 1
-            if left:
-                self.members[old] = left
-            else:
-                del self.members[old]
-
-    def offer(self, link) -> bool:
-        """Accept the link unless it is in memory; a repeat does not refresh its place."""
-        if link in self.members:
+        self.latest: dict[str, int] = {}
+
+    def offer(self, link, once: int) -> bool:
+        """Accept ``link``, before which the crawl had ``once`` links seen once, unless it is in memory.
+
+        A repeat does not refresh its place.
+        """
+        total = once + self.accepted
+        while self.order and self.order[0][0] < total - self.capacity:
+            place, old = self.order.popleft()
+            if self.latest[old] == place:
+                del self.latest[old]
+        if link in self.latest:
             return False
-        self._push(link)
+        self.latest[link] = total
+        self.order.append((total, link))
+        self.accepted += 1
         return True
 
 
 def links_recent_dedup(sighted: DataFrame, capacity: int = 1000) -> DataFrame:
     """Accept a sighting unless its link is among the last ``capacity`` accepted in its crawl.
 
-    Rows are hash-partitioned by crawl and sorted within partitions, then one
-    streaming pass per partition carries each crawl's memory across Arrow
-    batches, so memory stays bounded by ``capacity`` however long a crawl is.
+    Links that a crawl has once are accepted without further ado.  The others go
+    through one pass in page order, which holds at most ``capacity`` of them and
+    reads only their places and how many links seen once came before; titles and
+    dates stay out of it and are joined back by place.
     """
     from tickerlens.session import ship_package
 
     ship_package(sighted.sparkSession)
-    ordered = (
-        sighted.select(*LINK_COLUMNS)
-        .repartition("crawl_id")
-        .sortWithinPartitions("crawl_id", "page_no", "position")
+    place = ["crawl_id", "page_no", "position"]
+    rows = sighted.select(*LINK_COLUMNS)
+    times = rows.groupBy("crawl_id", "link").agg(F.count(F.lit(1)).alias("times"))
+    once = rows.join(times.filter("times = 1").select("crawl_id", "link"), ["crawl_id", "link"], "left_semi")
+    repeated = rows.join(times.filter("times > 1").select("crawl_id", "link"), ["crawl_id", "link"], "left_semi")
+
+    # Links seen once before each repeated one: those of earlier pages, and those before it on its page.
+    pages = once.groupBy("crawl_id", "page_no").agg(F.array_sort(F.collect_list("position")).alias("singles"))
+    marked = repeated.select(*place, "link").unionByName(
+        pages.select("crawl_id", "page_no", F.lit(-1).alias("position"), "singles"), allowMissingColumns=True
     )
-    schema = ordered.schema
-    names = [f.name for f in schema.fields]
+    ordered = marked.repartition("crawl_id").sortWithinPartitions(*place)
 
     def run(batches):
-        current = None
-        memory = None
+        current = memory = page = None
+        before, singles = 0, []
         for batch in batches:
-            crawl = batch.column("crawl_id").to_pylist()
-            links = batch.column("link").to_pylist()
             keep = []
-            for c, link in zip(crawl, links):
-                if c != current:
-                    current = c
-                    memory = RecentLinks(capacity)
-                keep.append(memory.offer(link))
-            mask = pa.array(keep, type=pa.bool_())
-            yield batch.filter(mask).select(names)
+            for crawl, page_no, position, link, found in zip(*(batch.column(c).to_pylist() for c in (*place, "link", "singles"))):
+                if crawl != current:
+                    current, page, memory, before, singles = crawl, None, RecentLinks(capacity), 0, []
+                if page_no != page:
+                    before, singles, page = before + len(singles), [], page_no
+                if position < 0:
+                    singles = found
+                keep.append(position >= 0 and memory.offer(link, before + bisect(singles, position)))
+            yield batch.select(place).filter(pa.array(keep, pa.bool_()))
 
-    return ordered.mapInArrow(run, schema)
+    accepted = ordered.mapInArrow(run, sighted.select(*place).schema)
+    return once.unionByName(repeated.join(accepted, place, "left_semi")).select(*LINK_COLUMNS)
 
 
 def next_page_pointers(parsed: DataFrame) -> DataFrame:
-    """For each page, the earliest later-fetched page of its crawl at its next-page href."""
-    cur = parsed.select(
-        "crawl_id",
-        F.col("page_no").alias("cur_page"),
-        F.col("fetched_at").alias("cur_at"),
-        "next_href",
-        "has_html",
-    )
-    cand = parsed.select(
-        "crawl_id",
-        F.col("page_no").alias("nxt_page"),
-        F.col("url").alias("nxt_url"),
-        F.col("fetched_at").alias("nxt_at"),
-    )
-    joined = cur.filter(F.col("has_html") & F.col("next_href").isNotNull()).join(
-        cand,
-        (cur.crawl_id == cand.crawl_id) & (cur.next_href == cand.nxt_url) & (cand.nxt_at > cur.cur_at),
+    """For each page, the earliest later-fetched page of its crawl at its next-page href.
+
+    Pages and the hrefs that ask for them are read from the latest to the
+    earliest, address by address; the last page met before an href is the one it
+    leads to.  However often an address was visited, each visit is read once.
+    """
+    here = ["crawl_id", F.col("fetched_at").alias("at"), F.col("page_no").alias("page")]
+    asks = parsed.filter(F.col("has_html") & F.col("next_href").isNotNull()).select(*here, F.col("next_href").alias("address"), F.lit(0).alias("offers"))
+    offers = parsed.select(*here, F.col("url").alias("address"), F.lit(1).alias("offers"))
+    latest_first = Window.partitionBy("crawl_id", "address").orderBy(F.desc("at"), "offers", F.desc("page"))
+    met = F.last(F.when(F.col("offers") == 1, F.col("page")), ignorenulls=True).over(latest_first.rowsBetween(Window.unboundedPreceding, -1))
+    return (
+        asks.unionByName(offers).withColumn("nxt_page", met).filter((F.col("offers") == 0) & F.col("nxt_page").isNotNull())
+        .select("crawl_id", F.col("page").alias("cur_page"), "nxt_page")
     )
-    return joined.groupBy(cur.crawl_id, "cur_page").agg(
-        F.min(F.struct("nxt_at", "nxt_page")).alias("nxt")
-    ).select("crawl_id", "cur_page", F.col("nxt.nxt_page").alias("nxt_page"))
 
 
 def pagination_chain(parsed: DataFrame, max_pages: int = 100) -> DataFrame:
     """Order each crawl's pages by following next-page links from its earliest fetched page.
 
     Recorded page numbers are not trusted.  Each page's successor is found once
-    by an equi-join (``next_page_pointers``); a page with no HTML has no
+    (``next_page_pointers``); a page with no HTML has no
     successor, so the chain stops there, and it also stops after ``max_pages``
     pages.  The chain is then walked by pointer doubling: after round k every
     page 2^k steps down the chain is known, and the positions reached so far

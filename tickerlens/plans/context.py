@@ -87,8 +87,8 @@ class Inputs:
         """All valid pages parsed, flagged and budgeted; no provider filter."""
         return self.cached(
             "budgeted_pages",
-            lambda: L.pages_within_budget(
-                L.repeated_pages(L.parse_listing_pages(self.listing_pages())), self.params.retry
+            lambda: L.budgeted_pages(
+                self.cached("parsed_pages", lambda: L.parse_listing_pages(self.listing_pages()), persist=True), self.params.retry
             ),
             persist=True,
         )

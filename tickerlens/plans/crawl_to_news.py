@@ -60,8 +60,7 @@ def budgeted_pages(listings: DataFrame, providers: DataFrame | None = None, retr
     pages, _ = scan_listings(listings)
     if providers is not None:
         pages = pages.join(listed_providers(providers), "provider", "left_semi")
-    parsed = L.parse_listing_pages(pages)
-    return L.pages_within_budget(L.repeated_pages(parsed), retry)
+    return L.budgeted_pages(L.parse_listing_pages(pages).persist(StorageLevel.MEMORY_AND_DISK), retry)
 
 
 def kept_sightings(pages: DataFrame, params: Params) -> DataFrame:

@@ -290,7 +290,7 @@ def enrich_news_stream(
         parsed = L.parse_listing_pages(pages).persist()
         touched = parsed.select("crawl_id").distinct()
         landed = _land_pages(parsed, landed_path, batch_id).join(listed, "provider", "left_semi")
-        budgeted = L.pages_within_budget(L.repeated_pages(landed), params.retry)
+        budgeted = L.budgeted_pages(landed, params.retry)
         links, discovery_rej, _ = P.discover_links(providers, None, params, pages=budgeted)
         news, link_rej = P.enrich_news(links, articles)
         rejects = discovery_rej.unionByName(link_rej).select(*schemas.REJECT_COLUMNS)
