@@ -4,13 +4,15 @@ The exact score (see ``tickerlens.functions.names``) is Python, so it is only
 computed for pairs that can still reach the threshold.  Two lossless JVM-side
 filters come first:
 
-1. Shared piece.  A pair reaches threshold t only if
+1. Shared pieces.  A pair reaches threshold t only if
    (400 - c) * shorter >= c * longer with c = 2t - 1, and at most
    k = (200 - c) * T // 200 characters of both names, T long together, stay
    unmatched.  Each of them spoils at most one piece of the security's name,
-   so of k + 1 pieces one lies unchanged in the organisation's name, shifted
+   so of k + 2 pieces two lie unchanged in the organisation's name, shifted
    by no more than the unmatched characters allow.  Names are equi-joined on
-   length, piece number and piece.  Where pieces would be shorter than
+   length, piece number and piece, and pairs counted; a common ending alone does
+   not make a candidate.  Shorter names are cut into k + 1 pieces, of which one
+   must be shared.  Where even those would be shorter than
    ``SHORTEST_PIECE`` (short names, low thresholds) they select too little,
    and one empty piece leaves the length alone as the key.
 2. Edit bound.  The matched blocks form a common subsequence, so the edit
@@ -67,10 +69,20 @@ def securities_load(raw: DataFrame, cut_pattern: str = C.SHARE_DESCRIPTION_PATTE
     )
 
 
+def _most_unmatched(c: int) -> str:
+    """Most characters that a security name of length ``lb`` and a passing organisation can have unmatched between them."""
+    return f"div((lb + div(lb * {400 - c}, {c})) * {200 - c}, 200)"
+
+
+def _shared_pieces(c: int) -> str:
+    """Pieces that a passing pair surely shares: two if the name is long enough to be cut into one piece more."""
+    return f"IF(div(lb, {_most_unmatched(c)} + 2) >= {SHORTEST_PIECE}, 2, 1)"
+
+
 def _piece_bounds(c: int):
     """Pieces of a security name of length ``lb`` as an array of (no, start, size)."""
-    most_unmatched = f"div((lb + div(lb * {400 - c}, {c})) * {200 - c}, 200)"
-    pieces = f"IF(div(lb, {most_unmatched} + 1) >= {SHORTEST_PIECE}, {most_unmatched} + 1, 0)"
+    unmatched = _most_unmatched(c)
+    pieces = f"IF(div(lb, {unmatched} + 1) >= {SHORTEST_PIECE}, {unmatched} + {_shared_pieces(c)}, 0)"
     bounds = f"""
         IF({pieces} = 0, array(struct(0L AS no, 0L AS start, 0L AS size)),
            transform(sequence(0L, greatest({pieces}, 1) - 1),
@@ -116,9 +128,10 @@ def candidate_pairs(orgs: DataFrame, secs: DataFrame, threshold: int) -> DataFra
     )
     return (
         pieces.join(named, ["lb", "no", "piece"])
-        .filter(F.expr("levenshtein(org_key, match_name, bound)") >= 0)
+        .groupBy("org_key", "symbol", "match_name", "lb", "bound")
+        .agg(F.count(F.lit(1)).alias("shared"))
+        .filter((F.col("shared") >= F.expr(_shared_pieces(c))) & (F.expr("levenshtein(org_key, match_name, bound)") >= 0))
         .select("org_key", "symbol", "match_name")
-        .distinct()
     )
 
 
