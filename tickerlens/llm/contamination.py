@@ -240,8 +240,9 @@ def without_items(docs: DataFrame, items: DataFrame, longest: int = WINDOW - 1,
         for batch in batches:
             row = dict(zip(names, batch.column("row").flatten(), strict=True))
             hits = batch.column("found").field("hits")
-            cut = {i: [(h["begin"], h["end"]) for h in hits[i].as_py() if h["end"] - h["begin"] > longest] for i in np.flatnonzero(pc.list_value_length(hits).to_numpy(zero_copy_only=False))}
-            if cut := {i: spans for i, spans in cut.items() if spans}:
+            hit = np.flatnonzero(pc.list_value_length(hits).to_numpy(zero_copy_only=False))
+            long = {i: [(h["begin"], h["end"]) for h in hits[i].as_py() if h["end"] - h["begin"] > longest] for i in hit}
+            if cut := {i: spans for i, spans in long.items() if spans}:
                 texts = row["text"].to_pylist()
                 for i, spans in cut.items():
                     texts[i] = cut_words(texts[i], spans)
