@@ -13,8 +13,13 @@ Kinds, each leftmost first and without overlaps inside the kind:
 * ``card``: 14 to 19 digits, single spaces or hyphens between them allowed, that pass the Luhn check;
 * ``phone``: a plus sign and 10 to 15 digits with the usual separators;
 * ``url``: a scheme and what follows it up to white space or a quote;
-* ``account``: the value that follows a word such as account number, password or token, access-key ids,
-  and IBANs anywhere, in groups or not, that have their country's length and pass the mod 97 check.
+* ``account``: the identifier that follows a word such as account number; the secret that follows one such as
+  password or token, up to its closing quote or white space; access keys in the common providers' formats; and
+  IBANs anywhere, in groups or not, that have their country's length and pass the mod 97 check;
+* ``local_phone``: ten digits as North America writes them, without a plus sign: 415-555-0100 or (415) 555-0100.
+
+A secret holds a digit, unless a colon or equals sign after a word for a password, or an equals sign after any such
+word, leaves no doubt.
 """
 
 from __future__ import annotations
@@ -32,8 +37,8 @@ from tickerlens.llm.buffers import text_slices
 from tickerlens.llm.staging import read_table
 
 BASE_KINDS = ("email", "ip", "card", "phone")
-KINDS = (*BASE_KINDS, "url", "account")
-MASKED_KINDS = (*BASE_KINDS, "account")
+KINDS = (*BASE_KINDS, "url", "account", "local_phone")
+MASKED_KINDS = (*BASE_KINDS, "account", "local_phone")
 
 _LOCAL = frozenset("ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789._%+-")
 _HOST = re.compile(r"[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)++")
@@ -42,16 +47,41 @@ _IP = re.compile(r"([0-9]++)\.([0-9]++)\.([0-9]++)\.([0-9]++)")
 _CARD = re.compile(r"[0-9](?:[\x20-]?[0-9])++")
 _PHONE = re.compile(r"\+[0-9][\x20().0-9-]+[0-9]")
 _ADDRESS = re.compile(r"[^\s\"'<>]+")
-# Words such as "number" or "is" may stand before the value, which is one unbroken string or groups of eight digits or more.
-_VALUE = re.compile(
-    r"(?:[\x20_-]{0,2}(?:(?i:numbers?|num|no|nr|id|code|key|is|was)\b\.?|\((?i:iban|no\.?|number)\)))*+[\x20]{0,2}[:=#]?[\x20]{0,2}[\"']?"
-    r"((?=(?:[\x20-]?[0-9]){8})[0-9]{2,}(?:[\x20-][0-9]{2,})++(?![A-Za-z0-9_/+-])|[A-Za-z0-9][A-Za-z0-9_/+-]{5,})"
+_LOCAL_PHONE = re.compile(
+    r"(?:1[\x20.-])?(?:\([2-9][0-9]{2}\)\x20?|[2-9][0-9]{2}([.-]))[2-9][0-9]{2}(?(1)\1|[.-])[0-9]{4}(?![0-9A-Za-z]|[.-][0-9])"
+)
+# Between the word and its value: words such as "number" or "is", then perhaps a sign of assignment and a quote.
+_LEAD = re.compile(
+    r"(?:[\x20_-]{0,2}(?:(?i:numbers?|num|no|nr|id|code|key|is|was)\b\.?|\((?i:iban|no\.?|number)\)))*+"
+    r"(?:[\"']?\x20{0,2}(:=|=>|[:=#]))?\x20{0,4}([\"']?)"
 )
+_GROUPED = re.compile(r"(?=(?:[\x20-]?[0-9]){8})[0-9]{2,}(?:[\x20-][0-9]{2,})++(?![A-Za-z0-9_/+-])")
+_IDENTIFIER = re.compile(r"[A-Za-z0-9][A-Za-z0-9_/+-]{5,}")
+_QUOTED = {quote: re.compile(f"[^{quote}\\n]{{6,}}(?={quote})") for quote in "\"'"}
+# An unquoted secret ends at white space, at a quote that closes something around it, or at a tag.
+_SECRET = re.compile(r"(?![A-Za-z]+://)(?:[^\s\"'<]|[\"'](?=[^\s\"',;:)\]}>])|<(?!/?[A-Za-z]))+")
 _IBAN = re.compile(r"[A-Z]{2}[0-9]{2}(?:[\x20-]?[A-Z0-9]){11,30}")
-_KEY_ID = re.compile(r"AKIA[0-9A-Z]{16}(?![0-9A-Za-z])")
 
-# Words that announce an account number or a credential.
-CUES = ("iban", "account", "acct", "passport", "ssn", "password", "passwd", "token", "secret", "api_key", "apikey")
+# Words that announce an account number, a password or another secret.
+ACCOUNT_CUES = ("iban", "account", "acct", "passport", "ssn")
+PASSWORD_CUES = ("password", "passwd", "api_key", "apikey")
+SECRET_CUES = ("token", "secret")
+
+# How common access keys begin, and what follows.
+KEY_FORMATS = {
+    "AKIA": r"[0-9A-Z]{16}",
+    "AIza": r"[0-9A-Za-z_-]{35}",
+    "eyJ": r"(?<![0-9A-Za-z_-]eyJ)[0-9A-Za-z_-]{8,}+\.eyJ[0-9A-Za-z_-]{8,}+\.[0-9A-Za-z_-]{8,}",
+    "ghp_": r"[0-9A-Za-z]{36}",
+    "gho_": r"[0-9A-Za-z]{36}",
+    "ghs_": r"[0-9A-Za-z]{36}",
+    "github_pat_": r"[0-9A-Za-z_]{22,}",
+    "glpat-": r"[0-9A-Za-z_-]{20,}",
+    "sk_live_": r"[0-9A-Za-z]{16,}",
+    "xoxb-": r"[0-9A-Za-z-]{10,}",
+    "xoxp-": r"[0-9A-Za-z-]{10,}",
+}
+_KEYS = {start: re.compile(f"{start}{rest}(?![0-9A-Za-z])") for start, rest in KEY_FORMATS.items()}
 
 # Characters of an IBAN by country.
 IBAN_LENGTHS = {
@@ -73,10 +103,10 @@ def anchors() -> ahocorasick.Automaton:
     found = ahocorasick.Automaton()
     for word in "0123456789":
         found.add_word(word, ("number", 1))
-    for cue in CUES:
+    for cue in (*ACCOUNT_CUES, *PASSWORD_CUES, *SECRET_CUES):
         for word in {cue, cue.capitalize(), cue.upper()}:
             found.add_word(word, ("account", len(word)))
-    for word, parser in (("@", "email"), ("+", "phone"), ("://", "url"), ("AKIA", "key_id")):
+    for word, parser in (("@", "email"), ("+", "phone"), ("://", "url"), *((start, "key") for start in KEY_FORMATS)):
         found.add_word(word, (parser, len(word)))
     found.make_automaton()
     return found
@@ -101,16 +131,44 @@ def iban_end(text: str, at: int) -> int | None:
     return end if int("".join(str(int(c, 36)) for c in code[4:] + code[:4])) % 97 == 1 else None
 
 
+def value_span(text: str, cue: str, at: int, plain_until: int) -> tuple[int, int, bool]:
+    """(start, end, whether it counts) of the value that follows ``cue``, which ends at ``at``; an empty one if there is none.
+
+    No digit lies between ``at`` and ``plain_until``, so a value that needs one is not read again there.
+    """
+    lead = _LEAD.match(text, at)
+    sign, quote, start = lead[1], lead[2], lead.end()
+    if found := _GROUPED.match(text, start):
+        return start, found.end(), True
+    if cue in ACCOUNT_CUES:
+        found = _IDENTIFIER.match(text, start)
+        return (start, found.end(), any(map(str.isdigit, found[0]))) if found else (start, start, False)
+    plain = sign in ("=", ":=", "=>") or (sign == ":" and cue in PASSWORD_CUES)
+    if start < plain_until and not plain or not sign and not text[start : start + 1].isalnum():
+        return start, start, False
+    found = (_QUOTED[quote].match(text, start) if sign and quote else None) or _SECRET.match(text, start)
+    if not found:
+        return start, start, False
+    value = found[0] if sign and quote else found[0].rstrip(".,;:)]}")
+    return start, start + len(value), len(value) >= 6 and (plain or any(map(str.isdigit, value)))
+
+
 def personal_spans(text: str) -> list[Span]:
     """(kind, start, end) of all personal data in ``text``, in code points, by start and then by kind."""
     spans: list[Span] = []
-    free = dict.fromkeys((*KINDS, "ip", "card"), 0)  # where each kind may begin again
+    free = dict.fromkeys(KINDS, 0)  # where each kind may begin again
+    plain_until = 0  # no digit lies between the last value that failed for want of one and here
     for last, (parser, length) in anchors().iter(text):
         at = last - length + 1
         if parser == "number":
             if at - 2 >= free["account"] and text[at - 2 : at] in IBAN_LENGTHS and not text[at - 3 : at - 2].isalnum() and (end := iban_end(text, at - 2)):
                 free["account"] = end
                 spans.append(("account", at - 2, end))
+            start = at - (text[at - 1 : at] == "(")
+            if start >= max(free["local_phone"], free["account"]) and not (before := text[start - 1 : start]).isalnum() and before not in ("-", ".", "+"):
+                if found := _LOCAL_PHONE.match(text, start):
+                    free["local_phone"] = found.end()
+                    spans.append(("local_phone", start, found.end()))
             if at >= free["ip"]:
                 if found := _IP.match(text, at):
                     free["ip"] = found.end()
@@ -136,6 +194,7 @@ def personal_spans(text: str) -> list[Span]:
             if at >= free["phone"] and (found := _PHONE.match(text, at)):
                 free["phone"] = found.end()
                 if 10 <= sum(map(str.isdigit, found[0])) <= 15:
+                    free["local_phone"] = found.end()
                     spans.append(("phone", at, found.end()))
         elif parser == "url":
             start = at
@@ -145,11 +204,15 @@ def personal_spans(text: str) -> list[Span]:
                 free["url"] = found.end()
                 spans.append(("url", start, found.end()))
         elif at >= free["account"] and not text[at - 1 : at].isalnum():
-            found = _KEY_ID.match(text, at) if parser == "key_id" else _VALUE.match(text, last + 1)
-            group = 0 if parser == "key_id" else 1
-            if found and any(map(str.isdigit, found[group])):
-                free["account"] = found.end()
-                spans.append(("account", found.start(group), found.end(group)))
+            if parser == "key":
+                found = _KEYS[text[at : last + 1]].match(text, at)
+                start, end, counts = at, found.end() if found else at, bool(found)
+            else:
+                start, end, counts = value_span(text, text[at : last + 1].lower(), last + 1, plain_until)
+                plain_until = plain_until if counts else max(plain_until, end)
+            if counts:
+                free["account"] = end
+                spans.append(("account", start, end))
     return sorted(spans, key=lambda s: (s[1], KINDS.index(s[0])))
 
 
