@@ -2,6 +2,7 @@
 
 import os
 
+import pytest
 from pyspark.sql import functions as F
 
 from conftest import data_root
@@ -147,3 +148,27 @@ def test_manifests_hold_the_latest_crawl_of_all_providers_that_share_a_file(spar
     store.write_manifests(files, crawl_reports.manifest_lines(files, links), scratch)
     texts = {n: open(os.path.join(scratch, n), encoding="utf-8").read() for n in _visible(scratch)}
     assert texts == {"a.txt": "", "b.txt": "k1| t| \nk2| | d \n"}
+
+
+def test_a_merge_stopped_in_its_last_step_is_finished_by_the_next(spark, scratch, monkeypatch):
+    path, schema = os.path.join(scratch, "store"), "i int, v string"
+    rows = lambda ids, v: spark.createDataFrame([(i, v) for i in ids], schema)
+    store.merge_into(spark, path, rows(range(20), "old"), ["i"], buckets=4)
+    swap = store._swap_in
+
+    def stopped(spark, path, staging, schema):
+        """Loses the old rows of the buckets that it should replace."""
+        emptied = spark.read.schema(schema).parquet(staging).select(F.lit(None).cast("int").alias("i"), F.lit(None).cast("string").alias("v"), store.BUCKET)
+        emptied.distinct().write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(store.BUCKET).parquet(path)
+        raise OSError("stopped")
+
+    monkeypatch.setattr(store, "_swap_in", stopped)
+    with pytest.raises(RuntimeError):
+        store.merge_into(spark, path, rows(range(15, 25), "new"), ["i"], buckets=4)
+    monkeypatch.setattr(store, "_swap_in", swap)
+    content = lambda: {r.i: r.v for r in store.read_store(spark, path, rows([], "").schema).collect()}
+    assert len(content()) < 20
+    store.merge_into(spark, path, rows([3], "newest"), ["i"], buckets=4)
+    expected = {**dict.fromkeys(range(15), "old"), **dict.fromkeys(range(15, 25), "new"), 3: "newest"}
+    assert content() == expected
+    assert not store.finish_merge(spark, path) and content() == expected

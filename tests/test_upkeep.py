@@ -5,9 +5,11 @@ import os
 import pytest
 
 from tickerlens import schemas
+from tickerlens.functions.html import ParsedPage
 from tickerlens.operators import articles as A
 from tickerlens.operators import entities as E
-from tickerlens.plans import upkeep
+from tickerlens.plans import article_reports, upkeep
+from tickerlens.plans.context import Inputs
 from tickerlens.sinks import store
 from tickerlens.sources.tables import read_provider_list
 
@@ -89,3 +91,40 @@ def test_revisions_compare_each_version_with_the_one_before(spark, landed):
     folder = landed(captures, [("Acme", "ORGANIZATION"), ("Dana", "PERSON"), ("Dana", "ORGANIZATION"), ("Zed", "PERSON")])
     found = sorted((r.url, r.attempt, r.previous_attempt, r.added, r.removed) for r in upkeep.article_revisions(spark, folder).collect())
     assert found == [("a", 5, 3, ["Zed"], ["Acme"]), ("a", 6, 5, ["Acme"], ["Zed"]), ("b", 3, 2, [], [])]
+
+
+def suggestions_by_loop(pages):
+    """The best selector per host, one page and one candidate at a time."""
+    missed, cover = {}, {}
+    for host, html in pages:
+        page = ParsedPage(html)
+        if any(page.first_matching(s) for s in A.BODY_SELECTORS):
+            continue
+        missed[host] = missed.get(host, 0) + 1
+        length = lambda text: sum(not c.isspace() for c in text)
+        body = page.first_matching("body")
+        whole = length(page.text(body)) if body else length("".join(c for c, s in zip(page.chunks, page.chunk_in_script) if not s))
+        for name in {f".{c}" for el in page.elements for c in el.classes} | {f"#{el.id}" for el in page.elements if el.id}:
+            n = length(page.text(page.first_matching(name)))
+            if n and n >= whole / 2:
+                cover.setdefault(host, {}).setdefault(name, []).append(n)
+    best = {h: min((-len(ns), sum(ns), name) for name, ns in c.items()) for h, c in cover.items()}
+    return {h: (best[h][2], n, -best[h][0]) if h in best else (None, n, 0) for h, n in missed.items()}
+
+
+def test_suggested_selectors_cover_most_missed_pages(spark, sf01):
+    story = '<body><p>menu</p><div class="wrap {0}" id="{0}"><h1>News</h1><div class="text x">{1}</div></div><script>var long = "{1}{1}"</script></body>'
+    pages = [
+        ("a", story.format("p1", "word " * 20)), ("a", story.format("p2", "word " * 30)), ("a", '<div class="body">known</div>'),
+        ("b", "<p>no class</p>"), ("b", ""), ("c", '<div class="story">known</div>'), ("d", '<i class="z">ab</i><i class="y">cd</i>'),
+        ("e", '<div class="first"> \u00a0 </div><div class="first">later text</div>'),
+    ]
+    expected = {"a": (".text", 2, 2), "b": (None, 2, 0), "d": (".y", 1, 1), "e": (None, 1, 0)}
+    assert suggestions_by_loop(pages) == expected
+    found = A.suggest_selectors(spark.createDataFrame(pages + [("f", None)], "host string, html string")).collect()
+    assert {r.host: (r.selector, r.missed, r.covered) for r in found} == expected and len(found) == 4
+
+    captures = Inputs.of(spark, sf01).attempts()
+    firsts = A.first_successful_capture(captures, extra=("host",)).filter("html IS NOT NULL").select("host", "html").collect()
+    found = {r.host: (r.selector, r.missed, r.covered) for r in article_reports.selector_suggestions(spark, sf01).collect()}
+    assert found and found == suggestions_by_loop(firsts)

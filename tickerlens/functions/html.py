@@ -199,6 +199,28 @@ def choose_body(html: str | None, selectors, with_clean: bool = False):
     return None, None, None
 
 
+def covering_selectors(html: str, known) -> list[tuple[str, int]] | None:
+    """(selector, length) of every class and id whose first element holds at least half of the page's text.
+
+    None for a page that one of the ``known`` selectors matches.  Lengths leave
+    out white space; an element without text covers nothing.
+    """
+    page = ParsedPage(html)
+    if any(page.first_matching(selector) for selector in known):
+        return None
+    before = [0]  # characters ahead of each text chunk
+    for chunk, in_script in zip(page.chunks, page.chunk_in_script):
+        before.append(before[-1] + (0 if in_script else sum(map(len, chunk.split()))))
+    body = page.first_matching("body")
+    whole = before[body.end] - before[body.start] if body else before[-1]
+    lengths: dict[str, int] = {}
+    for el in page.elements:
+        names = [f".{name}" for name in el.classes if name] + ([f"#{el.id}"] if el.id else [])
+        for name in names:
+            lengths.setdefault(name, before[el.end] - before[el.start])
+    return [(name, n) for name, n in lengths.items() if n > 0 and 2 * n >= whole]
+
+
 def listing_page(html: str | None, item_class: str = "txt", next_class: str = "more-inline"):
     """Extract the items of a listing page.
 

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tickerlens.functions.arrow import arrow_map
-from tickerlens.functions.html import choose_body
+from tickerlens.functions.html import choose_body, covering_selectors
 
 # Body selectors in priority order: the first that matches any element wins.
 BODY_SELECTORS = (
@@ -103,6 +103,46 @@ def extract_bodies(pages: DataFrame, keep: list[str], selectors=BODY_SELECTORS,
     return arrow_map(pages, keep, ["html"], run, BODY_OUTPUT)
 
 
+COVERING_OUTPUT = T.StructType(
+    [
+        T.StructField("missed", T.BooleanType()),
+        T.StructField(
+            "covering", T.ArrayType(T.StructType([T.StructField("selector", T.StringType()), T.StructField("length", T.LongType())]))
+        ),
+    ]
+)
+
+
+def suggest_selectors(pages: DataFrame, selectors=BODY_SELECTORS) -> DataFrame:
+    """Per host with pages that no selector matches, the class or id that covers the text of most of them.
+
+    ``pages`` has (host, html), one row per page.  Of equally good ones the one
+    that covers them with less text wins, then the smaller name.  A host whose
+    missed pages have no such element gets a NULL selector.
+    """
+    sels = tuple(selectors)
+
+    def run(values):
+        found = [covering_selectors(html, sels) for html in values["html"]]
+        names = ("selector", "length")
+        return {"missed": [f is not None for f in found], "covering": [[dict(zip(names, c)) for c in f or []] for f in found]}
+
+    missed = arrow_map(pages.filter(F.col("html").isNotNull()), ["host"], ["html"], run, COVERING_OUTPUT).filter("missed")
+    # One entry without a selector counts the page itself.
+    page = F.array(F.struct(F.lit(None).cast("string").alias("selector"), F.lit(0).cast("long").alias("length")))
+    counted = (
+        missed.select("host", F.inline(F.concat(page, "covering")))
+        .groupBy("host", "selector")
+        .agg(F.count(F.lit(1)).alias("pages"), F.sum("length").alias("length"))
+    )
+    rank = F.struct((-F.col("pages")).alias("order"), "length", "selector")
+    return (
+        counted.groupBy("host")
+        .agg(F.min(F.when(F.col("selector").isNotNull(), rank)).alias("best"), F.max(F.when(F.col("selector").isNull(), F.col("pages"))).alias("missed"))
+        .select("host", F.col("best.selector").alias("selector"), "missed", F.coalesce(-F.col("best.order"), F.lit(0)).cast("long").alias("covered"))
+    )
+
+
 def articles_with_content(bodies: DataFrame) -> DataFrame:
     """Pages whose body text is not NULL and not empty; white space counts as content."""
     return bodies.filter(F.col("content").isNotNull() & (F.length("content") > 0))

@@ -193,3 +193,10 @@ def selector_usage(spark: SparkSession, folder: str) -> DataFrame:
         F.countDistinct("url").alias("pages"),
         F.count_if(F.col("content").isNull() | (F.length("content") == 0)).alias("empty"),
     )
+
+
+def selector_suggestions(spark: SparkSession, folder: str) -> DataFrame:
+    """A new body selector for each news host with pages that no known selector matches."""
+    inp = Inputs.of(spark, folder)
+    pages = A.first_successful_capture(inp.attempts(), inp.params.retry, extra=("host",))
+    return A.suggest_selectors(pages, inp.params.selectors)

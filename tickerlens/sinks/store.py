@@ -6,7 +6,9 @@ in: the merged buckets are first written to a staging folder inside the store
 (folders starting with '_' are invisible to readers), then swapped in with
 dynamic partition overwrite, and the staging folder is removed.  Re-running a
 merge with the same input gives the same store, so retries and restarts after
-a stop do not duplicate rows.  Where a table format with transactional MERGE
+a stop do not duplicate rows.  A merge that stopped during the swap is finished
+from its staging folder before the next one begins, so no old row is lost.  A
+store takes one merge at a time.  Where a table format with transactional MERGE
 (Delta Lake, Iceberg) is available, it is the better home for this store.
 """
 
@@ -21,6 +23,8 @@ from pyspark.sql import types as T
 
 BUCKET = "bucket"
 DEFAULT_BUCKETS = 64
+STAGING = "_staging-"
+WHOLE, APPLIED = "_whole", "_applied"  # marks in a staging folder: written in full; swapped in by a later run
 
 
 # -- file-system helpers (driver-side metadata operations only) ----------------
@@ -37,7 +41,7 @@ def path_exists(spark: SparkSession, path: str) -> bool:
 
 
 def _remove_own(spark: SparkSession, path: str) -> None:
-    """Delete a folder this module created during the same call."""
+    """Delete a file or folder that this module created during the same call."""
     fs, p = _fs(spark, path)
     if fs.exists(p):
         fs.delete(p, True)
@@ -80,6 +84,34 @@ def bucket_of(keys: list[str], buckets: int = DEFAULT_BUCKETS):
     return F.pmod(F.xxhash64(*[F.col(k) for k in keys]), F.lit(buckets)).cast("int")
 
 
+def _mark(spark: SparkSession, folder: str, name: str) -> None:
+    fs, p = _fs(spark, f"{folder}/{name}")
+    fs.create(p, True).close()
+
+
+def _swap_in(spark: SparkSession, path: str, staging: str, schema: T.StructType) -> None:
+    """Replace the buckets of the store that the staging folder holds."""
+    staged = spark.read.schema(schema).parquet(staging)
+    staged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(BUCKET).parquet(path)
+
+
+def finish_merge(spark: SparkSession, path: str) -> bool:
+    """Swap in what a merge stopped during its last step left staged; whether there was such a merge.
+
+    Its folder is marked as applied and stays.  A folder that was not written in
+    full belongs to a merge that had not touched the store yet, and is left alone.
+    """
+    if not path_exists(spark, path):
+        return False
+    finished = False
+    for name, staging, is_dir in _list(spark, path):
+        if is_dir and name.startswith(STAGING) and path_exists(spark, f"{staging}/{WHOLE}") and not path_exists(spark, f"{staging}/{APPLIED}"):
+            _swap_in(spark, path, staging, spark.read.parquet(staging).schema)
+            _mark(spark, staging, APPLIED)
+            finished = True
+    return finished
+
+
 def merge_into(
     spark: SparkSession,
     path: str,
@@ -103,8 +135,10 @@ def merge_into(
     Every bucket that is touched is rewritten, one that loses all its rows too:
     each gets a row without values, which readers leave out.  The merged
     buckets are first written in full to a staging folder.  It is removed once
-    they are in place; should that last step fail, it stays, and the error names it.
+    they are in place; should that last step fail, it stays, the error names it,
+    and the next merge finishes it first.
     """
+    finish_merge(spark, path)
     bucket_keys = bucket_keys or keys
     replace_on = replace_on or keys
     if not set(bucket_keys) <= set(replace_on) or not set(bucket_keys) <= set(keys):
@@ -122,20 +156,17 @@ def merge_into(
         merged = kept.unionByName(incoming).unionByName(touched, allowMissingColumns=True)
     else:
         merged = incoming
-    staging = f"{path}/_staging-{uuid.uuid4().hex}"
+    staging = f"{path}/{STAGING}{uuid.uuid4().hex}"
     merged.repartition(BUCKET).write.partitionBy(BUCKET).parquet(staging)
+    _mark(spark, staging, WHOLE)
     try:
-        staged = spark.read.schema(incoming.schema).parquet(staging)
-        (
-            staged.write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy(BUCKET)
-            .parquet(path)
-        )
+        _swap_in(spark, path, staging, incoming.schema)
     except Exception as error:
         raise RuntimeError(f"buckets of {path} were not all replaced; their merged rows are in {staging}") from error
     finally:
         incoming.unpersist()
+    # Without its mark first, a folder removed by half is never taken for a whole one.
+    _remove_own(spark, f"{staging}/{WHOLE}")
     _remove_own(spark, staging)
 
 
