@@ -4,6 +4,7 @@ import datetime as dt
 import random
 
 from tickerlens.functions import columns as C
+from tickerlens.functions import names
 from tickerlens.functions.names import name_score
 from tickerlens.operators import articles as A
 from tickerlens.operators import entities as E
@@ -221,7 +222,25 @@ def test_pruned_join_equals_all_pairs(spark):
         want = {(o, s): name_score(o, n) for o in orgs for s, n in secs if name_score(o, n) >= t}
         assert got == want, t
     best = {r.org_key: (r.score, r.symbol) for r in M.best_symbol(odf, sdf).collect()}
-    assert best == {o: max((name_score(o, n), s) for s, n in secs) for o in orgs}
+    expected = {o: max((name_score(o, n), s) for s, n in secs) for o in orgs}
+    assert best == expected
+    many_blocks = M.best_symbol(odf, sdf, orgs_per_block=9, names_per_block=7).collect()
+    assert {r.org_key: (r.score, r.symbol) for r in many_blocks} == expected and len(many_blocks) == len(orgs)
+
+
+def test_name_bounds_never_hide_the_best_match(monkeypatch):
+    rnd = random.Random(5)
+    scored = []
+    monkeypatch.setattr(names, "name_score", lambda a, b: scored.append(1) or name_score(a, b))
+    for letters in ("ab Inc.é", "abcdefghijklmnop ICL"):
+        listed = ["".join(rnd.choices(letters, k=rnd.choice([0, 1, 5, 12, 20, 64, 65, 130]))) for _ in range(60)]
+        symbols = [f"S{rnd.randrange(30)}" for _ in listed]
+        block = names.NameBlock(listed, symbols)
+        for _ in range(100):
+            org = "".join(rnd.choices(letters + "z", k=rnd.choice([0, 1, 5, 12, 30, 70])))
+            assert all(name_score(org, n) <= bound for n, bound in zip(listed, block.bounds(org)))
+            assert block.best(org) == max((name_score(org, n), s) for n, s in zip(listed, symbols))
+    assert len(scored) < 2 * 100 * 60 / 2
 
 
 def test_plans_have_no_cartesian_product_or_row_udf(spark):

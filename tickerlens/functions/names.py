@@ -21,6 +21,11 @@ from __future__ import annotations
 
 from difflib import SequenceMatcher
 
+import numpy as np
+
+WORD = 64  # characters of a name that one machine word holds
+LETTERS = 128  # characters are told apart by their code modulo this number
+
 
 def matched_chars(a: str, b: str) -> int:
     """Total size of the matching blocks of a against b."""
@@ -48,3 +53,45 @@ def edit_bound(threshold: int, total_length: int) -> int:
     """Largest edit distance a pair of total length ``total_length`` can have and still reach ``threshold``."""
     c = 2 * threshold - 1
     return (200 - c) * total_length // 200
+
+
+class NameBlock:
+    """Names, each with a symbol, prepared for finding the best match of another name without scoring them all.
+
+    The matched blocks of two names form a common subsequence.  The length of
+    the longest one is found for all names of the block together, one bit a
+    character, and bounds their scores from above.  Names are then scored from
+    the highest bound down until no bound reaches the best score.  Characters
+    that fall together, and long names cut into words, can only raise a bound.
+    """
+
+    def __init__(self, names: list[str], symbols: list[str]):
+        self.names, self.symbols = names, symbols
+        self.lengths = np.array([len(name) for name in names], np.int64)
+        words = np.maximum(-(-self.lengths // WORD), 1)
+        self.starts = np.cumsum(words) - words
+        letters = np.frombuffer("".join(names).encode("utf-32-le"), np.uint32) % LETTERS
+        places = np.arange(len(letters)) - np.repeat(np.cumsum(self.lengths) - self.lengths, self.lengths)
+        self.where = np.zeros((LETTERS, int(words.sum())), np.uint64)
+        bits = np.left_shift(np.uint64(1), (places % WORD).astype(np.uint64))
+        np.bitwise_or.at(self.where, (letters, np.repeat(self.starts, self.lengths) + places // WORD), bits)
+
+    def bounds(self, name: str) -> np.ndarray:
+        """For each name of the block, a score that ``name`` cannot exceed with it."""
+        unmatched = np.full(self.where.shape[1], np.iinfo(np.uint64).max, np.uint64)
+        for letter in name:
+            met = unmatched & self.where[ord(letter) % LETTERS]
+            unmatched = (unmatched + met) | (unmatched - met)
+        common = np.add.reduceat(np.bitwise_count(~unmatched).astype(np.int64), self.starts)
+        total = self.lengths + len(name)
+        return (400 * common + total) // np.maximum(2 * total, 1) * (common > 0)
+
+    def best(self, name: str) -> tuple[int, str]:
+        """The highest score that ``name`` has with a name of the block, and the greatest symbol that has it."""
+        bounds = self.bounds(name)
+        best = (0, "")
+        for i in np.argsort(-bounds, kind="stable"):
+            if bounds[i] < max(best[0], 1):
+                break
+            best = max(best, (name_score(name, self.names[i]), self.symbols[i]))
+        return best if best[0] else (0, max(self.symbols))

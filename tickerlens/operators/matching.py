@@ -20,11 +20,10 @@ filters come first:
    ``levenshtein <= (200 - c) * T // 200``, checked with Spark's bounded
    levenshtein, which stops early above the bound.
 
-``best_symbol`` needs the best candidate with no threshold.  It searches
-thresholds from high to low: the first level at which an organisation has any
-candidate holds its best pair, because every pair at or above that level was
-found.  Organisations with no pair scoring at least 1 share no character with
-any name; their best is the greatest symbol at score 0.
+``best_symbol`` needs the best candidate with no threshold, where these filters
+say little.  Organisations and names are dealt into blocks, and every block of
+one meets every block of the other in a task of bounded size.  There an upper
+bound of the score, cheap for all names at once, leaves few of them to be scored.
 """
 
 from __future__ import annotations
@@ -35,11 +34,11 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tickerlens.functions import columns as C
-from tickerlens.functions.names import name_score
+from tickerlens.functions.names import NameBlock, name_score
 from tickerlens.schemas import SECURITY_DESCRIPTIVE_COLUMNS
 
 DEFAULT_THRESHOLD = 90
-SEARCH_LEVELS = (90, 70, 50, 1)
+ORGANIZATIONS_PER_BLOCK, NAMES_PER_BLOCK = 512, 4096
 SHORTEST_PIECE = 3
 
 
@@ -164,32 +163,43 @@ def match_threshold(orgs: DataFrame, secs: DataFrame, threshold: int = DEFAULT_T
     return best_of(fuzzy_name_join(orgs, secs, threshold))
 
 
-def best_symbol(orgs: DataFrame, secs: DataFrame, levels=SEARCH_LEVELS) -> DataFrame:
+def _blocks(rows: DataFrame, size: int):
+    """Number of blocks that hold ``size`` of the rows each, as an expression; at least one."""
+    return rows.agg(F.greatest(F.ceil(F.count(F.lit(1)) / size), F.lit(1)).cast("int")).scalar()
+
+
+def best_symbol(
+    orgs: DataFrame, secs: DataFrame, orgs_per_block: int = ORGANIZATIONS_PER_BLOCK, names_per_block: int = NAMES_PER_BLOCK
+) -> DataFrame:
     """Best-scoring security per organisation with no threshold (see module notes).
 
-    The organisations still open are checkpointed to the session's checkpoint
-    folder at every level, so each level plans against a short, materialised
-    input instead of the whole history of earlier levels; each level's best
-    pairs are computed once while that checkpoint is written and kept cached.
+    An organisation that shares no character with any name gets the greatest
+    symbol at score 0.  Without securities there are no rows.
     """
-    from tickerlens.session import checkpoint_dir
-
-    checkpoint_dir(orgs.sparkSession)
-    remaining = orgs.select("org_key").distinct().checkpoint()
-    secs = secs.select("symbol", "match_name").persist()
-    found = []
-    for t in sorted(set(levels), reverse=True):
-        best = best_of(fuzzy_name_join(remaining, secs, t)).persist()
-        found.append(best)
-        remaining = remaining.join(best.select("org_key"), "org_key", "left_anti").checkpoint()
-    greatest = secs.agg(F.max("symbol")).scalar()
-    zero = remaining.select("org_key", greatest.alias("symbol"), F.lit(0).alias("score")).filter(
-        F.col("symbol").isNotNull()
-    )
-    out = zero
-    for best in found:
-        out = out.unionByName(best)
-    return out
+    from tickerlens.session import ship_package
+
+    spark = orgs.sparkSession
+    ship_package(spark)
+    orgs = orgs.select("org_key").filter(F.col("org_key").isNotNull()).distinct()
+    # Of securities with one name only the greatest symbol can win.
+    names = secs.filter(F.col("match_name").isNotNull()).groupBy("match_name").agg(F.max("symbol").alias("symbol"))
+    org_blocks, name_blocks = _blocks(orgs, orgs_per_block), _blocks(names, names_per_block)
+    every = lambda blocks: F.explode(F.sequence(F.lit(0), blocks - 1))
+    own = lambda column, blocks: F.pmod(F.xxhash64(column), blocks).cast("int")
+    # A given number of partitions keeps the few small blocks on tasks of their own.
+    tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    left = orgs.select("org_key", own("org_key", org_blocks).alias("o"), every(name_blocks).alias("n")).repartition(tasks, "o", "n")
+    right = names.select("match_name", "symbol", own("match_name", name_blocks).alias("n"), every(org_blocks).alias("o")).repartition(tasks, "o", "n")
+
+    def search(wanted: pd.DataFrame, listed: pd.DataFrame) -> pd.DataFrame:
+        found = []
+        if len(wanted) and len(listed):
+            block = NameBlock(listed["match_name"].tolist(), listed["symbol"].tolist())
+            found = [(name, *block.best(name)) for name in wanted["org_key"]]
+        return pd.DataFrame(found, columns=["org_key", "score", "symbol"], dtype=object).astype({"score": "int32"})
+
+    pairs = left.groupBy("o", "n").cogroup(right.groupBy("o", "n")).applyInPandas(search, "org_key string, symbol string, score int")
+    return best_of(pairs)
 
 
 def article_symbols(tagged: DataFrame, matches: DataFrame, key: str = "url") -> DataFrame:
