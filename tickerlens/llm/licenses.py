@@ -6,8 +6,8 @@ with those of the notices' windows, one band for each hash.  A notice that
 keeps any five words in a row is retrieved with certainty, and one whose best
 window shares half of its runs with a chance of 0.94.  Around each hit the
 notice's runs are then looked for exactly, and what share is there decides.
-Notices of a few words, and SPDX tags, are too short for windows; a pattern
-reads them.
+Notices of a few words, SPDX tags and links to a licence are too short for
+windows; patterns read them.
 """
 
 from __future__ import annotations
@@ -59,13 +59,26 @@ def _gnu(kind: str, version: str, date: str, thing: str = "program") -> tuple[st
     )
 
 
-def _creative_commons(name: str) -> tuple[str, ...]:
-    """The usual sentence for a Creative Commons licence, and how its full text begins."""
-    return (
-        f"licensed under a Creative Commons {name} 4.0 International License",
+# Creative Commons licences: the short name, and the elements of the long one.
+COMMONS = {
+    "BY": ("Attribution",),
+    "BY-SA": ("Attribution", "ShareAlike"),
+    "BY-NC": ("Attribution", "NonCommercial"),
+    "BY-ND": ("Attribution", "NoDerivatives"),
+    "BY-NC-SA": ("Attribution", "NonCommercial", "ShareAlike"),
+    "BY-NC-ND": ("Attribution", "NonCommercial", "NoDerivatives"),
+}
+COMMONS_VERSIONS = {"3.0": "Unported", "4.0": "International"}
+
+
+def _creative_commons(short: str, name: str, version: str, reach: str) -> tuple[str, ...]:
+    """The usual sentences for a Creative Commons licence and, from version 4.0 on, how its full text begins."""
+    sentences = (f"Licensed under CC {short} {version}.", f"licensed under a Creative Commons {name} {version} {reach} License")
+    opening = (
         f"By exercising the Licensed Rights (defined below), You accept and agree to be bound by the terms and conditions of this "
-        f"Creative Commons {name} 4.0 International Public License",
+        f"Creative Commons {name} {version} {reach} Public License"
     )
+    return (*sentences, opening) if version == "4.0" else sentences
 
 
 # Notices as their licences word them, by SPDX identifier: short licences in full, file headers, and the
@@ -91,8 +104,19 @@ NOTICES = {
         "Licensed under the Apache License, Version 2.0.",
         "you may not use this file except in compliance with the License. You may obtain a copy of the License at",
         "Apache License Version 2.0, January 2004 http://www.apache.org/licenses/",
+        "Subject to the terms and conditions of this License, each Contributor hereby grants to You a perpetual, worldwide, non-exclusive, "
+        "no-charge, royalty-free, irrevocable copyright license to reproduce, prepare Derivative Works of, publicly display, publicly perform, "
+        "sublicense, and distribute the Work and such Derivative Works in Source or Object form.",
+        "You may reproduce and distribute copies of the Work or Derivative Works thereof in any medium, with or without modifications, and in "
+        "Source or Object form, provided that You meet the following conditions",
+    ),
+    "GPL-2.0": (
+        "licensed under the GNU General Public License, version 2.",
+        *_gnu("General Public License", "2", "June 1991"),
+        "You may copy and distribute verbatim copies of the Program's source code as you receive it, in any medium, provided that you "
+        "conspicuously and appropriately publish on each copy an appropriate copyright notice and disclaimer of warranty",
+        "You may not copy, modify, sublicense, or distribute the Program except as expressly provided under this License.",
     ),
-    "GPL-2.0": ("licensed under the GNU General Public License, version 2.", *_gnu("General Public License", "2", "June 1991")),
     "GPL-3.0": (
         "licensed under the GNU General Public License, version 3.",
         *_gnu("General Public License", "3", "29 June 2007"),
@@ -135,9 +159,24 @@ NOTICES = {
         "SOFTWARE.",
         "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted",
     ),
-    "CC-BY-4.0": ("Licensed under CC BY 4.0.", *_creative_commons("Attribution")),
-    "CC-BY-SA-4.0": ("Licensed under CC BY-SA 4.0.", *_creative_commons("Attribution-ShareAlike")),
-    "CC-BY-NC-4.0": ("Licensed under CC BY-NC 4.0.", *_creative_commons("Attribution-NonCommercial")),
+    **{
+        f"CC-{short}-{version}": _creative_commons(short, "-".join(parts), version, reach)
+        for short, parts in COMMONS.items()
+        for version, reach in COMMONS_VERSIONS.items()
+    },
+    "CC0-1.0": ("has waived all copyright and related or neighboring rights to", "Creative Commons Legal Code CC0 1.0 Universal"),
+    "EPL-2.0": (
+        "This program and the accompanying materials are made available under the terms of the Eclipse Public License 2.0 which is available at "
+        "https://www.eclipse.org/legal/epl-2.0/",
+        'Eclipse Public License - v 2.0 THE ACCOMPANYING PROGRAM IS PROVIDED UNDER THE TERMS OF THIS ECLIPSE PUBLIC LICENSE ("AGREEMENT").',
+    ),
+    "BSL-1.0": (
+        "Distributed under the Boost Software License, Version 1.0. (See accompanying file LICENSE_1_0.txt or copy at "
+        "http://www.boost.org/LICENSE_1_0.txt)",
+        "Permission is hereby granted, free of charge, to any person or organization obtaining a copy of the software and accompanying "
+        'documentation covered by this license (the "Software") to use, reproduce, display, distribute, execute, and transmit the Software, and '
+        "to prepare derivative works of the Software, and to permit third-parties to whom the Software is furnished to do so",
+    ),
     "Unlicense": (
         "This is free and unencumbered software released into the public domain. Anyone is free to copy, modify, publish, use, compile, sell, or "
         "distribute this software, either in source code form or as a compiled binary, for any purpose, commercial or non-commercial, and by any means.",
@@ -151,8 +190,10 @@ def _gnu_name(letter: str, word: str, version: str) -> str:
     return rf"(?:(?:{long}|(?:GNU\s+)?{letter}GPL){_VERSION}{version}|(?:version\s+|v){version}\s+of\s+the\s+(?:{long}|(?:GNU\s+)?{letter}GPL))"
 
 
-def _commons_name(short: str, long: str) -> str:
-    return rf"(?:CC[\s-]BY{short}[\s-]4\.0|Creative\s+Commons\s+Attribution{long}{_VERSION}4\.0)"
+def _commons_name(short: str, parts: tuple[str, ...], version: str) -> str:
+    version = version.replace(".", r"\.")
+    long = r"[\s-]+".join(re.sub(r"(?<=[a-z])(?=[A-Z])", r"[\\s-]?", part) for part in parts)
+    return rf"(?:CC[\s-]{short}[\s-]{version}|Creative\s+Commons\s+{long}{_VERSION}{version})"
 
 
 # How licences are called in a few words and in SPDX tags.
@@ -166,13 +207,15 @@ NAMES = {
     "LGPL-2.1": _gnu_name("L", r"Lesser\s+", r"2\.1"),
     "LGPL-3.0": _gnu_name("L", r"Lesser\s+", r"3(?:\.0)?"),
     "AGPL-3.0": _gnu_name("A", r"Affero\s+", r"3(?:\.0)?"),
-    "BSD-3-Clause": r"(?:BSD[\s-]+(?:3|three)[\s-]+Clause|(?:3|three)[\s-]+Clause\s+BSD|(?:new|modified|revised)\s+BSD)",
+    "BSD-3-Clause": r"(?:BSD[\s-]+(?:3|three)[\s-]+Clause|(?:3|three)[\s-]+Clause\s+BSD|(?:new|modified|revised)\s+BSD"
+    r"|BSD(?=[\s-]+Licen[cs]e|\s*(?:$|[^\w\s-]|\n|(?:and|or)\s)))",
     "BSD-2-Clause": r"(?:BSD[\s-]+(?:2|two)[\s-]+Clause|(?:2|two)[\s-]+Clause\s+BSD|(?:simplified|FreeBSD)\s+BSD)",
     "MPL-2.0": rf"(?:Mozilla\s+Public\s+Licen[cs]e|MPL){_VERSION}2(?:\.0)?",
     "ISC": r"ISC(?:\s+Licen[cs]e|(?=\s*(?:$|[^\w\s-]|\n|(?:and|or)\s)))",
-    "CC-BY-4.0": _commons_name("", ""),
-    "CC-BY-SA-4.0": _commons_name("-SA", r"[\s-]+Share[\s-]?Alike"),
-    "CC-BY-NC-4.0": _commons_name("-NC", r"[\s-]+Non-?Commercial"),
+    **{f"CC-{short}-{version}": _commons_name(short, parts, version) for short, parts in COMMONS.items() for version in COMMONS_VERSIONS},
+    "CC0-1.0": r"(?:Creative\s+Commons\s+(?:Zero|CC0)|CC0)(?:[\s-]+v?1\.0)?(?:\s+Universal)?",
+    "EPL-2.0": rf"(?:Eclipse\s+Public\s+Licen[cs]e|EPL){_VERSION}2(?:\.0)?",
+    "BSL-1.0": rf"(?:Boost\s+Software\s+Licen[cs]e|BSL){_VERSION}1(?:\.0)?",
     "Unlicense": r"Unlicense",
 }
 _NAME = "(?:" + "|".join(f"({name})" for name in NAMES.values()) + r")(?:-only|-or-later|\+)?(?!\w|-\w|\.\d)" + _LICENSE
@@ -185,6 +228,8 @@ _SHORT_FORM = re.compile(
 )
 _FURTHER_NAME = re.compile((r"[\s,)]*(?:\b(?:and|or)\b|/)[\s(]*(?:the\s+)?" + _NAME).encode(), re.IGNORECASE)
 
+_LINK = re.compile(rb"creativecommons\.org/(?:licenses/([a-z-]+)/([0-9]\.[0-9])|publicdomain/zero/1\.0)", re.IGNORECASE)
+
 RUN_WORDS = 3
 WINDOW_RUNS = 3  # five words
 BANDS = 4
@@ -260,7 +305,7 @@ class NoticeIndex:
         return [one for others in kept.values() for one in sorted(others, key=lambda f: f[2])]
 
     def _short_forms(self, data: np.ndarray, offsets: np.ndarray, bounds: np.ndarray, begins: np.ndarray) -> list[tuple[int, str, int, int, float]]:
-        """Notices of a few words; each licence of "MIT or Apache-2.0" counts."""
+        """Notices of a few words and links; each licence of "MIT or Apache-2.0" counts."""
         blob, names, found, wanted = data.tobytes(), list(NAMES), [], set(self.names)
         for text, (low, high) in enumerate(zip(offsets[:-1].tolist(), offsets[1:].tolist(), strict=True)):
             for one in _SHORT_FORM.finditer(blob, low, high):
@@ -269,6 +314,11 @@ class NoticeIndex:
                     if (name := names[one.lastindex - 1]) in wanted:
                         found.append((text, name, first - int(bounds[text]), end - first, 1.0))
                     one = _FURTHER_NAME.match(blob, one.end(), high)
+            for one in _LINK.finditer(blob, low, high):
+                name = f"CC-{one[1].decode().upper()}-{one[2].decode()}" if one[1] else "CC0-1.0"
+                if name in wanted:
+                    first, end = np.searchsorted(begins, one.span()).tolist()
+                    found.append((text, name, first - int(bounds[text]), end - first, 1.0))
         return found
 
 
