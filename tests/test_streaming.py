@@ -165,3 +165,21 @@ def test_link_dedup_stream_is_corrected_when_a_missing_page_arrives(spark, scrat
     assert land(1, [page(2, 5, "z")]) == [(1, 0, "a"), (1, 2, "b"), (1, 3, "c"), (2, 5, "z")]
     # Page 1 pushes 'a' out of the memory: 'b' is no longer new on page 2, and 'a' is on page 3.
     assert land(2, [page(1, 1, "bd")]) == [(1, 0, "a"), (1, 1, "b"), (1, 1, "d"), (1, 3, "a"), (1, 3, "c"), (2, 5, "z")]
+
+
+def _listings(page):
+    return [dict(crawl_id=1, provider="p", page_no=page, url=f"u{page}", fetched_at=dt.datetime(2026, 1, 1), load_timeout=False, html=None)]
+
+
+@pytest.mark.parametrize("table, rows, job", [
+    ("listings", _listings, jobs.crawl_counts_stream),
+])
+def test_small_files_share_a_micro_batch(spark, scratch, sf001, table, rows, job):
+    # Made-up rows for the test, one file each.
+    schema = pq.read_schema(os.path.join(sf001, f"{table}.parquet"))
+    os.makedirs(os.path.join(scratch, "src", table))
+    for number in range(5):
+        pq.write_table(pa.Table.from_pylist(rows(number), schema=schema), os.path.join(scratch, "src", table, f"part-{number}.parquet"))
+    query = job(spark, os.path.join(scratch, "src"), os.path.join(scratch, "out"), os.path.join(scratch, "ck"))
+    assert sum(p["numInputRows"] > 0 for p in query.recentProgress) == 1
+    assert sum(p["numInputRows"] for p in query.recentProgress) == 5

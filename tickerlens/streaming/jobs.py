@@ -1,7 +1,7 @@
 """Structured Streaming versions of the crawl jobs.
 
 Landed listing pages and fetch attempts are read as file streams (Parquet,
-fixed schema, ``maxFilesPerTrigger`` files per micro-batch).  Every job keeps
+fixed schema; a micro-batch takes files by size or by number).  Every job keeps
 its progress in a checkpoint folder, so stopping it and starting it again
 from the same checkpoint continues where it stopped; every sink is either
 Spark's exactly-once file sink or an idempotent merge keyed on the output's
@@ -38,21 +38,24 @@ from tickerlens.sinks import store
 from tickerlens.sources import tables as S
 
 
-def table_stream(spark: SparkSession, folder: str, name: str, max_files_per_trigger: int = 1) -> DataFrame:
+# A micro-batch reads files of about so many bytes, however many they are: each one has a fixed cost and
+# goes through what is stored for the rows it touches, so their number must not follow that of small files.
+BATCH_BYTES = 1 << 30
+
+
+def table_stream(spark: SparkSession, folder: str, name: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """Stream the Parquet files of table ``name`` in ``folder``.
 
     Accepts either a folder of Parquet parts named ``<name>`` or the single
-    file ``<name>.parquet``.
+    file ``<name>.parquet``.  A micro-batch takes files of about BATCH_BYTES
+    in all, or ``max_files_per_trigger`` files if that is given.
     """
     ship_package(spark)
     path = f"{folder}/{name}"
     if not store.path_exists(spark, path):
         path = f"{folder}/{name}[.]parquet"
-    return (
-        spark.readStream.schema(schemas.TABLES[name])
-        .option("maxFilesPerTrigger", max_files_per_trigger)
-        .parquet(path)
-    )
+    limit = ("maxBytesPerTrigger", BATCH_BYTES) if max_files_per_trigger is None else ("maxFilesPerTrigger", max_files_per_trigger)
+    return spark.readStream.schema(schemas.TABLES[name]).option(*limit).parquet(path)
 
 
 def _run(query_writer, checkpoint: str, available_now: bool = True):
@@ -96,7 +99,7 @@ CRAWL_COUNTS = T.StructType(
 )
 
 
-def crawl_counts_stream(spark: SparkSession, source: str, output: str, checkpoint: str, max_files: int = 1):
+def crawl_counts_stream(spark: SparkSession, source: str, output: str, checkpoint: str, max_files: int | None = None):
     """Keep hourly page, empty-page and item counts per provider in a keyed store at ``output``."""
     pages = _valid_listings(table_stream(spark, source, "listings", max_files)).dropDuplicates(["crawl_id", "page_no"])
     parsed = L.parse_listing_pages(pages)
