@@ -171,8 +171,21 @@ def _listings(page):
     return [dict(crawl_id=1, provider="p", page_no=page, url=f"u{page}", fetched_at=dt.datetime(2026, 1, 1), load_timeout=False, html=None)]
 
 
+def _captures(number):
+    return [dict(url=f"u{number}", host="h", attempt=1, fetched_at=dt.datetime(2026, 1, 1), status=200, html="<p>x</p>", error=None)]
+
+
+def _symbols_stream(spark, source, output, checkpoint):
+    return jobs.symbol_mentions_stream(spark, source, os.path.join(data_root(), "sf0.001"), output, checkpoint)
+
+
+def _news_stream(spark, source, output, checkpoint):
+    return jobs.enrich_news_stream(spark, source, os.path.join(data_root(), "sf0.001"), output, checkpoint)
+
+
 @pytest.mark.parametrize("table, rows, job", [
     ("listings", _listings, jobs.crawl_counts_stream),
+    ("captures", _captures, jobs.first_capture_stream),
 ])
 def test_small_files_share_a_micro_batch(spark, scratch, sf001, table, rows, job):
     # Made-up rows for the test, one file each.

@@ -133,28 +133,48 @@ FIRST_CAPTURE = T.StructType(
 )
 
 
-def _first_capture_updates(spark, source, retry, max_files) -> DataFrame:
-    attempts = _valid_attempts(table_stream(spark, source, "captures", max_files))
-    ok = attempts.filter(F.col("error").isNull() & (F.col("attempt") <= retry))
-    best = ok.groupBy("url").agg(F.min(F.struct("attempt", "fetched_at", "status", "html")).alias("b"))
-    return best.select("url", "b.attempt", "b.fetched_at", "b.status", "b.html")
+def _candidates(batch: DataFrame, retry: int, stored: DataFrame | None) -> DataFrame:
+    """First successful attempt of each URL in a micro-batch, unless ``stored`` (url, attempt) has an earlier one."""
+    first = A.first_successful_capture(_valid_attempts(batch), retry)
+    if stored is None:
+        return first
+    known = stored.filter(F.col("url").isNotNull()).groupBy("url").agg(F.min("attempt").alias("known"))
+    return first.join(known, "url", "left").filter(F.col("known").isNull() | (F.col("attempt") <= F.col("known"))).drop("known")
 
 
 def first_capture_stream(
-    spark: SparkSession, source: str, output: str, checkpoint: str, retry: int = A.DEFAULT_RETRY, max_files: int = 1
+    spark: SparkSession, source: str, output: str, checkpoint: str, retry: int = A.DEFAULT_RETRY, max_files: int | None = None
 ):
-    """Upsert each URL's first successful capture into a keyed store at ``output``."""
+    """Upsert each URL's first successful capture into the table at ``output``.
+
+    A micro-batch adds the captures that may replace what is stored for their
+    URL, in a partition of its own, which a replay overwrites; readers take the
+    first capture of each URL (``read_first_captures``).  A page is thus written
+    once, and neither held as streaming state nor rewritten by later batches.
+    """
 
     def upsert(batch: DataFrame, batch_id: int):
-        store.merge_into(batch.sparkSession, output, batch, ["url"])
+        sp = batch.sparkSession
+        stored = sp.read.schema(FIRST_CAPTURE).parquet(output) if store.path_exists(sp, output) else None
+        rows = _candidates(batch, retry, stored).withColumn("batch_id", F.lit(batch_id).cast("long"))
+        rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("batch_id").parquet(output)
 
-    updates = _first_capture_updates(spark, source, retry, max_files)
-    return _run(updates.writeStream.outputMode("update").foreachBatch(upsert), checkpoint)
+    stream = table_stream(spark, source, "captures", max_files)
+    return _run(stream.writeStream.foreachBatch(upsert), checkpoint)
 
 
 def read_first_captures(spark: SparkSession, output: str) -> DataFrame:
     """First captures kept by ``first_capture_stream``."""
-    return store.read_store(spark, output, FIRST_CAPTURE)
+    fields = FIRST_CAPTURE.fieldNames()
+    versions = spark.read.schema(FIRST_CAPTURE).parquet(output).groupBy("url").agg(F.min(F.struct(*fields[1:])).alias("b"))
+    return versions.select("url", *[f"b.{f}" for f in fields[1:]])
+
+
+def _first_capture_updates(spark, source, retry, max_files) -> DataFrame:
+    attempts = _valid_attempts(table_stream(spark, source, "captures", max_files))
+    ok = attempts.filter(F.col("error").isNull() & (F.col("attempt") <= retry))
+    best = ok.groupBy("url").agg(F.min(F.struct("attempt", "fetched_at", "status", "html")).alias("b"))
+    return best.select("url", "b.attempt", "b.fetched_at", "b.status", "b.html")
 
 
 # -- landed pages -----------------------------------------------------------------
