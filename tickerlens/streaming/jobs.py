@@ -187,8 +187,9 @@ def _land_pages(parsed: DataFrame, path: str, batch_id: int) -> DataFrame:
     stored = parsed.withColumn(store.BUCKET, store.bucket_of(["crawl_id"])).withColumn(
         "batch_id", F.lit(batch_id).cast("long")
     )
+    # One file per bucket: later micro-batches read them all again.
     (
-        stored.write.mode("overwrite")
+        stored.repartition(store.BUCKET).write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(store.BUCKET, "batch_id")
         .parquet(path)
@@ -225,7 +226,7 @@ def link_dedup_stream(
     capacity: int = 1000,
     root: str = C.DEFAULT_ROOT,
     prefix: str = C.DEFAULT_PREFIX,
-    max_files: int = 1,
+    max_files: int | None = None,
 ):
     """Keep the sightings accepted by each crawl's recent-link memory in ``output``/links.
 
@@ -240,7 +241,7 @@ def link_dedup_stream(
     def process(batch: DataFrame, batch_id: int):
         pages, _ = S.scan_listings(batch)
         parsed = L.parse_listing_pages(pages).persist()
-        landed = _land_pages(parsed, f"{output}/landed", batch_id)
+        landed = _land_pages(parsed, f"{output}/landed", batch_id).persist()
         accepted = L.links_recent_dedup(L.sightings(L.listing_items(landed), root, prefix), capacity)
         store.merge_into(
             batch.sparkSession,
@@ -251,6 +252,7 @@ def link_dedup_stream(
             replace=parsed.select("crawl_id"),
             replace_on=["crawl_id"],
         )
+        landed.unpersist()
         parsed.unpersist()
 
     stream = table_stream(spark, source, "listings", max_files)
