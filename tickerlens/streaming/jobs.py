@@ -170,13 +170,6 @@ def read_first_captures(spark: SparkSession, output: str) -> DataFrame:
     return versions.select("url", *[f"b.{f}" for f in fields[1:]])
 
 
-def _first_capture_updates(spark, source, retry, max_files) -> DataFrame:
-    attempts = _valid_attempts(table_stream(spark, source, "captures", max_files))
-    ok = attempts.filter(F.col("error").isNull() & (F.col("attempt") <= retry))
-    best = ok.groupBy("url").agg(F.min(F.struct("attempt", "fetched_at", "status", "html")).alias("b"))
-    return best.select("url", "b.attempt", "b.fetched_at", "b.status", "b.html")
-
-
 # -- landed pages -----------------------------------------------------------------
 def _land_pages(parsed: DataFrame, path: str, batch_id: int) -> DataFrame:
     """Land a micro-batch's parsed pages under ``path`` and return every landed page of the crawls it touches.
@@ -343,6 +336,7 @@ def read_stream_rejects(spark: SparkSession, output: str) -> DataFrame:
 PAGE_SYMBOLS = T.StructType(
     [
         T.StructField("url", T.StringType()),
+        T.StructField("attempt", T.IntegerType()),
         T.StructField("day", T.DateType()),
         T.StructField("symbols", T.ArrayType(T.StringType())),
     ]
@@ -356,29 +350,32 @@ def symbol_mentions_stream(
     output: str,
     checkpoint: str,
     params: P.Params | None = None,
-    max_files: int = 1,
+    max_files: int | None = None,
 ):
     """Keep a per-URL (day, symbols) store at ``output`` current as fetch attempts arrive.
 
-    A URL's first successful capture is kept in streaming state; whenever it
-    changes (a late earlier attempt), the page is re-read, re-tagged and
-    re-matched and its row replaced, so its mentions move to its own day.
+    The store also has the attempt that each row was read from.  When an earlier
+    one arrives late, that page is read, tagged and matched and the row
+    replaced, so its mentions move to its own day; pages themselves are not kept.
     """
     params = params or P.Params()
     securities = M.securities_load(S.read_securities(spark, inputs))
     gazetteer = S.read_gazetteer(spark, inputs)
 
     def process(batch: DataFrame, batch_id: int):
-        articles = P.article_frame(batch, gazetteer, securities, params)
+        sp = batch.sparkSession
+        stored = store.read_store(sp, output, PAGE_SYMBOLS) if store.path_exists(sp, output) else None
+        articles = P.article_frame(_candidates(batch, params.retry, stored), gazetteer, securities, params)
         rows = articles.select(
             "url",
+            "attempt",
             C.utc_day("fetched_at").alias("day"),
             F.when(F.col("status") == "news", F.col("symbols")).alias("symbols"),
         )
-        store.merge_into(batch.sparkSession, output, rows, ["url"])
+        store.merge_into(sp, output, rows, ["url"])
 
-    updates = _first_capture_updates(spark, source, params.retry, max_files)
-    return _run(updates.writeStream.outputMode("update").foreachBatch(process), checkpoint)
+    stream = table_stream(spark, source, "captures", max_files)
+    return _run(stream.writeStream.foreachBatch(process), checkpoint)
 
 
 def read_symbol_daily(spark: SparkSession, output: str) -> DataFrame:
