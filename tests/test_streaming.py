@@ -188,6 +188,7 @@ def _news_stream(spark, source, output, checkpoint):
     ("captures", _captures, jobs.first_capture_stream),
     ("listings", _listings, jobs.link_dedup_stream),
     ("captures", _captures, _symbols_stream),
+    ("listings", _listings, _news_stream),
 ])
 def test_small_files_share_a_micro_batch(spark, scratch, sf001, table, rows, job):
     # Made-up rows for the test, one file each.

@@ -283,7 +283,7 @@ def enrich_news_stream(
     output: str,
     checkpoint: str,
     params: P.Params | None = None,
-    max_files: int = 1,
+    max_files: int | None = None,
 ):
     """Keep ``output``/news and ``output``/rejects equal to a batch run over all pages landed so far.
 
@@ -307,7 +307,7 @@ def enrich_news_stream(
         pages, _ = S.scan_listings(batch)
         parsed = L.parse_listing_pages(pages).persist()
         touched = parsed.select("crawl_id").distinct()
-        landed = _land_pages(parsed, landed_path, batch_id).join(listed, "provider", "left_semi")
+        landed = _land_pages(parsed, landed_path, batch_id).join(listed, "provider", "left_semi").persist()
         budgeted = L.budgeted_pages(landed, params.retry)
         links, discovery_rej, _ = P.discover_links(providers, None, params, pages=budgeted)
         news, link_rej = P.enrich_news(links, articles)
@@ -316,6 +316,7 @@ def enrich_news_stream(
         store.merge_into(
             sp, f"{output}/rejects", rejects, schemas.REJECT_COLUMNS, bucket_keys=["crawl_id"], replace=touched, replace_on=["crawl_id"]
         )
+        landed.unpersist()
         parsed.unpersist()
 
     stream = table_stream(spark, source, "listings", max_files)
