@@ -45,12 +45,12 @@ SHORT_RUNS = 50
 # Two texts that share 0.8 of their runs share at least so many keys, but for a chance below 0.0001.  A text with fewer
 # keys in large buckets has therefore met every such partner in a small one.
 SHARED_KEYS = 6
-# Texts whose runs are counted to tell rare ones from common ones, about.
-COUNTED_TEXTS = 200_000
 # Words that an alignment looks up at once.
 STRETCH = 1_024
 # Cells in which runs are counted, to tell rare ones from common ones.
 CELLS = 1 << 20
+# Cells whose counts travel in one row.
+BLOCK_CELLS = 1 << 13
 # In a bucket of more texts than this, they are compared with so many of it, in a smaller one each with each.
 HUBS = 8
 
@@ -207,26 +207,32 @@ def text_runs(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
 
 
 def run_counts(texts: DataFrame) -> np.ndarray:
-    """How many runs of about COUNTED_TEXTS of ``texts`` (doc_id, words) fall into each cell.
+    """How many runs of all ``texts`` (doc_id, words) fall into each cell.
 
-    The driver gathers one row per cell.  What a task has once says nothing of
-    how common it is and is not sent.  The counts only put runs in an order; any
-    order finds the same pairs.
+    Counts travel in blocks of BLOCK_CELLS, and the driver gathers one row per
+    block, however many texts there are.
     """
-    share = texts.count() // COUNTED_TEXTS + 1
 
     def run(batches):
         counts = np.zeros(CELLS, np.int64)
         for batch in text_slices(batches, "words"):
             counts += np.bincount((text_runs(batch)[0] % np.uint64(CELLS)).astype(np.int64), minlength=CELLS)
-        cells = np.flatnonzero(counts > 1)
-        yield pa.RecordBatch.from_arrays([pa.array(cells), pa.array(counts[cells])], names=["cell", "n"])
-
-    counted = texts.filter(F.pmod(F.xxhash64("doc_id"), F.lit(share)) == 0)
-    found = counted.select("words").mapInArrow(run, "cell long, n long").groupBy("cell").agg(F.sum("n").alias("n")).toArrow()
-    counts = np.zeros(CELLS, np.int64)
-    counts[found["cell"].to_numpy()] = found["n"].to_numpy()
-    return counts
+        blocks = counts.reshape(-1, BLOCK_CELLS)
+        used = np.flatnonzero(blocks.any(axis=1))
+        yield pa.RecordBatch.from_arrays([pa.array(used), pa.array([blocks[b].tobytes() for b in used], pa.binary())], names=["block", "counts"])
+
+    def add(parts: pa.Table) -> pa.Table:
+        total = np.zeros(BLOCK_CELLS, np.int64)
+        for counts in parts["counts"]:
+            total += np.frombuffer(counts.as_buffer(), np.int64)
+        return pa.table({"block": parts["block"][:1], "counts": pa.array([total.tobytes()], pa.binary())})
+
+    schema = "block long, counts binary"
+    found = texts.select("words").mapInArrow(run, schema).groupBy("block").applyInArrow(add, schema).toArrow()
+    counts = np.zeros((CELLS // BLOCK_CELLS, BLOCK_CELLS), np.int64)
+    for block, part in zip(found["block"].to_pylist(), found["counts"].to_pylist(), strict=True):
+        counts[block] = np.frombuffer(part, np.int64)
+    return counts.reshape(-1)
 
 
 def connecting_pairs(texts: DataFrame, least: float = SIMILARITY) -> DataFrame:
