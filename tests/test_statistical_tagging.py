@@ -27,3 +27,8 @@ def test_tags_names_missing_from_the_dictionary(spark):
     assert out.get("Quorvane Holdings") == "ORGANIZATION"
     assert out.get("Veda Quorrin") == "PERSON"
     assert out.get("Shares") == "O"
+
+
+def test_gradients_are_added_up_before_the_driver_gets_them(spark):
+    model = ST._trained(Inputs.of(spark, os.path.join(data_root(), "sf0.01")))["model"]
+    assert model.stages[-1].getAggregationDepth() == ST.AGGREGATION_DEPTH > 2

@@ -44,6 +44,9 @@ CORPORATE_SUFFIXES = ("inc", "inc.", "incorporated", "corp", "corp.", "corporati
                       "plc", "ltd", "ltd.", "limited", "llc", "co", "co.", "company")
 TRAIN_SHARE = 8  # of 10 hash buckets of the URL
 NUM_FEATURES = 1 << 16
+# Levels in which tasks add up their gradients (2 MB each) before the driver gets them: with 4 it gets
+# about five a step however many tasks there are, with Spark's 2 as many as the root of their number.
+AGGREGATION_DEPTH = 4
 
 
 def candidate_spans(pages: DataFrame, text_col: str = "content") -> DataFrame:
@@ -107,7 +110,9 @@ def fit_tagger(labelled: DataFrame):
     """Fit the span classifier; returns the model and the stage mapping predictions back to type names."""
     indexer = StringIndexer(inputCol="label_name", outputCol="label", handleInvalid="error")
     tf = HashingTF(inputCol="feats", outputCol="features", numFeatures=NUM_FEATURES, binary=True)
-    lr = LogisticRegression(family="multinomial", maxIter=30, regParam=0.0005, elasticNetParam=0.0)
+    lr = LogisticRegression(
+        family="multinomial", maxIter=30, regParam=0.0005, elasticNetParam=0.0, aggregationDepth=AGGREGATION_DEPTH
+    )
     model = Pipeline(stages=[indexer, tf, lr]).fit(labelled)
     labels = model.stages[0].labels
     to_name = IndexToString(inputCol="prediction", outputCol="predicted", labels=labels)
