@@ -184,3 +184,18 @@ def test_long_names_use_exact_search():
     a = "".join(random.choice("ab") for _ in range(230))
     b = "".join(random.choice("ab") for _ in range(210))
     assert matched_chars(a, b) == _matched_chars_exact(a, b)
+
+
+def test_long_rows_reach_a_function_few_at_a_time(spark):
+    from pyspark.sql import types as T
+
+    from tickerlens.functions import arrow
+
+    def run(values):
+        return {"held": [sum(len(t or "") for t in values["text"])] * len(values["text"])}
+
+    held = T.StructType([T.StructField("held", T.LongType())])
+    rows = spark.range(40).selectExpr("id", "if(id % 5 = 0, null, repeat('x', 1000000)) as text").coalesce(1)
+    got = arrow.arrow_map(rows, ["id"], ["text"], run, held).collect()
+    assert sorted(r.id for r in got) == list(range(40))
+    assert max(r.held for r in got) <= arrow.SLICE_BYTES
