@@ -172,3 +172,16 @@ def test_a_merge_stopped_in_its_last_step_is_finished_by_the_next(spark, scratch
     expected = {**dict.fromkeys(range(15), "old"), **dict.fromkeys(range(15, 25), "new"), 3: "newest"}
     assert content() == expected
     assert not store.finish_merge(spark, path) and content() == expected
+
+
+def test_merge_reads_only_the_buckets_it_touches(spark, scratch):
+    path = os.path.join(scratch, "store")
+    rows = spark.range(20).selectExpr("id", "'old' as value")
+    store.merge_into(spark, path, rows, ["id"])
+    touched = spark.range(1, 2).select(store.bucket_of(["id"])).first()[0]
+    other = next(d for d in sorted(os.listdir(path)) if d.startswith("bucket=") and d != f"bucket={touched}")
+    with open(os.path.join(path, other, "part-unreadable.parquet"), "w") as f:
+        f.write("made up for the test: not a Parquet file")
+    store.merge_into(spark, path, spark.range(1, 2).selectExpr("id", "'new' as value"), ["id"])
+    kept = spark.read.parquet(os.path.join(path, f"bucket={touched}")).na.drop("all").collect()
+    assert [r.value for r in kept if r.id == 1] == ["new"]

@@ -89,7 +89,7 @@ def news_store_append(spark: SparkSession, folder: str) -> DataFrame:
 
 def news_store_upsert(spark: SparkSession, folder: str) -> DataFrame:
     """Merge the enriched news twice into an empty keyed store and read it back."""
-    news = Inputs.of(spark, folder).run().news
+    news = Inputs.of(spark, folder).run().news.persist()
     path = f"{output_folder(spark, 'news-upsert')}/news"
     store.merge_into(spark, path, news, schemas.NEWS_KEY)
     store.merge_into(spark, path, news, schemas.NEWS_KEY)
