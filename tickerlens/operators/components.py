@@ -7,6 +7,9 @@ from pyspark.sql import functions as F
 
 from tickerlens.session import checkpoint_dir
 
+# Links that a task writes to the shared folder, about, so that few links don't become many small files.
+LINKS_PER_FILE = 100_000
+
 
 def connected_components(edges: DataFrame, src: str = "src", dst: str = "dst") -> DataFrame:
     """(node, component) for every node that a link names; a component is named by its smallest node.
@@ -23,7 +26,7 @@ def connected_components(edges: DataFrame, src: str = "src", dst: str = "dst") -
     checkpoint_dir(edges.sparkSession)
     a, b = F.col(src), F.col(dst)
     links = edges.filter(a != b).select(F.greatest(a, b).alias("high"), F.least(a, b).alias("low")).distinct().checkpoint()
-    before = None
+    before, count = None, links.count()
     while True:
         both = links.unionByName(links.select(F.col("low").alias("high"), F.col("high").alias("low")))
         nearest = both.groupBy("high").agg(F.min("low").alias("least")).select(
@@ -39,12 +42,13 @@ def connected_components(edges: DataFrame, src: str = "src", dst: str = "dst") -
             .unionByName(lowest.select(F.col("node").alias("high"), F.col("least").alias("low")))
             .filter("high != low")
             .distinct()
+            .coalesce(count // LINKS_PER_FILE + 1)
             .checkpoint()
         )
         state = links.agg(F.count(F.lit(1)), F.expr("bit_xor(xxhash64(high, low))"), F.expr("bit_xor(xxhash64(low, high))")).first()
         if state == before:
             break
-        before = state
+        before, count = state, state[0]
     roots = links.select(F.col("low").alias("node")).distinct()
     return links.select(F.col("high").alias("node"), F.col("low").alias("component")).unionByName(
         roots.select("node", F.col("node").alias("component"))
