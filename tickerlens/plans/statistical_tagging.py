@@ -19,10 +19,6 @@ never seen (an unlisted firm ending in 'Holdings', a new place starting with
 4. A multinomial logistic regression (Spark ML) is trained on the pages whose
    URL hash falls in the training share and measured on the others.
 
-Names come back in the same words on page after page.  A span with its two
-neighbours is therefore labelled, learned from and scored once, weighted by how
-often it occurs, which gives the model that every single occurrence would give.
-
 Everything runs in the JVM: regular expressions, array functions and Spark ML.
 """
 
@@ -106,29 +102,19 @@ def silver_labels(spans: DataFrame, gazetteer: DataFrame) -> DataFrame:
     return labelled.withColumn("label_name", label).drop("t_exact", "t_nodot")
 
 
-def distinct_spans(spans: DataFrame) -> DataFrame:
-    """Each (span, prev, next) once, with its occurrences on training pages (``train``) and on the others (``test``)."""
+def _split(df: DataFrame):
     bucket = F.pmod(F.xxhash64("url"), F.lit(10))
-    return spans.groupBy("span", "prev", "next").agg(
-        F.count_if(bucket < TRAIN_SHARE).alias("train"), F.count_if(bucket >= TRAIN_SHARE).alias("test")
-    )
-
+    return df.filter(bucket < TRAIN_SHARE), df.filter(bucket >= TRAIN_SHARE)
 
-def fit_tagger(labelled: DataFrame, weight: str):
-    """Fit the span classifier on rows that stand for ``weight`` occurrences each.
 
-    Returns the model and the stage mapping predictions back to type names.
-    """
-    rows = labelled.filter(F.col(weight) > 0).withColumn("weight", F.col(weight).cast("double"))
-    total, squares = rows.agg(F.sum("weight"), F.sum(F.col("weight") * F.col("weight"))).first()
-    # Spark's variance of weighted rows is larger than that of the repeated rows by this share, and the penalty with it.
-    share = (total - squares / total) / (total - 1) if total and total > 1 else 1.0
+def fit_tagger(labelled: DataFrame):
+    """Fit the span classifier; returns the model and the stage mapping predictions back to type names."""
     indexer = StringIndexer(inputCol="label_name", outputCol="label", handleInvalid="error")
     tf = HashingTF(inputCol="feats", outputCol="features", numFeatures=NUM_FEATURES, binary=True)
     lr = LogisticRegression(
-        family="multinomial", maxIter=30, regParam=0.0005 * share, elasticNetParam=0.0, aggregationDepth=AGGREGATION_DEPTH, weightCol="weight"
+        family="multinomial", maxIter=30, regParam=0.0005, elasticNetParam=0.0, aggregationDepth=AGGREGATION_DEPTH
     )
-    model = Pipeline(stages=[indexer, tf, lr]).fit(rows)
+    model = Pipeline(stages=[indexer, tf, lr]).fit(labelled)
     labels = model.stages[0].labels
     to_name = IndexToString(inputCol="prediction", outputCol="predicted", labels=labels)
     return model, to_name
@@ -136,18 +122,25 @@ def fit_tagger(labelled: DataFrame, weight: str):
 
 def tag_with_model(model, to_name, spans: DataFrame) -> DataFrame:
     """``spans`` with the predicted type and its confidence instead of their features."""
-    scored = to_name.transform(model.transform(spans.withColumn("label_name", F.lit(OUTSIDE))))
-    kept = [c for c in spans.columns if c not in ("feats", "label_name")]
+    scored = model.transform(spans.withColumn("label_name", F.lit(OUTSIDE)))
+    scored = to_name.transform(scored)
+    kept = [c for c in spans.columns if c != "feats"]
     return scored.select(*kept, "predicted", F.array_max(vector_to_array("probability")).alias("confidence"))
 
 
+def tag_distinct(model, to_name, spans: DataFrame) -> DataFrame:
+    """Each span with its neighbours once, with the predicted type and confidence: names come back in the same words on many pages."""
+    return tag_with_model(model, to_name, span_features(spans.select("span", "prev", "next").distinct()))
+
+
 def _trained(inp: Inputs):
     def build():
         pages = inp.articles().filter(F.col("status") != "no_content").select("url", "content")
-        spans = candidate_spans(pages).persist()
-        labelled = silver_labels(distinct_spans(spans), inp.table("gazetteer")).persist()
-        model, to_name = fit_tagger(span_features(labelled), "train")
-        return {"spans": spans, "labelled": labelled, "model": model, "to_name": to_name}
+        spans = span_features(candidate_spans(pages)).persist()
+        labelled = silver_labels(spans, inp.table("gazetteer"))
+        train, test = _split(labelled)
+        model, to_name = fit_tagger(train)
+        return {"spans": spans, "labelled": labelled, "test": test, "model": model, "to_name": to_name}
 
     return inp.cached("statistical_tagger", build)
 
@@ -159,8 +152,8 @@ def statistical_entity_tagging(spark: SparkSession, folder: str) -> DataFrame:
     of occurrences on the page and the mean confidence of those predictions.
     """
     t = _trained(Inputs.of(spark, folder))
-    scored = tag_with_model(t["model"], t["to_name"], span_features(t["labelled"].select("span", "prev", "next")))
-    found = t["spans"].join(scored.filter(F.col("predicted") != OUTSIDE), ["span", "prev", "next"])
+    scored = tag_distinct(t["model"], t["to_name"], t["spans"]).filter(F.col("predicted") != OUTSIDE)
+    found = t["spans"].select("url", "span", "prev", "next").join(scored, ["span", "prev", "next"])
     return found.groupBy("url", F.col("predicted").alias("entity_type"), F.col("span").alias("entity")).agg(
         F.count(F.lit(1)).cast("int").alias("mentions"), F.avg("confidence").alias("confidence")
     )
@@ -169,15 +162,14 @@ def statistical_entity_tagging(spark: SparkSession, folder: str) -> DataFrame:
 def statistical_tagging_quality(spark: SparkSession, folder: str) -> DataFrame:
     """Held-out precision and recall of the model per entity type, against the dictionary's labels."""
     t = _trained(Inputs.of(spark, folder))
-    test = span_features(t["labelled"].filter("test > 0")).withColumn("truth", F.col("label_name"))
-    per_type = tag_with_model(t["model"], t["to_name"], test).select("truth", "predicted", "test")
-    right = F.col("truth") == F.col("predicted")
-    hits, misses = (F.sum(F.when(held, F.col("test")).otherwise(0)) for held in (right, ~right))
+    scored = t["to_name"].transform(t["model"].transform(t["test"]))
+    per_type = scored.select(F.col("label_name").alias("truth"), "predicted")
     predicted = per_type.filter(F.col("predicted") != OUTSIDE).groupBy(F.col("predicted").alias("entity_type")).agg(
-        hits.alias("tp"), misses.alias("fp")
+        F.count_if(F.col("truth") == F.col("predicted")).alias("tp"),
+        F.count_if(F.col("truth") != F.col("predicted")).alias("fp"),
     )
     missed = per_type.filter(F.col("truth") != OUTSIDE).groupBy(F.col("truth").alias("entity_type")).agg(
-        misses.alias("fn")
+        F.count_if(F.col("truth") != F.col("predicted")).alias("fn")
     )
     counts = predicted.join(missed, "entity_type", "full").na.fill(0, subset=["tp", "fp", "fn"])
     return counts.select(
