@@ -7,13 +7,17 @@ one saves say how much the word sounds like toxic text.  Savings are compared
 with a row of thresholds, and a logistic calibration on labelled texts that the
 dictionaries never saw turns the counts into a score from 0 to 1.
 
+The model is learned from all labelled texts.  Tasks count n-grams and words
+and add up the calibration's sums; only these totals reach the driver.
+
 Words repeat, so every worker compresses a word once and remembers the saving.
 """
 
 from __future__ import annotations
 
 from collections import Counter
-from dataclasses import dataclass
+from collections.abc import Callable, Iterator
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
@@ -22,23 +26,21 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickerlens.llm.buffers import REPEATING_BYTES, flat_utf8, text_slices
-from tickerlens.llm.language import sampled
-from tickerlens.llm.staging import read_table
-
-# Labelled texts of each kind that the model is fitted on, about; their number
-# and not the corpus bounds what the driver gathers.
-TRAINING_ROWS = 2_500
-# Longer texts are not among them, so that their bytes are bounded too.
-TRAINING_TEXT_BYTES = 50_000
-# Share of them that trains the dictionaries; the others calibrate.
+from tickerlens.llm.staging import read_table, staged
+
+# Share of the labelled texts that trains the dictionaries; the others calibrate.
 DICTIONARY_SHARE = 0.6
 DICTIONARY_BYTES = 8_192
 GRAM = 6
 GRAM_BUCKETS = 1 << 22
+# Buckets whose counts travel in one row.
+BLOCK_BUCKETS = 1 << 13
 # A dictionary takes words with a byte n-gram whose excess in its texts, in
 # standard errors, is above this share of the largest excess found, and above the least.
 DISTINCT_SHARE = 0.35
 DISTINCT_LEAST = 5.0
+# Where nothing sets its texts apart, a dictionary takes so many of their commonest words.
+COMMON_WORDS = 1_000
 THRESHOLDS = range(1, 9)
 REMEMBERED_WORDS = 300_000
 # Ends every window and both dictionaries.  zstandard starts no match in a
@@ -71,26 +73,56 @@ def spaced(text: str) -> bytes:
     return "".join(f" {w}" for w in text.split()).encode()
 
 
+def gram_excess(own: np.ndarray, n: int, other: np.ndarray, m: int) -> np.ndarray:
+    """How much oftener each bucket occurs in ``n`` own than in ``m`` other texts, in standard errors, from the texts of either that hold it."""
+    n, m = max(n, 1), max(m, 1)
+    both = (own + other + 1) / (n + m + 2)
+    return ((own / n - other / m) / np.sqrt(both * (1 - both) * (1 / n + 1 / m))).astype(np.float32)
+
+
+def distinct_grams(excess: np.ndarray) -> np.ndarray:
+    """Whether each bucket sets texts apart, given its excess in them."""
+    return excess > max(DISTINCT_LEAST, DISTINCT_SHARE * excess.max())
+
+
+def telling(words: list[bytes], distinct: np.ndarray) -> np.ndarray:
+    """Whether each of ``words``, all with a space before them, has an n-gram in a ``distinct`` bucket."""
+    sizes = np.array([len(w) for w in words], np.int64)
+    begins = np.cumsum(sizes) - sizes
+    found = np.concatenate([[0], np.cumsum(distinct[gram_buckets(b"".join(words))])])
+    last = len(found) - 1
+    return found[np.minimum(begins + np.maximum(sizes - GRAM + 1, 0), last)] > found[np.minimum(begins, last)]
+
+
+def word_counts(texts: list[str], distinct: np.ndarray | None) -> Counter:
+    """How often ``texts`` have each word that is telling, or each word if nothing is ``distinct``."""
+    counts = Counter(f" {w}".encode() for text in texts for w in text.split())
+    if distinct is None:
+        return counts
+    words = list(counts)
+    return Counter({w: counts[w] for w, kept in zip(words, telling(words, distinct), strict=True) if kept})
+
+
+def dictionary_content(words: list[bytes]) -> bytes:
+    """As many of ``words``, the commonest first, as a dictionary holds; there the commonest comes last."""
+    kept = np.cumsum([len(w) for w in words]) <= DICTIONARY_BYTES - len(FILLER)
+    return b"".join(w for w, k in list(zip(words, kept, strict=True))[::-1] if k) + b" "
+
+
 def train_dictionary(own: list[str], other: list[str]) -> bytes:
     """Dictionary content for ``own`` texts: the words that set them apart from ``other`` texts, the commonest last.
 
     Where nothing sets them apart, their commonest words.
     """
-    shares = []
+    counts = []
     for texts in (own, other):
-        seen = np.zeros(GRAM_BUCKETS, np.float32)
+        seen = np.zeros(GRAM_BUCKETS, np.int64)
         for text in texts:
             seen[np.unique(gram_buckets(spaced(text)))] += 1
-        shares.append(seen)
-    n, m = max(len(own), 1), max(len(other), 1)
-    both = (shares[0] + shares[1] + 1) / (n + m + 2)
-    excess = (shares[0] / n - shares[1] / m) / np.sqrt(both * (1 - both) * (1 / n + 1 / m))
-    least = max(DISTINCT_LEAST, DISTINCT_SHARE * excess.max())
-    counts = Counter(f" {w}".encode() for text in own for w in text.split())
-    telling = [w for w, _ in counts.most_common() if excess[gram_buckets(w)].max(initial=0) > least]
-    words = telling or [w for w, _ in counts.most_common(1_000)]
-    kept = np.cumsum([len(w) for w in words]) <= DICTIONARY_BYTES - len(FILLER)
-    return b"".join(w for w, k in list(zip(words, kept, strict=True))[::-1] if k) + b" "
+        counts.append(seen)
+    distinct = distinct_grams(gram_excess(counts[0], len(own), counts[1], len(other)))
+    words = word_counts(own, distinct).most_common() or word_counts(own, None).most_common(COMMON_WORDS)
+    return dictionary_content([w for w, _ in words])
 
 
 class WordSavings:
@@ -141,14 +173,19 @@ def features(savings: WordSavings, data: np.ndarray, offsets: np.ndarray) -> np.
     return np.hstack([np.ones((texts, 1)), np.log1p(reached)])
 
 
-def calibrate(rows: np.ndarray, toxic: np.ndarray, ridge: float = 1.0) -> np.ndarray:
-    """Logistic regression by Newton steps, with a ridge on all weights but the intercept."""
-    weights, penalty = np.zeros(rows.shape[1]), np.diag([1e-6] + [ridge] * (rows.shape[1] - 1))
+def logistic_sums(rows: np.ndarray, toxic: np.ndarray, weights: np.ndarray) -> np.ndarray:
+    """Slope and curvature of the log-likelihood at ``weights``, summed over ``rows``: one line for the slope, then the matrix."""
+    chance = 1 / (1 + np.exp(-np.clip(rows @ weights, -30, 30)))
+    return np.vstack([rows.T @ (toxic - chance), (rows * (chance * (1 - chance))[:, None]).T @ rows])
+
+
+def calibrate(sums: Callable[[np.ndarray], np.ndarray], ridge: float = 1.0) -> np.ndarray:
+    """Logistic regression by Newton steps, with a ridge on all weights but the intercept; ``sums`` gives the logistic sums at any weights."""
+    width = 1 + len(THRESHOLDS)
+    weights, penalty = np.zeros(width), np.diag([1e-6] + [ridge] * (width - 1))
     for _ in range(50):
-        chance = 1 / (1 + np.exp(-np.clip(rows @ weights, -30, 30)))
-        slope = rows.T @ (toxic - chance) - penalty @ weights
-        curve = (rows * (chance * (1 - chance))[:, None]).T @ rows + penalty
-        step = np.linalg.solve(curve, slope)
+        slope, *curve = sums(weights)
+        step = np.linalg.solve(np.array(curve) + penalty, slope - penalty @ weights)
         weights += step
         if np.abs(step).max() < 1e-8:
             break
@@ -156,7 +193,7 @@ def calibrate(rows: np.ndarray, toxic: np.ndarray, ridge: float = 1.0) -> np.nda
 
 
 def fit(texts: list[str], toxic: list[int]) -> ToxicityModel:
-    """Fit on labelled texts; with no toxic or no ordinary text the score is that share for all."""
+    """Fit on a few labelled texts at hand; with no toxic or no ordinary text the score is that share for all."""
     rows = list(dict(zip(texts, toxic, strict=True)).items())  # copies would pass for evidence
     cut = int(len(rows) * DICTIONARY_SHARE)
     own, other = ([t for t, label in rows[:cut] if label == kind] for kind in (1, 0))
@@ -166,18 +203,103 @@ def fit(texts: list[str], toxic: list[int]) -> ToxicityModel:
         return model
     data, offsets = flat_utf8(pa.array([t for t, _ in held], pa.string()))
     labels = np.array([label for _, label in held], float)
-    return ToxicityModel(model.toxic, model.ordinary, calibrate(features(WordSavings(model), data, offsets), labels))
+    found = features(WordSavings(model), data, offsets)
+    return replace(model, weights=calibrate(lambda weights: logistic_sums(found, labels, weights)))
+
+
+def labelled_texts(docs: DataFrame, labels: DataFrame) -> DataFrame:
+    """(text, toxic, trains) of every labelled text; copies are one, with the label that most of them have.
+
+    ``trains`` marks those that train the dictionaries, drawn by a hash of the text.
+    """
+    marked = labels.filter(F.col("toxic").isin(0, 1)).select("doc_id", "toxic")
+    texts = docs.select("doc_id", "text").filter(F.col("text").isNotNull()).join(marked, "doc_id").groupBy("text")
+    parts = 1 << 30
+    drawn = F.pmod(F.xxhash64("text"), F.lit(parts)) < int(DICTIONARY_SHARE * parts)
+    return texts.agg((F.avg("toxic") >= 0.5).cast("int").alias("toxic")).withColumn("trains", drawn)
+
+
+def excess_in_toxic(texts: DataFrame) -> np.ndarray:
+    """Excess of each bucket in the toxic among all ``texts`` (text, toxic); the driver gathers one number for each."""
+    sizes = {r["toxic"]: r["count"] for r in texts.groupBy("toxic").count().collect()}
+
+    def count(batches):
+        seen = np.zeros((2, GRAM_BUCKETS), np.int32)
+        for batch in text_slices(batches, "text"):
+            for text, toxic in zip(batch.column("text").to_pylist(), batch.column("toxic").to_pylist(), strict=True):
+                seen[toxic, np.unique(gram_buckets(spaced(text)))] += 1
+        blocks = seen.reshape(2, -1, BLOCK_BUCKETS)
+        for block in np.flatnonzero(blocks.any(axis=(0, 2))).tolist():
+            yield pa.RecordBatch.from_pydict({"block": [block], "numbers": [blocks[:, block].tobytes()]})
+
+    def compare(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = np.zeros((2, BLOCK_BUCKETS), np.int64)
+        for part in parts:
+            block = part.column("block")[:1]
+            for numbers in part.column("numbers"):
+                total += np.frombuffer(numbers.as_buffer(), np.int32).reshape(total.shape)
+        excess = gram_excess(total[1], sizes.get(1, 0), total[0], sizes.get(0, 0))
+        yield pa.RecordBatch.from_arrays([block, pa.array([excess.tobytes()], pa.binary())], names=["block", "numbers"])
+
+    schema = "block long, numbers binary"
+    found = texts.select("text", "toxic").mapInArrow(count, schema).groupBy("block").applyInArrow(compare, schema).toArrow()
+    excess = np.zeros((GRAM_BUCKETS // BLOCK_BUCKETS, BLOCK_BUCKETS), np.float32)
+    for block, numbers in zip(found["block"].to_pylist(), found["numbers"], strict=True):
+        excess[block] = np.frombuffer(numbers.as_buffer(), np.float32)
+    return excess.reshape(-1)
+
+
+def commonest_words(texts: DataFrame, distinct: np.ndarray | None, most: int) -> list[bytes]:
+    """The commonest telling words of all ``texts``, or of all their words if nothing is ``distinct``; ``most`` at most."""
+    shared = texts.sparkSession.sparkContext.broadcast(distinct)
+
+    def run(batches):
+        for batch in text_slices(batches, "text", REPEATING_BYTES):
+            counts = word_counts(batch.column("text").to_pylist(), shared.value)
+            yield pa.RecordBatch.from_arrays([pa.array(counts.keys(), pa.binary()), pa.array(counts.values(), pa.int64())], names=["word", "n"])
+
+    counts = texts.select("text").mapInArrow(run, "word binary, n long").groupBy("word").agg(F.sum("n").alias("n"))
+    return [bytes(r["word"]) for r in counts.orderBy(F.desc("n"), "word").limit(most).collect()]
+
+
+def calibrated(model: ToxicityModel, texts: DataFrame) -> ToxicityModel:
+    """``model`` with the weights that fit all ``texts`` (text, toxic) best; each Newton step is one pass over their features."""
+    shared = texts.sparkSession.sparkContext.broadcast(model)
+
+    def read(batches):
+        savings = WordSavings(shared.value)
+        for batch in text_slices(batches, "text", REPEATING_BYTES):
+            found = features(savings, *flat_utf8(batch.column("text")))
+            yield pa.RecordBatch.from_arrays([batch.column("toxic"), pa.array(list(found), pa.list_(pa.float64()))], names=["toxic", "features"])
+
+    table = staged(texts.select("text", "toxic").mapInArrow(read, "toxic int, features array<double>"), "toxicity-features")
+
+    def sums(weights: np.ndarray) -> np.ndarray:
+        shape = (len(weights) + 1, len(weights))
+
+        def add(batches):
+            total = np.zeros(shape)
+            for batch in batches:
+                rows = batch.column("features").flatten().to_numpy().reshape(-1, len(weights))
+                total += logistic_sums(rows, batch.column("toxic").to_numpy(), weights)
+            yield pa.RecordBatch.from_arrays([pa.array([total.ravel()], pa.list_(pa.float64()))], names=["sums"])
+
+        return sum((np.reshape(r["sums"], shape) for r in table.mapInArrow(add, "sums array<double>").collect()), np.zeros(shape))
+
+    return replace(model, weights=calibrate(sums))
 
 
-def labelled_sample(docs: DataFrame, labels: DataFrame) -> tuple[list[str], list[int]]:
-    """About TRAINING_ROWS texts of either kind at most, none above TRAINING_TEXT_BYTES, in an order drawn by hash, with their labels."""
-    spark = docs.sparkSession
-    kinds = [sampled(labels.filter(F.col("toxic") == k), F.col("doc_id"), TRAINING_ROWS).select("doc_id", "toxic") for k in (0, 1)]
-    # At most a few thousand ids: small enough to send to every task, whatever the corpus.
-    chosen = spark.createDataFrame(kinds[0].unionByName(kinds[1]).collect(), "doc_id long, toxic int")
-    rows = docs.select("doc_id", "text").filter(F.octet_length("text") <= TRAINING_TEXT_BYTES).join(F.broadcast(chosen), "doc_id")
-    found = sorted((r["h"], r["text"], r["toxic"]) for r in rows.withColumn("h", F.xxhash64("doc_id", F.lit(1))).collect())
-    return [t for _, t, _ in found], [k for _, _, k in found]
+def fit_table(labelled: DataFrame) -> ToxicityModel:
+    """Fit on all ``labelled`` texts (text, toxic, trains), a stored table."""
+    training = labelled.filter("trains")
+    excess = excess_in_toxic(training)
+    contents = []
+    for kind, own in ((1, excess), (0, -excess)):
+        texts = training.filter(F.col("toxic") == kind)
+        # No dictionary has room for more words than half its bytes.
+        words = commonest_words(texts, distinct_grams(own), DICTIONARY_BYTES // 2) or commonest_words(texts, None, COMMON_WORDS)
+        contents.append(dictionary_content(words))
+    return calibrated(ToxicityModel(*contents, np.zeros(1 + len(THRESHOLDS))), labelled.filter("NOT trains"))
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
@@ -218,9 +340,9 @@ def held_out_fold():
 
 
 def learned_model(spark: SparkSession, folder: str) -> ToxicityModel:
-    """The model fitted on the folder's labelled documents outside the held-out fifth."""
+    """The model fitted on all of the folder's labelled documents outside the held-out fifth."""
     labels = read_table(spark, folder, "labels").filter(~held_out_fold() & F.col("toxic").isNotNull())
-    return fit(*labelled_sample(read_table(spark, folder, "documents"), labels))
+    return fit_table(staged(labelled_texts(read_table(spark, folder, "documents"), labels), "labelled-texts"))
 
 
 def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
