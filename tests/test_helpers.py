@@ -2,9 +2,12 @@
 
 import random
 
+import pyarrow as pa
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import types as T
 
+from tickerlens.functions import arrow
 from tickerlens.functions.html import choose_body, collapse_ws, listing_page
 from tickerlens.functions.names import edit_bound, length_feasible, matched_chars, name_score
 from tickerlens.functions.tagging import Dictionary
@@ -199,3 +202,19 @@ def test_long_rows_reach_a_function_few_at_a_time(spark):
     got = arrow.arrow_map(rows, ["id"], ["text"], run, held).collect()
     assert sorted(r.id for r in got) == list(range(40))
     assert max(r.held for r in got) <= arrow.SLICE_BYTES
+
+
+def test_a_batch_is_let_go_before_the_next_is_read(spark, monkeypatch):
+    pages = spark.createDataFrame([], "url long, html string")
+    monkeypatch.setattr(type(pages), "mapInArrow", lambda self, run, schema: run)
+    size = T.StructType([T.StructField("size", T.LongType())])
+    run = arrow.arrow_map(pages, ["url"], ["html"], lambda values: {"size": [len(h) for h in values["html"]]}, size)
+    before, held = pa.total_allocated_bytes(), []
+
+    def batches():
+        for _ in range(3):
+            yield pa.record_batch({"url": pa.array(range(100)), "html": pa.array(["x" * 50_000] * 100)})
+            held.append(pa.total_allocated_bytes() - before)
+
+    assert sum(sum(part.column("size").to_pylist()) for part in run(batches())) == 15_000_000
+    assert max(held) < 1_000_000
