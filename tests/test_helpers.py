@@ -1,6 +1,7 @@
 """Per-document helpers: HTML body and item extraction, dictionary tagging, name score."""
 
 import random
+import tracemalloc
 
 import pyarrow as pa
 from hypothesis import given, settings
@@ -204,6 +205,18 @@ def test_long_rows_reach_a_function_few_at_a_time(spark):
     assert max(r.held for r in got) <= arrow.SLICE_BYTES
 
 
+def test_a_large_dictionary_shares_what_its_entries_repeat():
+    kinds = ("ORGANIZATION", "PERSON")
+    tracemalloc.start()
+    try:
+        d = Dictionary((f"Name {n}", kinds[n % 2]) for n in range(50_000))
+        held, most = tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    assert d.tag("Name 49999") == [("Name 49999", "PERSON", 1)]
+    assert held < 50 * 50_000 and most < 250 * 50_000
+
+
 def test_a_batch_is_let_go_before_the_next_is_read(spark, monkeypatch):
     pages = spark.createDataFrame([], "url long, html string")
     monkeypatch.setattr(type(pages), "mapInArrow", lambda self, run, schema: run)
