@@ -3,6 +3,8 @@
 import datetime as dt
 import random
 
+from pyspark.sql import functions as F
+
 from tickerlens.functions import columns as C
 from tickerlens.functions import names
 from tickerlens.functions.names import name_score
@@ -228,6 +230,13 @@ def test_pruned_join_equals_all_pairs(spark):
     assert {r.org_key: (r.score, r.symbol) for r in many_blocks} == expected and len(many_blocks) == len(orgs)
 
 
+def test_few_names_are_compared_in_several_tasks(spark):
+    names = spark.range(200).select(F.concat(F.lit("Acme Holdings "), F.col("id").cast("string")).alias("org_key"), F.col("id").cast("string").alias("symbol"))
+    pairs = M.candidate_pairs(names.select("org_key").distinct(), names.withColumnRenamed("org_key", "match_name"), 90)
+    used = pairs.select(F.spark_partition_id().alias("task")).distinct().count()
+    assert used == int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def test_name_bounds_never_hide_the_best_match(monkeypatch):
     rnd = random.Random(5)
     scored = []
