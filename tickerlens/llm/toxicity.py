@@ -25,7 +25,7 @@ import zstandard
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickerlens.llm.buffers import REPEATING_BYTES, flat_utf8, text_slices
+from tickerlens.llm.buffers import flat_utf8, text_slices
 from tickerlens.llm.staging import read_table, staged
 
 # Share of the labelled texts that trains the dictionaries; the others calibrate.
@@ -41,6 +41,8 @@ DISTINCT_SHARE = 0.35
 DISTINCT_LEAST = 5.0
 # Where nothing sets its texts apart, a dictionary takes so many of their commonest words.
 COMMON_WORDS = 1_000
+# Rows of 64 bits in which labelled ids are marked.
+MARK_WORDS = 1 << 18
 THRESHOLDS = range(1, 9)
 REMEMBERED_WORDS = 300_000
 # Ends every window and both dictionaries.  zstandard starts no match in a
@@ -207,16 +209,34 @@ def fit(texts: list[str], toxic: list[int]) -> ToxicityModel:
     return replace(model, weights=calibrate(lambda weights: logistic_sums(found, labels, weights)))
 
 
+def probably_in(rows: DataFrame, ids: DataFrame) -> DataFrame:
+    """``rows`` without most of those whose ``doc_id`` is not among ``ids``; all others stay.
+
+    Ids are marked in one table of bits, which has at most MARK_WORDS rows and is sent to all tasks.
+    """
+    hashed = F.xxhash64("doc_id")
+    word, bit = F.pmod(hashed, F.lit(MARK_WORDS)).alias("_word"), F.shiftrightunsigned(hashed, 58).cast("int").alias("_bit")
+    marks = ids.select(word, bit).groupBy("_word").agg(F.expr("bit_or(shiftleft(1L, _bit))").alias("_marks"))
+    return rows.select("*", word, bit).join(F.broadcast(marks), "_word").filter(F.bit_get("_marks", F.col("_bit")) == 1).select(*rows.columns)
+
+
 def labelled_texts(docs: DataFrame, labels: DataFrame) -> DataFrame:
     """(text, toxic, trains) of every labelled text; copies are one, with the label that most of them have.
 
     ``trains`` marks those that train the dictionaries, drawn by a hash of the text.
+    Labels and copies are settled by id and digest, so a text is shuffled once at most, and hardly any without a label.
     """
     marked = labels.filter(F.col("toxic").isin(0, 1)).select("doc_id", "toxic")
-    texts = docs.select("doc_id", "text").filter(F.col("text").isNotNull()).join(marked, "doc_id").groupBy("text")
+    texts = docs.filter(F.col("text").isNotNull()).select("doc_id", F.md5("text").alias("digest"), "text")
+    firsts = texts.select("doc_id", "digest").join(marked, "doc_id").groupBy("digest").agg(
+        F.min("doc_id").alias("doc_id"), (F.avg("toxic") >= 0.5).cast("int").alias("toxic")
+    )
+    # An id can repeat with its text; such rows lie together after the join.
+    found = probably_in(texts, marked).join(firsts, ["doc_id", "digest"]).groupBy("doc_id", "digest")
+    found = found.agg(F.first("text").alias("text"), F.first("toxic").alias("toxic"))
     parts = 1 << 30
     drawn = F.pmod(F.xxhash64("text"), F.lit(parts)) < int(DICTIONARY_SHARE * parts)
-    return texts.agg((F.avg("toxic") >= 0.5).cast("int").alias("toxic")).withColumn("trains", drawn)
+    return found.select("text", "toxic", drawn.alias("trains"))
 
 
 def excess_in_toxic(texts: DataFrame) -> np.ndarray:
@@ -254,7 +274,7 @@ def commonest_words(texts: DataFrame, distinct: np.ndarray | None, most: int) ->
     shared = texts.sparkSession.sparkContext.broadcast(distinct)
 
     def run(batches):
-        for batch in text_slices(batches, "text", REPEATING_BYTES):
+        for batch in text_slices(batches, "text"):
             counts = word_counts(batch.column("text").to_pylist(), shared.value)
             yield pa.RecordBatch.from_arrays([pa.array(counts.keys(), pa.binary()), pa.array(counts.values(), pa.int64())], names=["word", "n"])
 
@@ -268,7 +288,7 @@ def calibrated(model: ToxicityModel, texts: DataFrame) -> ToxicityModel:
 
     def read(batches):
         savings = WordSavings(shared.value)
-        for batch in text_slices(batches, "text", REPEATING_BYTES):
+        for batch in text_slices(batches, "text"):
             found = features(savings, *flat_utf8(batch.column("text")))
             yield pa.RecordBatch.from_arrays([batch.column("toxic"), pa.array(list(found), pa.list_(pa.float64()))], names=["toxic", "features"])
 
@@ -313,7 +333,7 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     def run(batches):
         model = shared.value
         savings = WordSavings(model)
-        for batch in text_slices(batches, "text", REPEATING_BYTES):
+        for batch in text_slices(batches, "text"):
             sums = features(savings, *flat_utf8(batch.column("text"))) @ model.weights
             scores = 1 / (1 + np.exp(-np.clip(sums, -30, 30)))
             yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(scores)], names=["doc_id", "score"])
@@ -328,7 +348,7 @@ def without_toxic(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     def run(batches):
         model = shared.value
         savings = WordSavings(model)
-        for batch in text_slices(batches, "text", REPEATING_BYTES):
+        for batch in text_slices(batches, "text"):
             yield batch.filter(pa.array(features(savings, *flat_utf8(batch.column("text"))) @ model.weights < 0))
 
     return docs.mapInArrow(run, docs.schema)
@@ -341,8 +361,8 @@ def held_out_fold():
 
 def learned_model(spark: SparkSession, folder: str) -> ToxicityModel:
     """The model fitted on all of the folder's labelled documents outside the held-out fifth."""
-    labels = read_table(spark, folder, "labels").filter(~held_out_fold() & F.col("toxic").isNotNull())
-    return fit_table(staged(labelled_texts(read_table(spark, folder, "documents"), labels), "labelled-texts"))
+    docs, labels = (read_table(spark, folder, name).filter(~held_out_fold()) for name in ("documents", "labels"))
+    return fit_table(staged(labelled_texts(docs, labels), "labelled-texts"))
 
 
 def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
