@@ -11,8 +11,6 @@ import pyarrow.compute as pc
 # Texts are worked on in slices of about this many bytes, so that a task's
 # memory follows the slice (or one long text) and not the Arrow batch.
 SLICE_BYTES = 1 << 20
-# Where each distinct word of a slice is handled once, longer slices save work.
-REPEATING_BYTES = 4 << 20
 
 
 def flat_utf8(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:

@@ -40,6 +40,8 @@ RUN_SHARE = 0.6
 # in common with a chance of 0.94, two that share 0.75 with one of 0.999, two that share 0.2 with one of 0.04.
 SKETCHES = 32
 SKETCH_RUNS = 3
+# Hashes of a text's runs that are held at once, if it has fewer runs than that.
+SKETCH_HASHES = 1 << 17
 # Up to so many runs, a text also has its first runs by hash as keys: short texts that share RUN_SHARE then meet for certain.
 SHORT_RUNS = 50
 # Two texts that share 0.8 of their runs share at least so many keys, but for a chance below 0.0001.  A text with fewer
@@ -68,13 +70,20 @@ def occurrence_labels(runs: np.ndarray, row: np.ndarray) -> np.ndarray:
     return labels
 
 
-def order_sketches(runs: np.ndarray) -> np.ndarray:
-    """The SKETCHES order min-hashes of one text from its labelled runs."""
-    hashed = runs[:, None] * _FACTORS[None, :]
-    hashed ^= hashed >> np.uint64(32)
+def smallest_runs(runs: np.ndarray, factors: np.ndarray) -> np.ndarray:
+    """For each of ``factors`` a column with the places of the SKETCH_RUNS runs whose hashes with it are smallest, in text order."""
     kept = min(SKETCH_RUNS, len(runs))
-    places = np.argpartition(hashed, kept - 1, axis=0)[:kept] if len(runs) > kept else np.tile(np.arange(kept)[:, None], SKETCHES)
-    places.sort(axis=0)
+    if len(runs) <= kept:
+        return np.tile(np.arange(kept)[:, None], len(factors))
+    hashed = runs[:, None] * factors[None, :]
+    hashed ^= hashed >> np.uint64(32)
+    return np.sort(np.argpartition(hashed, kept - 1, axis=0)[:kept], axis=0)
+
+
+def order_sketches(runs: np.ndarray) -> np.ndarray:
+    """The SKETCHES order min-hashes of one text from its labelled runs; of a long text, a few at a time."""
+    step = max(SKETCH_HASHES // max(len(runs), 1), 1)
+    places = np.hstack([smallest_runs(runs, _FACTORS[i : i + step]) for i in range(0, SKETCHES, step)])
     total = np.arange(SKETCHES, dtype=np.uint64)
     for place in places:
         total = mix(total * np.uint64(0x9E3779B97F4A7C15) + runs[place])
